@@ -15,7 +15,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 from sillage.operators import sales as ops
 from sillage.session import prepare, run_dir
 from sillage.sinks.files import csv_sink, parquet_sink
-from sillage.sources.files import CSV_OPTIONS, bind_schema, csv_scan, parquet_scan
+from sillage.sources.files import CSV_READ_OPTIONS, bind_schema, csv_scan, parquet_scan
 from sillage.sources.tables import read_table
 
 # Declared sale-line schema of the CSV files.
@@ -163,7 +163,7 @@ def sales_reports_from_csv(spark: SparkSession, path: str) -> DataFrame:
     sale-line types; a missing declared column fails before any data is read.
     """
     prepare(spark)
-    raw = spark.read.options(**CSV_OPTIONS).csv(path)
+    raw = spark.read.options(**CSV_READ_OPTIONS).csv(path)
     lines = bind_schema(raw, SALE_LINE_SCHEMA)
     return ops.sales_reports(lines)
 
