@@ -19,9 +19,13 @@ def location_parts(text: Column) -> tuple[Column, Column]:
     comma, an empty or non-numeric part, or null gives null for that part.
     No range check.
     """
-    lon_text = F.regexp_extract(text, r"(?s)^(.*),", 1)
-    lat_text = F.regexp_extract(text, r"(?s)^[^,]*,(.*)$", 1)
-    return strip_space(lon_text).try_cast("double"), strip_space(lat_text).try_cast("double")
+    has_comma = F.instr(text, ",") > 0
+    after_last = F.substring_index(text, ",", -1)
+    lon_text = F.substring(text, F.lit(1), F.length(text) - F.length(after_last) - 1)
+    lat_text = F.substring(text, F.instr(text, ",") + 1, F.length(text))
+    lon = F.when(has_comma, strip_space(lon_text).try_cast("double"))
+    lat = F.when(has_comma, strip_space(lat_text).try_cast("double"))
+    return lon, lat
 
 
 def in_range(lon: Column, lat: Column) -> Column:

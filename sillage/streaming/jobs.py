@@ -135,18 +135,18 @@ def close_open_windows(emitted: DataFrame, rows: DataFrame, width: str = "1 hour
 
     A stream never ends, so its last windows wait for later data. When the
     input is known to be complete, the windows not yet written are computed
-    from the rows as a batch and added to those the stream wrote.
+    from the rows as a batch and added to those the stream wrote. Every window
+    ending at or before the latest written end was written when the watermark
+    passed it, so only rows at or after that end are aggregated here.
     """
+    last_end = emitted.select(F.max("window_end")).scalar()
     timed = rows.withColumn("event_time", parse_timestamp_any(F.col("agent_timestamp"))).where(
-        F.col("event_time").isNotNull())
+        F.col("event_time").isNotNull() & (last_end.isNull() | (F.col("event_time") >= last_end)))
     batch = (timed.groupBy(F.window("event_time", width), "typeproduit")
              .agg(F.count(F.lit(1)).alias("sales"), F.sum("prix").alias("revenue"))
              .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                      "typeproduit", "sales", "revenue"))
-    written_keys = emitted.select("window_start", "typeproduit")
-    missing = batch.join(written_keys, (batch.window_start == written_keys.window_start)
-                         & batch.typeproduit.eqNullSafe(written_keys.typeproduit), "left_anti")
-    return emitted.select(*batch.columns).unionByName(missing)
+    return emitted.select(*batch.columns).unionByName(batch)
 
 
 # -------------------------------------------------------------- topic jobs
@@ -174,19 +174,22 @@ def enrich_trips(source: DataFrame, index: str, failures: str, checkpoint: str)
         messages = D.distinct_positions(batch)
         ok, failed = T.enrichable(messages)
         failure_log.write(failed, batch_id)
-        docs = T.enrich(ok)
-        typed = T.apply_trip_template(docs).drop("reason")
-        index_log.write(docs.join(typed, ["partition", "offset", "trip_index"]), batch_id)
+        index_log.write(T.index_trips(T.enrich(ok)).drop("reason"), batch_id)
 
     run_until_caught_up(source.writeStream.foreachBatch(each_batch(handle)), checkpoint)
     return index_table(source.sparkSession, index, ["partition", "offset", "trip_index"])
 
 
 def index_table(spark: SparkSession, index: str, key) -> DataFrame:
-    """Current documents of an index change log: the latest batch's row per key."""
+    """Current documents of an index change log: the latest batch's row per key.
+
+    One aggregation: ``max_by`` keeps the row of the latest batch and merges
+    map-side, so a key rewritten in many batches is reduced before the shuffle.
+    """
     log = ChangeLog(index).read(spark)
-    latest = log.groupBy(*key).agg(F.max("batch_id").alias("batch_id"))
-    return log.join(latest, [*key, "batch_id"]).dropDuplicates(key).drop("batch_id")
+    values = [c for c in log.columns if c not in key and c != "batch_id"]
+    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("doc"))
+    return latest.select(*key, "doc.*")
 
 
 def index_documents(source: DataFrame, index: str, dead: str, checkpoint: str) -> DataFrame:
