@@ -110,3 +110,16 @@ def scalar_text(value: Column) -> Column:
         .when(is_string(value), F.variant_get(value, "$", "string"))
         .otherwise(F.to_json(value))
     )
+
+
+def with_parsed(df, **columns: Column):
+    """Adds columns computed exactly once per row, even when later steps filter on them.
+
+    Catalyst pushes a filter below the projection that computes its column and
+    substitutes the expression, so a parsed document used by a filter and by
+    the output would be parsed twice. Producing the columns from a
+    one-element ``inline`` keeps them as generator output, which filters
+    cannot be pushed beneath.
+    """
+    fields = [expr.alias(name) for name, expr in columns.items()]
+    return df.select("*", F.inline(F.array(F.struct(*fields))))

@@ -25,16 +25,25 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
     return messages.dropDuplicates(POSITION)
 
 
-def message_kind(value: Column) -> Column:
-    """'tombstone' (null value), 'document' (JSON object) or 'bad' (anything else)."""
+def message_kind(value: Column, obj: Column | None = None) -> Column:
+    """'tombstone' (null value), 'document' (JSON object) or 'bad' (anything else).
+
+    ``obj`` is the value's parsed field map when the caller already has it.
+    """
+    obj = J.parse_object(value) if obj is None else obj
     return (F.when(value.isNull(), "tombstone")
-            .when(J.parse_object(value).isNotNull(), "document")
+            .when(obj.isNotNull(), "document")
             .otherwise("bad"))
 
 
-def document_fields(value: Column) -> list[Column]:
-    """Top-level id (integer), msg and agent_timestamp (strings) of a JSON object value."""
-    obj = J.parse_object(value)
+def with_object(messages: DataFrame, value: str = "value") -> DataFrame:
+    """Adds ``_obj`` (the value's field map) and ``_kind``, each computed once per message."""
+    parsed = J.with_parsed(messages, _obj=J.parse_object(F.col(value)))
+    return J.with_parsed(parsed, _kind=message_kind(F.col(value), F.col("_obj")))
+
+
+def document_fields(obj: Column) -> list[Column]:
+    """Top-level id (integer), msg and agent_timestamp (strings) of a parsed JSON object."""
     return [
         J.bigint_value(J.field(obj, "id")).alias("id"),
         J.string_value(J.field(obj, "msg")).alias("msg"),
@@ -49,16 +58,16 @@ def position_id(topic: Column, partition: Column, offset: Column) -> Column:
 
 def to_documents(messages: DataFrame) -> DataFrame:
     """Index rows for messages whose value is a JSON object, id'd by position."""
-    docs = messages.where(message_kind(F.col("value")) == "document")
+    docs = with_object(messages).where(F.col("_kind") == "document")
     return docs.select(
         position_id(F.col("topic"), F.col("partition"), F.col("offset")).alias("doc_id"),
-        "partition", "offset", *document_fields(F.col("value")), F.col("value").alias("source"))
+        "partition", "offset", *document_fields(F.col("_obj")), F.col("value").alias("source"))
 
 
 def dead_letters(messages: DataFrame) -> DataFrame:
     """Messages that cannot be indexed, with their context and a reason. Tombstones are not errors."""
-    bad = messages.where(message_kind(F.col("value")) == "bad")
-    parsed = J.parse(F.col("value"))
+    bad = with_object(messages).where(F.col("_kind") == "bad")
+    parsed = J.parse(F.col("value"))  # only for the few unreadable messages
     reason = F.when(parsed.isNull(), F.lit("value is not valid JSON")).otherwise(
         F.concat(F.lit("value is a JSON "), J.kind(parsed), F.lit(", not an object")))
     return bad.select("topic", "partition", "offset", "key", "value", reason.alias("reason"))
@@ -66,8 +75,8 @@ def dead_letters(messages: DataFrame) -> DataFrame:
 
 def change_counts(messages: DataFrame) -> DataFrame:
     """Per key: updates, deletes, unreadable messages, latest offset and whether it deletes."""
-    kind = message_kind(F.col("value"))
-    keyed = messages.where(F.col("key").isNotNull())
+    kind = F.col("_kind")
+    keyed = with_object(messages.where(F.col("key").isNotNull()))
     return keyed.groupBy("key").agg(
         F.count_if(kind == "document").alias("updates"),
         F.count_if(kind == "tombstone").alias("deletes"),
@@ -86,15 +95,15 @@ def latest_per_key(changes: DataFrame) -> DataFrame:
     is reduced per task before the shuffle); a tombstone removes the key.
     """
     latest = changes.groupBy("key").agg(F.max_by(F.struct("offset", "value"), "offset").alias("m"))
-    current = latest.where(F.col("m.value").isNotNull())
-    return current.select("key", F.col("m.offset").alias("offset"), *document_fields(F.col("m.value")),
-                          F.col("m.value").alias("source"))
+    current = latest.where(F.col("m.value").isNotNull()).select("key", "m.offset", "m.value")
+    parsed = J.with_parsed(current, _obj=J.parse_object(F.col("value")))
+    return parsed.select("key", "offset", *document_fields(F.col("_obj")), F.col("value").alias("source"))
 
 
 def encode(messages: DataFrame) -> DataFrame:
     """Decoded id, msg and agent_timestamp written back as JSON text, nulls included."""
-    docs = messages.where(message_kind(F.col("value")) == "document")
-    fields = F.struct(*document_fields(F.col("value")))
+    docs = with_object(messages).where(F.col("_kind") == "document")
+    fields = F.struct(*document_fields(F.col("_obj")))
     return docs.select("partition", "offset", F.to_json(fields, {"ignoreNullFields": "false"}).alias("json"))
 
 
@@ -171,8 +180,7 @@ def apply_index_template(messages: DataFrame, index: str, templates=TEMPLATES) -
     failing field as reason. ``source`` keeps the value text.
     """
     template = template_for(index, templates)
-    obj = J.parse_object(F.col("value"))
-    docs = messages.where(obj.isNotNull()).withColumn("_obj", obj)
+    docs = J.with_parsed(messages, _obj=J.parse_object(F.col("value"))).where(F.col("_obj").isNotNull())
     typed, checks = [], []
     for name, kind in template.fields.items():
         column, fits = _typed_field(J.field(F.col("_obj"), name), kind)

@@ -31,16 +31,13 @@ def with_event_time(df: DataFrame, text: str = "agent_timestamp") -> DataFrame:
 def nearest_centre(lon: Column, lat: Column, centres: Sequence[tuple[float, float]]) -> Column:
     """Number (1-based) of the nearest centre by squared Euclidean distance.
 
-    ``centres`` is a short list of (x, y) pairs known when the plan is built;
-    an exact tie goes to the lower number. Null when either coordinate is null.
+    ``centres`` is a short list of (x, y) pairs known when the plan is built.
+    The distances form one array and the first smallest wins, so an exact tie
+    goes to the lower number and each distance is computed once. Null when
+    either coordinate is null.
     """
-    distances = [F.pow(lon - F.lit(float(x)), 2) + F.pow(lat - F.lit(float(y)), 2) for x, y in centres]
-    best = F.least(*distances) if len(distances) > 1 else distances[0]
-    choice = None
-    for number, distance in enumerate(distances, start=1):
-        choice = (F.when(distance == best, F.lit(number)) if choice is None
-                  else choice.when(distance == best, F.lit(number)))
-    return F.when(lon.isNotNull() & lat.isNotNull(), choice)
+    distances = F.array(*[F.pow(lon - F.lit(float(x)), 2) + F.pow(lat - F.lit(float(y)), 2) for x, y in centres])
+    return F.when(lon.isNotNull() & lat.isNotNull(), F.array_position(distances, F.array_min(distances)))
 
 
 def revenue_by_centre(scored: DataFrame) -> DataFrame:

@@ -43,9 +43,8 @@ def parse_records(df: DataFrame, body: str = "body", keep=("record_id",)) -> Dat
     when its JSON value has the expected type (integers must fit), else null.
     Bodies that fail to decode keep null typed columns.
     """
-    fields = J.parse_object(F.col(body))
     typed = [_typed(J.field(F.col("_fields"), name), kind).alias(name) for name, kind in RECORD_FIELDS.items()]
-    return df.withColumn("_fields", fields).select(
+    return J.with_parsed(df, _fields=J.parse_object(F.col(body))).select(
         *keep, F.col("_fields").isNotNull().alias("parsed"), *typed)
 
 
@@ -58,7 +57,8 @@ def select_fields(df: DataFrame, body: str = "body", fields: str = "fields") ->
     content = an object of exactly those keys in list order. Otherwise route
     'failure', content = the body unchanged and error = why.
     """
-    obj = J.parse_object(F.col(body))
+    df = J.with_parsed(df, _obj=J.parse_object(F.col(body)))
+    obj = F.col("_obj")
     names = F.array_distinct(F.transform(F.split(F.col(fields), ",", -1), lambda n: F.trim(n)))
     missing = F.get(F.filter(names, lambda n: ~J.has_field(obj, n)), 0)
     no_fields = F.col(fields).isNull() | (F.trim(F.col(fields)) == "")
@@ -72,7 +72,7 @@ def select_fields(df: DataFrame, body: str = "body", fields: str = "fields") ->
         "*",
         F.when(F.col("error").isNull(), "success").otherwise("failure").alias("route"),
         F.when(F.col("error").isNull(), kept).otherwise(F.col(body)).alias("content"),
-    )
+    ).drop("_obj")
 
 
 def field_profile(df: DataFrame, body: str = "body") -> DataFrame:
@@ -83,7 +83,7 @@ def field_profile(df: DataFrame, body: str = "body") -> DataFrame:
     count per task). ``absent`` subtracts from the record count, a scalar
     subquery over the same scan.
     """
-    objects = df.select(J.parse_object(F.col(body)).alias("m")).where(F.col("m").isNotNull())
+    objects = J.with_parsed(df.select(body), m=J.parse_object(F.col(body))).where(F.col("m").isNotNull())
     total = objects.select(F.count(F.lit(1))).scalar()
     entries = objects.select(F.explode("m").alias("field", "value"))
     kind = J.kind(F.col("value"))
@@ -109,7 +109,6 @@ def route_orders(df: DataFrame, body: str = "body") -> DataFrame:
     one, else the processing time). Adds route, file_name, nomclient, ville and
     the outgoing ``message`` JSON for published records.
     """
-    obj = J.parse_object(F.col(body))
     stamp = now_text(STAMP_UNDERSCORE)
     destination = J.field(F.col("_obj"), "destination")
     local = F.coalesce(J.string_value(destination) == "local", F.lit(False))
@@ -120,7 +119,7 @@ def route_orders(df: DataFrame, body: str = "body") -> DataFrame:
     message = F.to_json(F.struct(nomclient.alias("nomclient"), ville.alias("ville"),
                                  timestamp.alias("timestamp")), {"ignoreNullFields": "false"})
     return (
-        df.withColumn("_obj", obj).where(F.col("_obj").isNotNull())
+        J.with_parsed(df, _obj=J.parse_object(F.col(body))).where(F.col("_obj").isNotNull())
         .select(
             "*",
             F.when(local, "local").otherwise("publish").alias("route"),

@@ -187,8 +187,9 @@ def cluster_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     registry = run_dir(spark, "models")
     train_and_save(spark, tables_dir, registry)
     model = cl.load_model(spark, registry, MODEL_NAME)
-    scored = _scored_sales(spark, tables_dir, model).where(F.col("centroid").isNotNull())
-    return loc.revenue_by_centre(scored)
+    sales = loc.with_coordinates(read_table(spark, tables_dir, "ventes_geo")).where(
+        F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    return loc.revenue_by_centre(cl.assign_clusters(sales, model))
 
 
 def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _records(spark, tables_dir)
-    return df.withColumn("_fields", J.parse_object(F.col("body"))).where(F.col("_fields").isNotNull())
+    df = J.with_parsed(_records(spark, tables_dir), _fields=J.parse_object(F.col("body")))
+    return df.where(F.col("_fields").isNotNull())
 
 
 def split_by_route(df: DataFrame, folder: str, route: str = "route") -> DataFrame:
@@ -85,7 +85,7 @@ def flag_ruleset(spark: SparkSession, tables_dir: str, rules: str = RULE_LIST) -
 
 
 def _evaluated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = _records(spark, tables_dir).withColumn("_fields", J.parse_object(F.col("body")))
+    df = J.with_parsed(_records(spark, tables_dir), _fields=J.parse_object(F.col("body")))
     result, failed = R.evaluate_rule_lists(F.col("_fields"), F.col("patternprocess"))
     return df.select("record_id", "body", "patternprocess", result.alias("result"), failed.alias("failed"))
 

@@ -140,7 +140,7 @@ def index_append(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Appends each JSON-object message as a new document with a new unique id; returns the index."""
     base = run_dir(spark, "index_append")
     messages = read_table(spark, tables_dir, "connector_messages")
-    docs = messages.where(D.message_kind(F.col("value")) == "document").select(
-        F.expr("uuid()").alias("doc_id"), *D.document_fields(F.col("value")), F.col("value").alias("source"))
+    docs = D.with_object(messages).where(F.col("_kind") == "document").select(
+        F.expr("uuid()").alias("doc_id"), *D.document_fields(F.col("_obj")), F.col("value").alias("source"))
     docs.write.mode("append").parquet(f"{base}/index")
     return spark.read.parquet(f"{base}/index")

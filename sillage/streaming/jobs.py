@@ -101,9 +101,8 @@ def running_revenue_by_type(source: DataFrame, out: str, checkpoint: str) -> Dat
 def cluster_revenue(source: DataFrame, registry: str, name: str, out: str, checkpoint: str) -> DataFrame:
     """Scores located sales with the saved cluster model and keeps revenue per (cluster, type)."""
     clusters = Clusters.of(load_model(source.sparkSession, registry, name))
-    located = with_coordinates(source)
-    scored = located.withColumn("centroid", clusters.assign(F.col("lon"), F.col("lat"))).where(
-        F.col("centroid").isNotNull())
+    located = with_coordinates(source).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
+    scored = located.withColumn("centroid", clusters.assign(F.col("lon"), F.col("lat")))
     totals = scored.groupBy("centroid", "typeproduit").agg(F.sum("prix").alias("chiffre_affaire"))
     return complete_totals(totals, out, checkpoint)
 
@@ -228,9 +227,8 @@ def keyed_upsert(source: DataFrame, changes: str, dead: str, checkpoint: str) ->
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed = D.distinct_positions(batch.where(F.col("key").isNotNull()))
-        kind = D.message_kind(F.col("value"))
-        change_log.write(keyed.where(kind != "bad").select("key", "topic", "partition", "offset", "value"),
-                         batch_id)
+        readable = D.with_object(keyed).where(F.col("_kind") != "bad")
+        change_log.write(readable.select("key", "topic", "partition", "offset", "value"), batch_id)
         dead_log.write(D.dead_letters(keyed), batch_id)
 
     run_until_caught_up(source.writeStream.foreachBatch(each_batch(handle)), checkpoint)
