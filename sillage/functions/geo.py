@@ -33,9 +33,21 @@ def in_range(lon: Column, lat: Column) -> Column:
     return F.coalesce(lon.between(-180.0, 180.0) & lat.between(-90.0, 90.0), F.lit(False))
 
 
+def decimal_text(x: Column) -> Column:
+    """Shortest round-trip decimal text of a double, never in exponent form ('.0' kept).
+
+    Spark writes very small or large doubles as ``1.0E-4``; those go through
+    an exact decimal of the same digits and lose their trailing zeros.
+    """
+    text = x.cast("string")
+    plain = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"(\.\d*?)0+$", "$1")
+    plain = F.regexp_replace(plain, r"\.$", ".0")
+    return F.when(text.contains("E"), plain).otherwise(text)
+
+
 def location_text(lon: Column, lat: Column) -> Column:
     """"lon, lat" in the shortest decimal text of each number."""
-    return F.concat(lon.cast("string"), F.lit(", "), lat.cast("string"))
+    return F.concat(decimal_text(lon), F.lit(", "), decimal_text(lat))
 
 
 def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

@@ -24,6 +24,22 @@ def document_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.change_counts(_messages(spark, tables_dir))
 
 
+DOCUMENT_CHANGE_COUNTS_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") key, "offset", value,
+         CASE WHEN value IS NULL THEN 'tombstone'
+              WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN 'document'
+              ELSE 'bad' END AS kind
+  FROM connector_messages WHERE key IS NOT NULL
+)
+SELECT key, COUNT(*) FILTER (WHERE kind = 'document') AS updates,
+       COUNT(*) FILTER (WHERE kind = 'tombstone') AS deletes,
+       COUNT(*) FILTER (WHERE kind = 'bad') AS bad,
+       MAX("offset") AS last_offset, arg_max(value IS NULL, "offset") AS deleted
+FROM m GROUP BY key
+"""
+
+
 def connector_message_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded document messages written back as JSON text with every field, nulls included."""
     return D.encode(_messages(spark, tables_dir))

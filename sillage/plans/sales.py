@@ -148,6 +148,24 @@ def daily_revenue_by_seller(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.daily_revenue_by_seller(ops.validate_lines(lines))
 
 
+DAILY_REVENUE_BY_SELLER_SQL = f"""
+WITH lines AS (SELECT DISTINCT * FROM ventes),
+typed AS (
+  SELECT *, CASE
+      WHEN regexp_full_match(date, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE)
+      WHEN regexp_full_match(date, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN CAST(try_strptime(date, '%d/%m/%Y') AS DATE)
+    END AS sale_date
+  FROM lines
+)
+SELECT sale_date, vendeur, COUNT(*) AS lines, SUM(prix * quantite) AS revenue
+FROM typed
+WHERE produit IS NOT NULL AND NOT regexp_matches(produit, {SQL_BLANK})
+  AND vendeur IS NOT NULL AND NOT regexp_matches(vendeur, {SQL_BLANK})
+  AND prix >= 0 AND quantite <> 0 AND sale_date IS NOT NULL
+GROUP BY sale_date, vendeur
+"""
+
+
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the sale lines as CSV with a header, overwriting the target; returns the read-back rows."""
     folder = run_dir(spark, "csv_export")

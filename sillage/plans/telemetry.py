@@ -136,6 +136,27 @@ def leader_skew(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tm.leader_skew(read_table(spark, tables_dir, "partition_assignments"))
 
 
+LEADER_SKEW_SQL = """
+WITH p AS (SELECT DISTINCT ON (topic, "partition") * FROM partition_assignments),
+events AS (
+  SELECT leader AS broker, 1 AS leader_n, 0 AS preferred_n, 0 AS replica_n,
+         CASE WHEN leader IS NOT DISTINCT FROM replicas[1] THEN 0 ELSE 1 END AS not_preferred_n
+  FROM p WHERE leader IS NOT NULL
+  UNION ALL
+  SELECT b AS broker, 0, CASE WHEN b IS NOT DISTINCT FROM replicas[1] THEN 1 ELSE 0 END, 1, 0
+  FROM (SELECT replicas, unnest(list_distinct(replicas)) AS b FROM p) r WHERE b IS NOT NULL
+),
+per AS (
+  SELECT broker, SUM(leader_n)::BIGINT AS leader_count, SUM(preferred_n)::BIGINT AS preferred_count,
+         SUM(replica_n)::BIGINT AS replica_count, SUM(not_preferred_n)::BIGINT AS not_preferred
+  FROM events GROUP BY broker
+)
+SELECT broker, leader_count, preferred_count, replica_count, not_preferred,
+       CASE WHEN AVG(leader_count) OVER () <> 0 THEN leader_count / AVG(leader_count) OVER () END AS leader_skew
+FROM per
+"""
+
+
 def replica_membership(spark: SparkSession, tables_dir: str, broker: int = MEMBER_BROKER) -> DataFrame:
     """Whether the broker holds a replica of each topic partition, and where in the list."""
     return tm.replica_membership(read_table(spark, tables_dir, "partition_assignments"), broker)
@@ -175,6 +196,20 @@ def log_level_counts_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tm.level_counts_by_hour(_logs(spark, tables_dir))
 
 
+TOP_ERROR_LOGGERS_SQL = f"""
+WITH h AS (
+  SELECT file, regexp_extract(line, {_HEADER_SQL}, 2) AS level, regexp_extract(line, {_HEADER_SQL}, 4) AS logger
+  FROM broker_logs WHERE regexp_matches(line, {_HEADER_SQL})
+), per AS (
+  SELECT logger, COUNT(*) FILTER (WHERE level = 'ERROR') AS errors, COUNT(*) FILTER (WHERE level = 'WARN') AS warnings,
+         COUNT(*) AS total, COUNT(DISTINCT file) AS files
+  FROM h WHERE level IN ('WARN', 'ERROR') GROUP BY logger
+)
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY total DESC, logger) AS INTEGER) AS rank, logger, errors, warnings, total, files
+FROM per QUALIFY rank <= 10
+"""
+
+
 def top_error_loggers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten loggers with the most warnings and errors."""
     return tm.top_loggers(_logs(spark, tables_dir), k)

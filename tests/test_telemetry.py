@@ -15,6 +15,8 @@ SQL_CHECKED = [
     ("stalled_consumer_episodes", plans.STALLED_CONSUMER_EPISODES_SQL, ["offset_polls"]),
     ("replica_membership", plans.REPLICA_MEMBERSHIP_SQL, ["partition_assignments"]),
     ("broker_log_search", plans.BROKER_LOG_SEARCH_SQL, ["broker_logs"]),
+    ("leader_skew", plans.LEADER_SKEW_SQL, ["partition_assignments"]),
+    ("top_error_loggers", plans.TOP_ERROR_LOGGERS_SQL, ["broker_logs"]),
 ]
 
 
