@@ -7,7 +7,7 @@ here shuffles except the field profile, which aggregates per field name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sillage.functions import json as J
@@ -80,12 +80,13 @@ def field_profile(df: DataFrame, body: str = "body") -> DataFrame:
 
     Fields are exploded from each object and aggregated per name (partial
     aggregation first, so a field present in every record costs one partial
-    count per task). ``absent`` subtracts from the record count, a scalar
-    subquery over the same scan.
+    count per task). Each record also contributes one entry with a null field
+    name, whose count is the number of records; ``absent`` subtracts from it
+    over the small per-field result, so the bodies are parsed once.
     """
     objects = J.with_parsed(df.select(body), m=J.parse_object(F.col(body))).where(F.col("m").isNotNull())
-    total = objects.select(F.count(F.lit(1))).scalar()
-    entries = objects.select(F.explode("m").alias("field", "value"))
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
+    entries = objects.select(F.inline(F.concat(marker, F.map_entries("m")))).withColumnRenamed("key", "field")
     kind = J.kind(F.col("value"))
     text = F.when(kind == "string", F.variant_get(F.col("value"), "$", "string"))
     counts = entries.groupBy("field").agg(
@@ -96,8 +97,11 @@ def field_profile(df: DataFrame, body: str = "body") -> DataFrame:
         F.count_if(kind == "number").alias("numbers"),
         F.count_if(kind.isin("boolean", "array", "object", "other")).alias("others"),
     )
-    return counts.select("field", "present", (total - F.col("present")).alias("absent"),
-                         "nulls", "blanks", "strings", "numbers", "others")
+    # One row per distinct field name plus the record count: a small result.
+    records = F.max(F.when(F.col("field").isNull(), F.col("present"))).over(Window.partitionBy())
+    return counts.withColumn("records", records).where(F.col("field").isNotNull()).select(
+        "field", "present", (F.col("records") - F.col("present")).alias("absent"),
+        "nulls", "blanks", "strings", "numbers", "others")
 
 
 def route_orders(df: DataFrame, body: str = "body") -> DataFrame:

@@ -21,12 +21,19 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Reads table ``name`` as a file stream, with its stored schema.
 
-    New files dropped under the table's path are picked up by later micro
-    batches; ``max_files_per_trigger`` bounds the intake of one batch.
+    A table stored as a folder is streamed from that folder; a table stored as
+    one file is streamed from its parent folder filtered on the table's name.
+    New files are picked up by later micro-batches; ``max_files_per_trigger``
+    bounds the intake of one batch.
     """
     prepare(spark)
-    schema = spark.read.parquet(table_path(tables_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet*")
+    path = table_path(tables_dir, name)
+    batch = spark.read.parquet(path)
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    files = batch.inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
+        # The table is a single file: watch its folder for that name (and later siblings).
+        return reader.option("pathGlobFilter", f"{name}.parquet*").parquet(tables_dir)
+    return reader.parquet(path)

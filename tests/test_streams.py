@@ -132,3 +132,12 @@ def test_trip_enrichment_stream_splits_every_message(spark, tables, tmp_path):
     assert ok_positions + failures.select("partition", "offset").distinct().count() == distinct
     assert index.groupBy("partition", "offset", "trip_index").count().where("count > 1").count() == 0
     assert index.where("trip_index = 0 and prix_travel_long is null").count() == 0
+
+
+def test_table_stored_as_folder_streams(spark, located, tmp_path):
+    from sillage.plans import streams
+    folder = tmp_path / "tables"
+    located.repartition(3).write.parquet(str(folder / "ventes_geo.parquet"))
+    got = {r.typeproduit: r.sales for r in streams.running_revenue_by_type_stream(spark, str(folder)).collect()}
+    want = {r.typeproduit: r["count"] for r in located.groupBy("typeproduit").count().collect()}
+    assert got == want
