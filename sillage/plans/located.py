@@ -10,6 +10,7 @@ from sillage.operators import invoices as inv
 from sillage.operators import located as loc
 from sillage.session import run_dir
 from sillage.sinks.files import bucket_export, ndjson_sink
+from sillage.sinks.tables import table_append
 from sillage.sources.files import ndjson_scan
 from sillage.sources.tables import read_table
 
@@ -229,11 +230,7 @@ def located_sales_batch_load(spark: SparkSession, tables_dir: str, table: str =
     base = run_dir(spark, "located_sales_batch_load")
     files = ndjson_sink(read_table(spark, tables_dir, "ventes_geo"), f"{base}/files")
     load_id = base.rsplit("/", 1)[-1]
-    loaded = ndjson_scan(spark, files, LOCATED_SALE_DDL).withColumn("load_id", F.lit(load_id))
-    table_dir = f"{base}/table"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({LOCATED_SALE_DDL}, load_id STRING) "
-              f"USING parquet LOCATION '{table_dir}'")
-    loaded.write.mode("append").insertInto(table)
+    table_append(ndjson_scan(spark, files, LOCATED_SALE_DDL), table, LOCATED_SALE_DDL, f"{base}/table", load_id)
     return spark.table(table).where(F.col("load_id") == load_id).drop("load_id")
 
 

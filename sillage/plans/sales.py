@@ -204,20 +204,23 @@ PEOPLE_SCHEMA = StructType([
 ])
 
 
-def people_staged_etl_from_csv(spark: SparkSession, path: str, min_age: int = 25) -> DataFrame:
-    """Stages people CSV as Parquet, keeps people older than ``min_age`` in a second
-    staged table, exports that as CSV and returns the exported rows read back.
+def staged_etl(spark: SparkSession, csv_path: str, schema: StructType, condition, folder: str) -> DataFrame:
+    """CSV to a staged Parquet table, filtered into a second staged table, exported as CSV.
 
-    Each step overwrites its output, so running the job again leaves the same
-    result. Null ages are dropped by the filter.
+    Each step reads the previous step's written table, as separately
+    scheduled steps would; every write overwrites, so a rerun leaves the same
+    output. Returns the exported CSV read back with ``schema``.
     """
     prepare(spark)
-    base = run_dir(spark, "people_staged_etl")
-    staged = parquet_sink(csv_scan(spark, path, schema=PEOPLE_SCHEMA), f"{base}/staged")
-    adults = parquet_scan(spark, staged).where(F.col("age") > min_age)
-    filtered = parquet_sink(adults, f"{base}/filtered")
-    exported = csv_sink(parquet_scan(spark, filtered), f"{base}/export")
-    return csv_scan(spark, exported, schema=PEOPLE_SCHEMA)
+    staged = parquet_sink(csv_scan(spark, csv_path, schema=schema), f"{folder}/staged")
+    filtered = parquet_sink(parquet_scan(spark, staged).where(condition), f"{folder}/filtered")
+    exported = csv_sink(parquet_scan(spark, filtered), f"{folder}/export")
+    return csv_scan(spark, exported, schema=schema)
+
+
+def people_staged_etl_from_csv(spark: SparkSession, path: str, min_age: int = 25) -> DataFrame:
+    """Stages people CSV, keeps people older than ``min_age`` (null ages drop out), exports CSV."""
+    return staged_etl(spark, path, PEOPLE_SCHEMA, F.col("age") > min_age, run_dir(spark, "people_staged_etl"))
 
 
 def staged_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,3 +37,9 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str,
         # The table is a single file: watch its folder for that name (and later siblings).
         return reader.option("pathGlobFilter", f"{name}.parquet*").parquet(tables_dir)
     return reader.parquet(path)
+
+
+def table_scan(spark: SparkSession, name: str) -> DataFrame:
+    """Reads a named catalog table (or view); usable as a subquery in later steps."""
+    prepare(spark)
+    return spark.table(name)
