@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from oracle import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 from sillage.operators import sales as ops
 from sillage.plans import sales as plans
 from sillage.sources.files import bind_schema

@@ -3,7 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from oracle import assert_same_rows, duck
+from sql_check import assert_same_rows, duck
 from sillage.operators import telemetry as tm
 from sillage.plans import telemetry as plans
 

@@ -22,7 +22,7 @@ def _messages(spark, values):
     return spark.createDataFrame(rows, "topic string, partition int, offset bigint, value string")
 
 
-def test_reference_trip_is_priced(spark):
+def test_known_trip_is_priced(spark):
     ok, failed = T.enrichable(_messages(spark, [json.dumps({"data": [_trip()]})]))
     assert failed.count() == 0
     row = T.enrich(ok).first()
