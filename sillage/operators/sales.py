@@ -134,3 +134,19 @@ def daily_revenue_by_seller(validated: DataFrame) -> DataFrame:
     return ok.groupBy("sale_date", "vendeur").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(_amount()).alias("revenue")
     )
+
+
+def return_rates(lines: DataFrame) -> DataFrame:
+    """Units sold and returned per seller; returns are lines with a negative quantity.
+
+    return_rate = units returned / units sold, null when nothing was sold.
+    """
+    q = F.col("quantite")
+    per = lines.groupBy("vendeur").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("units_sold"),
+        F.coalesce(-F.sum(F.when(q < 0, q)), F.lit(0)).cast("bigint").alias("units_returned"),
+        F.count_if(q < 0).alias("return_lines"),
+    )
+    rate = F.when(F.col("units_sold") > 0, F.col("units_returned") / F.col("units_sold"))
+    return per.withColumn("return_rate", rate.cast("double"))

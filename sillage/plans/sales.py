@@ -166,6 +166,24 @@ GROUP BY sale_date, vendeur
 """
 
 
+def seller_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and returned per seller over deduplicated sale lines, with the return rate."""
+    return ops.return_rates(ops.dedup_lines(read_table(spark, tables_dir, "ventes")))
+
+
+SELLER_RETURN_RATE_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM ventes),
+per AS (
+  SELECT vendeur, COUNT(*) AS lines,
+         CAST(coalesce(SUM(quantite) FILTER (WHERE quantite > 0), 0) AS BIGINT) AS units_sold,
+         CAST(coalesce(-SUM(quantite) FILTER (WHERE quantite < 0), 0) AS BIGINT) AS units_returned,
+         COUNT(*) FILTER (WHERE quantite < 0) AS return_lines
+  FROM lines GROUP BY vendeur
+)
+SELECT *, CASE WHEN units_sold > 0 THEN units_returned / units_sold END AS return_rate FROM per
+"""
+
+
 def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exports the sale lines as CSV with a header, overwriting the target; returns the read-back rows."""
     folder = run_dir(spark, "csv_export")

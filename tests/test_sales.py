@@ -17,6 +17,7 @@ SQL_CHECKED = [
     ("sale_line_dedup", plans.SALE_LINE_DEDUP_SQL),
     ("sale_line_validation", plans.SALE_LINE_VALIDATION_SQL),
     ("daily_revenue_by_seller", plans.DAILY_REVENUE_BY_SELLER_SQL),
+    ("seller_return_rate", plans.SELLER_RETURN_RATE_SQL),
 ]
 
 
