@@ -95,7 +95,12 @@ def latest_per_key(changes: DataFrame) -> DataFrame:
     is reduced per task before the shuffle); a tombstone removes the key.
     """
     latest = changes.groupBy("key").agg(F.max_by(F.struct("offset", "value"), "offset").alias("m"))
-    current = latest.where(F.col("m.value").isNotNull()).select("key", "m.offset", "m.value")
+    return current_documents(latest.select("key", "m.offset", "m.value"))
+
+
+def current_documents(latest: DataFrame) -> DataFrame:
+    """Documents of the latest message per key (key, offset, value): tombstoned keys are left out."""
+    current = latest.where(F.col("value").isNotNull())
     parsed = J.with_parsed(current, _obj=J.parse_object(F.col("value")))
     return parsed.select("key", "offset", *document_fields(F.col("_obj")), F.col("value").alias("source"))
 

@@ -17,7 +17,7 @@ from sillage.operators import documents as D
 from sillage.operators import trips as T
 from sillage.operators.clustering import Clusters, load_model
 from sillage.operators.located import with_coordinates
-from sillage.streaming.runner import ChangeLog, each_batch, run_until_caught_up
+from sillage.streaming.runner import ChangeLog, Snapshots, compact, each_batch, run_until_caught_up
 
 
 # ------------------------------------------------------------------ relays
@@ -182,13 +182,10 @@ def enrich_trips(source: DataFrame, index: str, failures: str, checkpoint: str)
 def index_table(spark: SparkSession, index: str, key) -> DataFrame:
     """Current documents of an index change log: the latest batch's row per key.
 
-    One aggregation: ``max_by`` keeps the row of the latest batch and merges
-    map-side, so a key rewritten in many batches is reduced before the shuffle.
+    Compacted incrementally into ``<index>_current`` snapshots: each
+    compaction reads the previous snapshot and only the batches written since.
     """
-    log = ChangeLog(index).read(spark)
-    values = [c for c in log.columns if c not in key and c != "batch_id"]
-    latest = log.groupBy(*key).agg(F.max_by(F.struct(*values), "batch_id").alias("doc"))
-    return latest.select(*key, "doc.*")
+    return compact(spark, ChangeLog(index), Snapshots(index + "_current"), list(key), "batch_id").drop("batch_id")
 
 
 def index_documents(source: DataFrame, index: str, dead: str, checkpoint: str) -> DataFrame:
@@ -221,7 +218,8 @@ def keyed_upsert(source: DataFrame, changes: str, dead: str, checkpoint: str) ->
     Each batch appends its keyed documents and tombstones to a change log
     (idempotent per batch) and dead-letters unreadable values; the current
     table is the compaction of the log: latest message per key, tombstones
-    removing their key.
+    removing their key. Tombstones stay in the compacted snapshot, so a
+    replayed older message cannot bring a deleted key back.
     """
     change_log, dead_log = ChangeLog(changes), ChangeLog(dead)
 
@@ -236,5 +234,6 @@ def keyed_upsert(source: DataFrame, changes: str, dead: str, checkpoint: str) ->
 
 
 def compact_changes(spark: SparkSession, changes: str) -> DataFrame:
-    """The current table of a keyed change log (see :func:`sillage.operators.documents.latest_per_key`)."""
-    return D.latest_per_key(ChangeLog(changes).read(spark).drop("batch_id"))
+    """The current table of a keyed change log: latest message per key by offset, tombstones removed."""
+    latest = compact(spark, ChangeLog(changes), Snapshots(changes + "_current"), ["key"], "offset")
+    return D.current_documents(latest)

@@ -10,8 +10,10 @@ failure leaves exactly the state of one successful run.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -40,6 +42,10 @@ class ChangeLog:
         """Writes one batch, replacing what an earlier attempt of the same batch wrote."""
         df.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
 
+    def last_batch(self, spark: SparkSession) -> int:
+        """The highest batch id written so far (-1 when none), from the folder listing."""
+        return _highest(spark, self.folder, "batch_id")
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """All batches written so far, with their ``batch_id``.
 
@@ -48,7 +54,7 @@ class ChangeLog:
         """
         try:
             return spark.read.parquet(self.folder)
-        except Exception:
+        except AnalysisException:
             if schema is None:
                 raise
             return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(0).cast("int"))
@@ -71,3 +77,51 @@ def each_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame
             batch.unpersist()
 
     return run
+
+
+def _highest(spark: SparkSession, folder: str, name: str) -> int:
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except AnalysisException:
+        return -1
+    found = [int(m.group(1)) for f in files if (m := re.search(rf"/{name}=(\d+)/", f))]
+    return max(found, default=-1)
+
+
+class Snapshots:
+    """Compacted states of a change log, one folder per compaction (``through=<last batch>``)."""
+
+    def __init__(self, folder: str):
+        self.folder = folder.rstrip("/")
+
+    def latest(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        through = _highest(spark, self.folder, "through")
+        if through < 0:
+            return None, -1
+        return spark.read.parquet(f"{self.folder}/through={through}"), through
+
+    def write(self, df: DataFrame, through: int) -> DataFrame:
+        path = f"{self.folder}/through={through}"
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+
+def compact(spark: SparkSession, log: ChangeLog, snapshots: Snapshots, key: list[str], order: str,
+            schema=None) -> DataFrame:
+    """The latest row per key over a change log, maintained incrementally.
+
+    The previous snapshot is merged with the batches written after it only
+    (a filter on the batch partition, so older batches are not read again);
+    ``max_by`` keeps the row with the highest ``order`` per key and merges
+    map-side. The result is written as a new snapshot, which also cuts the
+    lineage, and returned.
+    """
+    previous, through = snapshots.latest(spark)
+    last = log.last_batch(spark)
+    if previous is not None and last <= through:
+        return previous
+    newer = log.read(spark, schema).where(F.col("batch_id") > through)
+    rows = newer if previous is None else previous.unionByName(newer)
+    values = [c for c in rows.columns if c not in key]
+    current = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_row")).select(*key, "_row.*")
+    return snapshots.write(current, max(last, 0))

@@ -141,3 +141,19 @@ def test_table_stored_as_folder_streams(spark, located, tmp_path):
     got = {r.typeproduit: r.sales for r in streams.running_revenue_by_type_stream(spark, str(folder)).collect()}
     want = {r.typeproduit: r["count"] for r in located.groupBy("typeproduit").count().collect()}
     assert got == want
+
+
+def test_incremental_compaction_keeps_tombstones(spark, tmp_path):
+    from sillage.streaming.runner import ChangeLog, Snapshots, compact
+    schema = "key string, offset bigint, value string"
+    log, snaps = ChangeLog(str(tmp_path / "log")), Snapshots(str(tmp_path / "snap"))
+    log.write(spark.createDataFrame([("a", 1, '{"id": 1}'), ("b", 2, '{"id": 2}')], schema), 0)
+    first = compact(spark, log, snaps, ["key"], "offset")
+    assert sorted((r.key, r.offset) for r in first.collect()) == [("a", 1), ("b", 2)]
+    # key a is deleted, then its old message is replayed; key c arrives
+    log.write(spark.createDataFrame([("a", 5, None), ("c", 3, '{"id": 3}')], schema), 1)
+    log.write(spark.createDataFrame([("a", 1, '{"id": 1}')], schema), 2)
+    second = compact(spark, log, snaps, ["key"], "offset")
+    assert sorted((r.key, r.offset, r.value) for r in second.collect()) == [
+        ("a", 5, None), ("b", 2, '{"id": 2}'), ("c", 3, '{"id": 3}')]
+    assert compact(spark, log, snaps, ["key"], "offset").count() == 3  # nothing new: same snapshot
