@@ -62,8 +62,8 @@ class ChangeLog:
     def latest(self, spark: SparkSession, schema=None) -> DataFrame:
         """The rows of the most recent batch (for outputs that rewrite a whole result per batch)."""
         log = self.read(spark, schema)
-        last = log.select(F.max("batch_id")).scalar()
-        return log.where(F.col("batch_id") == last).drop("batch_id")
+        last = self.last_batch(spark)
+        return log.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
 
 
 def each_batch(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
