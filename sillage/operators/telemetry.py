@@ -261,34 +261,69 @@ def consumer_lag_seconds(polls: DataFrame, history: int = 120) -> DataFrame:
 
 _SERIES = ["group_id", "topic", "partition"]
 
-
-def lag_episodes(lag: DataFrame, threshold: int = 1000, min_polls: int = 6) -> DataFrame:
+# Runs are found inside chunks of this many seconds of poll time, then joined
+# across chunk borders, so no task orders more than one chunk of one series.
+RUN_CHUNK_SECONDS = 86_400
+
+
+def value_runs(rows: DataFrame, series: list[str], order: str, value: Column,
+               measure: str, chunk_seconds: int = RUN_CHUNK_SECONDS) -> DataFrame:
+    """Maximal runs of consecutive rows (by ``order`` within ``series``) sharing one value.
+
+    Returns per run: the series columns, ``value``, ``start`` and ``end`` (first
+    and last ``order``), ``rows``, ``max_measure`` and ``last_measure`` (the
+    measure on the run's last row). Runs are cut at chunk borders first, with
+    windows partitioned by series and chunk; the pieces that touch a border
+    (at most two per chunk) are then joined with a window over those pieces
+    only, so a series holding a large share of all rows is still spread over
+    many tasks.
+    """
+    chunk = F.floor(F.unix_seconds(F.col(order)) / chunk_seconds)
+    marked = rows.select(*series, F.col(order), value.alias("value"), F.col(measure).alias("measure"),
+                         chunk.alias("chunk"))
+    within = Window.partitionBy(*series, "chunk").orderBy(order)
+    changed = F.coalesce(~F.col("value").eqNullSafe(F.lag("value").over(within)), F.lit(True))
+    marked = marked.withColumn("piece", F.sum(changed.cast("int")).over(
+        within.rowsBetween(Window.unboundedPreceding, 0)))
+    pieces = marked.groupBy(*series, "chunk", "piece", "value").agg(
+        F.min(order).alias("start"), F.max(order).alias("end"), F.count(F.lit(1)).alias("rows"),
+        F.max("measure").alias("max_measure"), F.max_by("measure", order).alias("last_measure"))
+    pieces = pieces.withColumn("last_piece", F.max("piece").over(Window.partitionBy(*series, "chunk")))
+    first, last = F.col("piece") == 1, F.col("piece") == F.col("last_piece")
+    measures = ["start", "end", "rows", "max_measure", "last_measure"]
+    interior = pieces.where(~first & ~last).select(*series, "value", *measures)
+    border = pieces.where(first | last)
+    along = Window.partitionBy(*series).orderBy("chunk", "piece")
+    joins_previous = (first & F.coalesce(F.lag(last).over(along), F.lit(False))
+                      & F.col("value").eqNullSafe(F.lag("value").over(along)))
+    border = border.withColumn("run", F.sum((~joins_previous).cast("int")).over(
+        along.rowsBetween(Window.unboundedPreceding, 0)))
+    merged = border.groupBy(*series, "run", "value").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("rows").alias("rows"),
+        F.max("max_measure").alias("max_measure"), F.max_by("last_measure", "end").alias("last_measure"))
+    return interior.unionByName(merged.drop("run"))
+
+
+def lag_episodes(lag: DataFrame, threshold: int = 1000, min_polls: int = 6,
+                 chunk_seconds: int = RUN_CHUNK_SECONDS) -> DataFrame:
     """Maximal runs of consecutive polls with lag above ``threshold``, at least ``min_polls`` long.
 
-    Gaps and islands with one window: every poll at or below the threshold
-    starts a new island, so hot rows sharing the count of earlier cool rows
-    form one run.
+    A missing poll does not break a run: runs follow the order of the polls
+    present.
     """
-    order = Window.partitionBy(*_SERIES).orderBy("poll_ts").rowsBetween(Window.unboundedPreceding, 0)
-    hot = F.col("lag") > threshold
-    marked = lag.withColumn("island", F.sum(F.when(hot, 0).otherwise(1)).over(order)).where(hot)
-    runs = marked.groupBy(*_SERIES, "island").agg(
-        F.min("poll_ts").alias("start_poll"), F.max("poll_ts").alias("end_poll"),
-        F.count(F.lit(1)).alias("polls"), F.max("lag").alias("max_lag"))
-    return runs.where(F.col("polls") >= min_polls).drop("island")
+    runs = value_runs(lag, _SERIES, "poll_ts", F.col("lag") > threshold, "lag", chunk_seconds)
+    episodes = runs.where(F.col("value") & (F.col("rows") >= min_polls))
+    return episodes.select(*_SERIES, F.col("start").alias("start_poll"), F.col("end").alias("end_poll"),
+                           F.col("rows").alias("polls"), F.col("max_measure").alias("max_lag"))
 
 
-def stalled_episodes(lag: DataFrame, min_polls: int = 30) -> DataFrame:
+def stalled_episodes(lag: DataFrame, min_polls: int = 30, chunk_seconds: int = RUN_CHUNK_SECONDS) -> DataFrame:
     """Maximal runs of polls with an unchanged committed offset, ending with lag above 0."""
-    order = Window.partitionBy(*_SERIES).orderBy("poll_ts")
-    changed = F.coalesce(F.col("committed") != F.lag("committed").over(order), F.lit(True))
-    marked = lag.withColumn("island", F.sum(changed.cast("int")).over(
-        order.rowsBetween(Window.unboundedPreceding, 0)))
-    runs = marked.groupBy(*_SERIES, "island").agg(
-        F.min("poll_ts").alias("start_poll"), F.max("poll_ts").alias("end_poll"),
-        F.count(F.lit(1)).alias("polls"), F.first("committed").alias("committed"),
-        F.max_by("lag", "poll_ts").alias("lag_at_end"))
-    return runs.where((F.col("polls") >= min_polls) & (F.col("lag_at_end") > 0)).drop("island")
+    runs = value_runs(lag, _SERIES, "poll_ts", F.col("committed"), "lag", chunk_seconds)
+    stalls = runs.where((F.col("rows") >= min_polls) & (F.col("last_measure") > 0))
+    return stalls.select(*_SERIES, F.col("start").alias("start_poll"), F.col("end").alias("end_poll"),
+                         F.col("rows").alias("polls"), F.col("value").alias("committed"),
+                         F.col("last_measure").alias("lag_at_end"))
 
 
 # --------------------------------------------------------- partition layout

@@ -130,3 +130,14 @@ def test_top_loggers_order(spark, tables):
     totals = [(-r.total, r.logger) for r in rows]
     assert totals == sorted(totals) and [r.rank for r in rows] == list(range(1, len(rows) + 1))
     assert all(r.total == r.errors + r.warnings for r in rows)
+
+
+@pytest.mark.parametrize("chunk", [60, 600, 86_400])
+def test_runs_do_not_depend_on_chunks(spark, tables, chunk):
+    lag = tm.consumer_lag(spark.read.parquet(f"{tables}/offset_polls.parquet"))
+    whole = tm.lag_episodes(lag, chunk_seconds=10**9)
+    assert sorted(map(tuple, tm.lag_episodes(lag, chunk_seconds=chunk).collect())) == sorted(
+        map(tuple, whole.collect()))
+    stalls = tm.stalled_episodes(lag, min_polls=3, chunk_seconds=chunk)
+    assert sorted(map(tuple, stalls.collect())) == sorted(
+        map(tuple, tm.stalled_episodes(lag, min_polls=3, chunk_seconds=10**9).collect()))
