@@ -204,6 +204,10 @@ def under_replicated_hours(samples: DataFrame) -> DataFrame:
 
 POLL_MICROS = 10_000_000
 
+# Time-series steps work inside chunks of this many seconds of poll time and
+# join the chunks afterwards, so no task orders more than one chunk of one series.
+RUN_CHUNK_SECONDS = 86_400
+
 
 def with_poll(polls: DataFrame) -> DataFrame:
     """Adds poll_ts: ts cut down to a multiple of 10 seconds."""
@@ -229,20 +233,39 @@ def consumer_lag(polls: DataFrame) -> DataFrame:
                          F.greatest(F.col("end_offset") - F.col("committed"), F.lit(0)).alias("lag"))
 
 
-def consumer_lag_seconds(polls: DataFrame, history: int = 120) -> DataFrame:
+def _end_history(ends: DataFrame, history: int, chunk_seconds: int) -> DataFrame:
+    """Each end row with the last ``history`` end rows of its topic partition up to it, oldest first.
+
+    Built inside chunks of poll time: a sliding window within the chunk gives
+    the recent rows, and rows near a chunk's start take the rest from the
+    tails of earlier chunks, carried over a per-chunk summary. No task orders
+    more than one chunk of one partition's polls.
+    """
+    part = ["topic", "partition"]
+    point = F.struct((F.unix_micros("poll_ts") / 1e6).alias("t"), F.col("end_offset").alias("e"))
+    chunked = ends.withColumn("chunk", F.floor(F.unix_seconds("poll_ts") / chunk_seconds))
+    within = Window.partitionBy(*part, "chunk").orderBy("poll_ts").rowsBetween(-(history - 1), 0)
+    chunked = chunked.withColumn("recent", F.collect_list(point).over(within))
+    tails = chunked.groupBy(*part, "chunk").agg(F.max_by("recent", "poll_ts").alias("tail"))
+    earlier = Window.partitionBy(*part).orderBy("chunk").rowsBetween(-(history - 1), -1)
+    carried = F.flatten(F.collect_list("tail").over(earlier))
+    context = tails.select(*part, "chunk", carried.alias("context"))
+    joined = chunked.join(context, [*part, "chunk"])
+    full = F.concat(F.col("context"), F.col("recent"))
+    keep = F.least(F.size(full), F.lit(history))
+    return joined.withColumn("history", F.slice(full, F.size(full) - keep + 1, keep)).drop("context", "recent")
+
+
+def consumer_lag_seconds(polls: DataFrame, history: int = 120, chunk_seconds: int = RUN_CHUNK_SECONDS) -> DataFrame:
     """Time lag per group, topic partition and poll, read off the recent end-offset history.
 
     The last ``history`` end offsets of a topic partition (poll time at most
     p) are joined by straight lines; the lag is p minus the earliest time the
     line reaches the committed offset, 0 when the group is caught up, null
-    when the committed offset is older than the history. The history is a
-    bounded sliding window over the end offsets, built once per end row and
-    joined to the commits of that poll.
+    when the committed offset is older than the history. The history is built
+    once per end row and joined to the commits of that poll.
     """
-    ends = end_offsets(polls)
-    frame = Window.partitionBy("topic", "partition").orderBy("poll_ts").rowsBetween(-(history - 1), 0)
-    point = F.struct((F.unix_micros("poll_ts") / 1e6).alias("t"), F.col("end_offset").alias("e"))
-    with_history = ends.withColumn("history", F.collect_list(point).over(frame))
+    with_history = _end_history(end_offsets(polls), history, chunk_seconds)
     joined = committed_offsets(polls).join(with_history, ["poll_ts", "topic", "partition"])
     c = F.col("committed")
     hist = F.col("history")
@@ -261,10 +284,6 @@ def consumer_lag_seconds(polls: DataFrame, history: int = 120) -> DataFrame:
 
 _SERIES = ["group_id", "topic", "partition"]
 
-# Runs are found inside chunks of this many seconds of poll time, then joined
-# across chunk borders, so no task orders more than one chunk of one series.
-RUN_CHUNK_SECONDS = 86_400
-
 
 def value_runs(rows: DataFrame, series: list[str], order: str, value: Column,
                measure: str, chunk_seconds: int = RUN_CHUNK_SECONDS) -> DataFrame:

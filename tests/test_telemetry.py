@@ -141,3 +141,15 @@ def test_runs_do_not_depend_on_chunks(spark, tables, chunk):
     stalls = tm.stalled_episodes(lag, min_polls=3, chunk_seconds=chunk)
     assert sorted(map(tuple, stalls.collect())) == sorted(
         map(tuple, tm.stalled_episodes(lag, min_polls=3, chunk_seconds=10**9).collect()))
+
+
+@pytest.mark.parametrize("chunk", [30, 600])
+def test_lag_seconds_do_not_depend_on_chunks(spark, tables, chunk):
+    polls = spark.read.parquet(f"{tables}/offset_polls.parquet")
+    whole = tm.consumer_lag_seconds(polls, chunk_seconds=10**9)
+    split = tm.consumer_lag_seconds(polls, chunk_seconds=chunk)
+    key = ["poll_ts", "group_id", "topic", "partition"]
+    a = sorted((tuple(r[:4]), r.lag_seconds) for r in whole.collect())
+    b = sorted((tuple(r[:4]), r.lag_seconds) for r in split.collect())
+    assert len(a) == len(b) and all(x[0] == y[0] and (x[1] == y[1] or abs(x[1] - y[1]) < 1e-6)
+                                    for x, y in zip(a, b)), key
