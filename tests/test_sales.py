@@ -139,3 +139,16 @@ def test_dedup_keeps_one_row_per_line(spark, tables):
     out = ops.dedup_lines(df)
     assert out.count() == df.select("line_id").distinct().count()
     assert out.groupBy("line_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_external_json_table_sees_new_files(spark, tmp_path):
+    from sillage.sources.files import external_json_table, scan_external_table
+    folder = tmp_path / "ndjson"
+    folder.mkdir()
+    (folder / "part-1.json").write_text('{"a": 1, "b": "x"}\n{"a": 2, "b": null}\n', encoding="utf-8")
+    table = external_json_table(spark, "people_json_test", str(folder), "a BIGINT, b STRING")
+    assert sorted(map(tuple, table.collect())) == [(1, "x"), (2, None)]
+    (folder / "part-2.json").write_text('{"a": 3, "b": "é"}\n', encoding="utf-8")
+    assert scan_external_table(spark, "people_json_test").count() == 3
+    again = external_json_table(spark, "people_json_test", str(folder), "a BIGINT, b STRING")
+    assert again.count() == 3
