@@ -7,7 +7,7 @@ here shuffles except the field profile, which aggregates per field name.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sillage.functions import json as J
@@ -104,16 +104,17 @@ def field_profile(df: DataFrame, body: str = "body") -> DataFrame:
         "nulls", "blanks", "strings", "numbers", "others")
 
 
-def route_orders(df: DataFrame, body: str = "body") -> DataFrame:
+def route_orders(df: DataFrame, body: str = "body", now: Column | None = None) -> DataFrame:
     """Routes JSON order records by destination.
 
     Only JSON objects are routed. destination = 'local' (exact) names the record
     ``local_<processing time as yyyy-MM-dd_HHmmss>.json``; anything else is
     published with nomclient, ville and a timestamp (the body's own when it has
     one, else the processing time). Adds route, file_name, nomclient, ville and
-    the outgoing ``message`` JSON for published records.
+    the outgoing ``message`` JSON for published records. ``now`` replaces the
+    processing clock.
     """
-    stamp = now_text(STAMP_UNDERSCORE)
+    stamp = now_text(STAMP_UNDERSCORE, now)
     destination = J.field(F.col("_obj"), "destination")
     local = F.coalesce(J.string_value(destination) == "local", F.lit(False))
     nomclient = J.scalar_text(J.field(F.col("_obj"), "nomclient"))

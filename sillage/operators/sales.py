@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 from sillage.functions.text import is_null_or_blank
 
-SALE_COLUMNS = ["line_id", "date", "produit", "prix", "quantite", "vendeur"]
-
-
 def line_amount(df: DataFrame, price: str = "prix", qty: str = "quantite",
                 name: str = "montant") -> DataFrame:
     """Adds price x quantity as DOUBLE; null when either is null."""

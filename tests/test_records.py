@@ -165,3 +165,12 @@ def test_constant_and_per_record_rules_agree(spark, body, rules):
     result, failed = R.evaluate_rule_lists(fields, F.col("rules"))
     row = df.select(R.flag_ruleset(fields, text).alias("c"), result.alias("r"), failed.alias("f")).first()
     assert (row.c, row.r, row.f) == (row.r, row.c, False)
+
+
+def test_local_file_name_uses_the_given_clock(spark):
+    import datetime as dt
+    fixed = F.lit(dt.datetime(2024, 3, 1, 10, 11, 12)).cast("timestamp")
+    got = rec.route_orders(_bodies(spark, ['{"destination":"local"}', '{"destination":"x"}']), now=fixed)
+    rows = got.orderBy("record_id").collect()
+    assert rows[0].file_name == "local_2024-03-01_101112.json"
+    assert json.loads(rows[1].message)["timestamp"] == "2024-03-01_101112"

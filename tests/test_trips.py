@@ -98,3 +98,12 @@ def test_top_drivers_order(spark):
 def test_fare_uses_rounded_distance(spark, rate, expected):
     ok, _ = T.enrichable(_messages(spark, [json.dumps({"data": [_trip(rate=rate)]})]))
     assert T.enrich(ok).first().prix_travel == Decimal(expected)
+
+
+def test_stamp_uses_the_given_clock(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    ok, _ = T.enrichable(_messages(spark, [json.dumps({"data": [_trip()]})]))
+    fixed = F.lit(dt.datetime(2024, 3, 1, 10, 11, 12, 999999)).cast("timestamp")
+    assert T.enrich(ok, now=fixed).first().agent_timestamp == "2024-03-01T10:11:12Z"
