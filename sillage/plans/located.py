@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sillage.functions.geo import in_range
 from sillage.operators import clustering as cl
 from sillage.operators import invoices as inv
 from sillage.operators import located as loc
@@ -211,6 +212,21 @@ def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def ride_demand_by_cluster_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ride pickups per location cluster and UTC hour, to size drivers per zone.
+
+    The clusters are the four trained on ride pickups and kept by name; every
+    ride with usable coordinates is scored with the reloaded model.
+    """
+    registry = run_dir(spark, "models")
+    train_and_save(spark, tables_dir, registry)
+    model = cl.load_model(spark, registry, MODEL_NAME)
+    rides = read_table(spark, tables_dir, "rides")
+    scored = cl.assign_clusters(rides.where(in_range(F.col("lon"), F.col("lat"))), model)
+    return scored.groupBy("centroid", F.date_trunc("hour", "pickup_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("pickups"))
+
+
 def cluster_count_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster cost of standardised k-means on rides for k = 2..8."""
     return cl.selection_costs(_rides_points(spark, tables_dir))
