@@ -10,6 +10,7 @@ place, so every step is a narrow projection or one hash aggregation.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -143,17 +144,12 @@ TEMPLATES = (
 )
 
 
-def _glob_matches(pattern: str, name: str) -> bool:
-    from fnmatch import fnmatchcase
-    return fnmatchcase(name, pattern)
-
-
 def template_for(index: str, templates=TEMPLATES) -> Template:
     """The template whose matching pattern is longest."""
     best, best_len = None, -1
     for template in templates:
         for pattern in template.patterns:
-            if _glob_matches(pattern, index) and len(pattern) > best_len:
+            if fnmatchcase(index, pattern) and len(pattern) > best_len:
                 best, best_len = template, len(pattern)
     if best is None:
         raise ValueError(f"no template matches index {index!r}")

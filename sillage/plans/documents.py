@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sillage.operators import documents as D
 from sillage.session import run_dir
+from sillage.sinks.files import write_by_outcome
 from sillage.sources.tables import read_table
 
 # Index the document topic is delivered to, and the search used to check it.
@@ -48,9 +49,8 @@ def connector_message_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_index_template(spark: SparkSession, tables_dir: str, index: str = DOCUMENT_INDEX) -> DataFrame:
     """Types documents with the template of their index; unfit documents go to a failure output."""
     typed = D.apply_index_template(_messages(spark, tables_dir), index)
-    folder = run_dir(spark, "apply_index_template")
-    typed.write.mode("overwrite").partitionBy("route").parquet(folder)
-    return spark.read.parquet(folder).select(
+    written = write_by_outcome(typed, run_dir(spark, "apply_index_template"), "route")
+    return written.select(
         "partition", "offset", "route", "id", "msg", "msg_keyword", "agent_timestamp", "source")
 
 

@@ -10,7 +10,7 @@ from sillage.operators import clustering as cl
 from sillage.operators import invoices as inv
 from sillage.operators import located as loc
 from sillage.session import run_dir
-from sillage.sinks.files import bucket_export, ndjson_sink
+from sillage.sinks.files import bucket_export, ndjson_sink, write_by_outcome
 from sillage.sinks.tables import table_append
 from sillage.sources.files import ndjson_scan
 from sillage.sources.tables import read_table
@@ -121,10 +121,8 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def located_sales_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validates located sales; ok rows go to a clean typed table, the others to quarantine."""
-    from sillage.plans.sales import validate_and_split
-
     validated = loc.validate_located_sales(read_table(spark, tables_dir, "ventes_geo"))
-    written = validate_and_split(validated, run_dir(spark, "located_sales_validation"))
+    written = write_by_outcome(validated, run_dir(spark, "located_sales_validation"), "status")
     return written.select("event_id", "status", "reason", "lon", "lat", "event_time")
 
 

@@ -9,6 +9,7 @@ from sillage.functions import json as J
 from sillage.operators import records as rec
 from sillage.operators import rules as R
 from sillage.session import run_dir
+from sillage.sinks.files import write_by_outcome
 from sillage.sinks.topics import as_messages, publish
 from sillage.sources.files import external_json_table
 from sillage.sources.tables import read_table
@@ -30,16 +31,10 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df.where(F.col("_fields").isNotNull())
 
 
-def split_by_route(df: DataFrame, folder: str, route: str = "route") -> DataFrame:
-    """Writes rows once, one output per route value (success / failure), and reads them back."""
-    df.write.mode("overwrite").partitionBy(route).parquet(folder)
-    return df.sparkSession.read.parquet(folder)
-
-
 def json_field_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keeps the listed fields of each record in list order; failures keep the body unchanged."""
     selected = rec.select_fields(_records(spark, tables_dir)).select("record_id", "route", "content", "error")
-    written = split_by_route(selected, run_dir(spark, "json_field_extraction"))
+    written = write_by_outcome(selected, run_dir(spark, "json_field_extraction"), "route")
     return written.select("record_id", "route", "content", "error")
 
 
@@ -94,7 +89,7 @@ def flow_rule_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Evaluates each record's own rule list; failed records go, body unchanged, to a failure output."""
     evaluated = _evaluated(spark, tables_dir).withColumn(
         "route", F.when(F.col("failed"), "failure").otherwise("success"))
-    written = split_by_route(evaluated, run_dir(spark, "flow_rule_evaluation"))
+    written = write_by_outcome(evaluated, run_dir(spark, "flow_rule_evaluation"), "route")
     return written.select("record_id", "result", "failed")
 
 
@@ -117,7 +112,7 @@ def order_routing(spark: SparkSession, tables_dir: str, topic: str = "commandes"
     """
     base = run_dir(spark, "order_routing")
     routed = rec.route_orders(_records(spark, tables_dir))
-    written = split_by_route(routed, f"{base}/routed")
+    written = write_by_outcome(routed, f"{base}/routed", "route")
     local = written.where(F.col("route") == "local")
     local.select("file_name", "body").write.mode("append").partitionBy("file_name").text(f"{base}/local")
     outgoing = written.where(F.col("route") == "publish")

@@ -14,7 +14,7 @@ from pyspark.sql.types import (DoubleType, IntegerType, LongType, StringType, St
 
 from sillage.operators import sales as ops
 from sillage.session import prepare, run_dir
-from sillage.sinks.files import csv_sink, parquet_sink
+from sillage.sinks.files import csv_sink, parquet_sink, write_by_outcome
 from sillage.sources.files import CSV_READ_OPTIONS, bind_schema, csv_scan, parquet_scan
 from sillage.sources.tables import read_table
 
@@ -105,22 +105,14 @@ def sale_line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 SALE_LINE_DEDUP_SQL = "SELECT DISTINCT line_id, date, produit, prix, quantite, vendeur FROM ventes"
 
 
-def validate_and_split(validated: DataFrame, folder: str) -> DataFrame:
-    """Writes validated rows once, split by status into a clean and a quarantine table.
+def sale_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validates sale lines, typing dates; failing lines go to quarantine with the first rule broken.
 
-    The rows land in ``folder`` partitioned by status: ``status=ok`` is the
-    clean table, ``status=quarantine`` keeps the failing rows unchanged with
-    their reason. Returns a reader over the written rows, so later steps do not
-    recompute the validation.
+    The validated lines are written once, split by status: ``status=ok`` is the
+    clean table, ``status=quarantine`` keeps the failing lines with their reason.
     """
-    validated.write.mode("overwrite").partitionBy("status").parquet(folder)
-    return validated.sparkSession.read.parquet(folder)
-
-
-def sale_line_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validates sale lines, typing dates; failing lines go to quarantine with the first rule broken."""
     validated = ops.validate_lines(read_table(spark, tables_dir, "ventes"))
-    written = validate_and_split(validated, run_dir(spark, "sale_line_validation"))
+    written = write_by_outcome(validated, run_dir(spark, "sale_line_validation"), "status")
     return written.select("line_id", "status", "reason", "sale_date")
 
 

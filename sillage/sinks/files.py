@@ -50,3 +50,15 @@ def bucket_export(df: DataFrame, prefix: str) -> str:
     folder = stamped_folder(prefix)
     ndjson_sink(df, folder, gzip=True)
     return folder
+
+
+def write_by_outcome(df: DataFrame, folder: str, outcome: str) -> DataFrame:
+    """Writes rows once into one sub-table per outcome value and returns a reader over them.
+
+    ``folder/<outcome>=<value>`` holds each outcome's rows (for example the
+    clean and the quarantined rows, or successes and failures), so one pass
+    over the input feeds every output, and later steps read the written rows
+    instead of recomputing them.
+    """
+    df.write.mode("overwrite").partitionBy(outcome).parquet(folder)
+    return df.sparkSession.read.parquet(folder)
