@@ -17,6 +17,7 @@ def _bodies(spark, bodies, extra=None):
 
 
 def test_select_fields_examples(spark):
+    # Records, including the malformed ones, are made up for the test.
     bodies = ['{"nom":"toto", "age":25, "ville":"dakar"}', '{"age":1,"nom":null}', '{"nom":"x"}', "[1]", "{bad",
               '{"nom":"a","nom":"b","age":2}']
     df = spark.createDataFrame([(i, b, "nom, age") for i, b in enumerate(bodies)],
@@ -138,6 +139,7 @@ def test_per_record_rule_lists(spark, rules, expected):
 
 
 def test_non_object_body_fails(spark):
+    # Bodies that are not objects, made up for the test.
     df = spark.createDataFrame([("[1]", "FORCEDTRUE@a"), ("{bad", None)], "body string, rules string")
     result, failed = R.evaluate_rule_lists(J.parse_object(F.col("body")), F.col("rules"))
     assert [(r.r, r.f) for r in df.select(result.alias("r"), failed.alias("f")).collect()] == [

@@ -7,13 +7,14 @@ from sillage.operators import trips as T
 
 
 def _trip(confort="standard", rate=2, client=(2.3522, 48.8566), driver=(3.7038, 40.4168),
-          nomclient="FALL", nomdriver="DIOP"):
+          nomclient="CLIENTA", nomdriver="DRIVERB"):
+    # Names and phone numbers are made up for the test.
     return {
         "confort": confort, "prix_base_per_km": rate,
         "properties-client": {"logitude": client[0], "latitude": client[1], "nomclient": nomclient,
-                              "telephoneClient": "060786575"},
+                              "telephoneClient": "0600000001"},
         "properties-driver": {"logitude": driver[0], "latitude": driver[1], "nomDriver": nomdriver,
-                              "telephoneDriver": "070786575"},
+                              "telephoneDriver": "0700000002"},
     }
 
 
@@ -30,7 +31,7 @@ def test_known_trip_is_priced(spark):
     assert row.prix_travel == Decimal("1888.99")
     assert row.locationClient == "2.3522, 48.8566"
     assert row.locationDriver == "3.7038, 40.4168"
-    assert (row.nomclient, row.nomDriver, row.confort) == ("FALL", "DIOP", "standard")
+    assert (row.nomclient, row.nomDriver, row.confort) == ("CLIENTA", "DRIVERB", "standard")
 
 
 def test_distance_laws(spark):
@@ -56,6 +57,7 @@ def test_only_first_trip_is_priced_in_enrichment(spark):
 def test_message_status(spark):
     no_rate = _trip()
     no_rate["prix_base_per_km"] = "2"
+    # Malformed and truncated values are made up for the test.
     values = ["{bad", "[1]", '{"data": {}}', '{"data": []}', json.dumps({"data": [_trip(), no_rate]}),
               json.dumps({"data": [_trip()]})]
     got = [(r.status, r.n_trips) for r in T.message_status(_messages(spark, values)).orderBy("offset").collect()]
@@ -66,7 +68,8 @@ def test_message_status(spark):
 def test_enrichable_splits_failures_unchanged(spark):
     missing = _trip()
     del missing["properties-driver"]["latitude"]
-    values = [json.dumps({"data": [missing, _trip()]}), json.dumps({"data": [_trip(), missing]}), "{bad"]
+    values = [json.dumps({"data": [missing, _trip()]}), json.dumps({"data": [_trip(), missing]}),
+              "{bad"]  # deliberately malformed, made up for the test
     ok, failed = T.enrichable(_messages(spark, values))
     assert [r.offset for r in ok.collect()] == [1]
     assert sorted(r.value for r in failed.collect()) == sorted([values[0], values[2]])
