@@ -55,8 +55,9 @@ def insert_into_table(source: DataFrame, table: str, folder: str, errors: str, c
                       required=("event_id", "ingested_at")) -> DataFrame:
     """Appends each micro-batch to a named table, reporting rows it refuses.
 
-    The table is partitioned by batch id and each batch replaces only its own
-    partition, so a batch retried after a failure is not inserted twice. Rows
+    The table is partitioned by batch id and each batch writes only its own
+    partition folder, replacing what an earlier attempt of the same batch
+    wrote, so a batch retried after a failure is not inserted twice. Rows
     missing a required column are written with their error to ``errors``
     instead of being dropped silently.
     """
@@ -68,15 +69,16 @@ def insert_into_table(source: DataFrame, table: str, folder: str, errors: str, c
     for name in required:
         check = F.when(F.col(name).isNull(), F.lit(f"{name} is null"))
         missing = check if missing is None else F.coalesce(missing, check)
-    refused_log = ChangeLog(errors)
+    inserted_log, refused_log = ChangeLog(folder), ChangeLog(errors)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marked = batch.withColumn("error", missing)
-        good = marked.where(F.col("error").isNull()).drop("error").withColumn("batch_id", F.lit(batch_id))
-        good.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+        inserted_log.write(marked.where(F.col("error").isNull()).drop("error"), batch_id)
         refused_log.write(marked.where(F.col("error").isNotNull()), batch_id)
 
     run_until_caught_up(source.writeStream.foreachBatch(each_batch(handle)), checkpoint)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.catalog.refreshTable(table)
     return spark.table(table).drop("batch_id")
 
 

@@ -157,3 +157,28 @@ def test_incremental_compaction_keeps_tombstones(spark, tmp_path):
     assert sorted((r.key, r.offset, r.value) for r in second.collect()) == [
         ("a", 5, None), ("b", 2, '{"id": 2}'), ("c", 3, '{"id": 3}')]
     assert compact(spark, log, snaps, ["key"], "offset").count() == 3  # nothing new: same snapshot
+
+
+def test_table_insert_resumes_without_repeats(spark, located, tmp_path):
+    src = str(tmp_path / "src")
+    sample = located.limit(2000)
+    first, rest = sample.where("event_id % 3 <> 0"), sample.where("event_id % 3 = 0")
+    _split_into_files(first, src, 2)
+    args = ("located_insert_test", str(tmp_path / "table"), str(tmp_path / "refused"), str(tmp_path / "ckpt"))
+    spark.sql("DROP TABLE IF EXISTS located_insert_test")
+    jobs.insert_into_table(_stream(spark, src, located.schema, 1), *args)
+    _split_into_files(rest, src, 1)
+    table = jobs.insert_into_table(_stream(spark, src, located.schema, 1), *args)
+    assert _multiset(table.select(*located.columns)) == _multiset(sample)
+
+
+def test_topic_read_resumes_without_repeats(spark, tables, tmp_path):
+    messages = spark.read.parquet(f"{tables}/trip_messages.parquet")
+    src = str(tmp_path / "src")
+    _split_into_files(messages.where("offset % 2 = 0"), src, 2)
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    jobs.read_positions(_stream(spark, src, messages.schema, 1), out, ckpt)
+    _split_into_files(messages.where("offset % 2 = 1"), src, 2)
+    result = jobs.read_positions(_stream(spark, src, messages.schema, 1), out, ckpt)
+    want = messages.dropDuplicates(["topic", "partition", "offset"])
+    assert _multiset(result.select(*messages.columns)) == _multiset(want)
