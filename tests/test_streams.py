@@ -182,3 +182,16 @@ def test_topic_read_resumes_without_repeats(spark, tables, tmp_path):
     result = jobs.read_positions(_stream(spark, src, messages.schema, 1), out, ckpt)
     want = messages.dropDuplicates(["topic", "partition", "offset"])
     assert _multiset(result.select(*messages.columns)) == _multiset(want)
+
+
+def test_windowed_revenue_resumes(spark, located, tmp_path):
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "w"), str(tmp_path / "ckpt")
+    ordered = located.withColumn("_part", F.ntile(2).over(Window.orderBy("ingested_at", "event_id")))
+    _split_into_files(ordered.where("_part = 1").drop("_part"), src, 2)
+    jobs.windowed_revenue(_stream(spark, src, located.schema, 1), out, ckpt)
+    _split_into_files(ordered.where("_part = 2").drop("_part"), src, 2)
+    emitted = jobs.windowed_revenue(_stream(spark, src, located.schema, 1), out, ckpt)
+    final = jobs.close_open_windows(emitted, located)
+    assert final.groupBy("window_start", "typeproduit").count().where("count > 1").count() == 0
+    timed = located.withColumn("t", parse_timestamp_any(F.col("agent_timestamp"))).where("t is not null")
+    assert final.agg(F.sum("sales")).first()[0] == timed.count()
