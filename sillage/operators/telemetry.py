@@ -422,16 +422,12 @@ def level_counts_by_hour(lines: DataFrame, chunk: int = 1 << 20) -> DataFrame:
         F.max_by("grp", F.when(F.col("grp").isNotNull(), F.col("line_no"))).alias("chunk_last"))
     earlier = Window.partitionBy("file").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     carry = chunks.select("file", "chunk", F.last("chunk_last", ignorenulls=True).over(earlier).alias("carried"))
-    continuation = split.where(F.col("grp").isNull())
-    filled = continuation.join(carry, ["file", "chunk"], "left").withColumn(
-        "owner", F.coalesce("owner", "carried")).where(F.col("owner").isNotNull())
-    headers = split.where(F.col("grp").isNotNull()).groupBy("file", F.col("grp.hour").alias("hour"),
-                                                             F.col("grp.level").alias("level")).agg(
-        F.count(F.lit(1)).alias("lines"))
-    conts = filled.groupBy("file", F.col("owner.hour").alias("hour"), F.col("owner.level").alias("level")).agg(
-        F.count(F.lit(1)).alias("continuation"))
-    return headers.join(conts, ["file", "hour", "level"], "left").select(
-        "file", "hour", "level", "lines", F.coalesce("continuation", F.lit(0)).cast("bigint").alias("continuation"))
+    owned = split.join(carry, ["file", "chunk"], "left").withColumn("owner", F.coalesce("owner", "carried"))
+    counted = owned.where(F.col("owner").isNotNull()).groupBy(
+        "file", F.col("owner.hour").alias("hour"), F.col("owner.level").alias("level")).agg(
+        F.count_if(F.col("grp").isNotNull()).alias("lines"),
+        F.count_if(F.col("grp").isNull()).alias("continuation"))
+    return counted.select("file", "hour", "level", "lines", "continuation")
 
 
 def top_loggers(lines: DataFrame, k: int = 10) -> DataFrame:
