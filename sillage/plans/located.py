@@ -57,6 +57,24 @@ FROM ({INVOICE_CLEANING_SQL}) c GROUP BY id_client
 """
 
 
+def invoice_monthly_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices and net and tax-inclusive totals per month of the invoice date."""
+    return inv.monthly_totals(read_table(spark, tables_dir, "factures"))
+
+
+INVOICE_MONTHLY_TOTALS_SQL = f"""
+WITH c AS (SELECT f.date_transaction, c.* FROM factures f JOIN ({INVOICE_CLEANING_SQL}) c USING (facture_id))
+SELECT CAST(date_trunc('month', CASE
+         WHEN regexp_full_match(date_transaction, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime(date_transaction, '%Y-%m-%d')
+         WHEN regexp_full_match(date_transaction, '\\d{{4}}-\\d{{2}}-\\d{{2}} \\d{{2}}:\\d{{2}}:\\d{{2}}')
+              THEN try_strptime(date_transaction, '%Y-%m-%d %H:%M:%S')
+         WHEN regexp_full_match(date_transaction, '\\d{{2}}/\\d{{2}}/\\d{{4}}') THEN try_strptime(date_transaction, '%d/%m/%Y')
+       END) AS DATE) AS month,
+       COUNT(*) AS invoices, SUM(price_htt) AS total_htt, SUM(price_ttc) AS total_ttc
+FROM c GROUP BY 1
+"""
+
+
 def parse_location(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Longitude and latitude numbers from each located sale's location text."""
     df = loc.with_coordinates(read_table(spark, tables_dir, "ventes_geo"))
