@@ -21,8 +21,9 @@ from sillage.streaming import jobs
 
 LOCATED_COLUMNS = ["event_id", "location", "prix", "typeproduit", "agent_timestamp", "ingested_at"]
 
-# Most files one micro-batch takes from a table folder.
-MAX_FILES_PER_BATCH = 1
+# Most files one micro-batch of the relay takes from a table folder: a bounded
+# intake that still lets a large table move in few batches.
+MAX_FILES_PER_BATCH = 100
 
 
 def topic_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
