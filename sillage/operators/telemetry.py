@@ -279,7 +279,16 @@ def consumer_lag_seconds(polls: DataFrame, history: int = 120, chunk_seconds: in
         .when(j == 1, F.when(at_j["e"] == c, p - at_j["t"]))
         .when(j > 1, p - crossing)
     )
-    return joined.select("poll_ts", "group_id", "topic", "partition", lag_s.cast("double").alias("lag_seconds"))
+    lag = F.greatest(F.col("end_offset") - c, F.lit(0))
+    return joined.select("poll_ts", "group_id", "topic", "partition", lag.alias("lag"),
+                         lag_s.cast("double").alias("lag_seconds"))
+
+
+def group_health(lags: DataFrame) -> DataFrame:
+    """Per consumer group, topic and UTC hour: polls, largest and mean offset lag, largest time lag."""
+    return lags.groupBy("group_id", "topic", F.date_trunc("hour", "poll_ts").alias("hour")).agg(
+        F.count(F.lit(1)).alias("polls"), F.max("lag").alias("max_lag"), F.avg("lag").alias("avg_lag"),
+        F.max("lag_seconds").alias("max_lag_seconds"))
 
 
 _SERIES = ["group_id", "topic", "partition"]

@@ -90,7 +90,17 @@ CONSUMER_LAG_SQL = f'SELECT poll_ts, group_id, topic, "partition", lag FROM ({_L
 
 def consumer_lag_seconds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time lag per consumer group, topic partition and poll, from the recent end-offset history."""
-    return tm.consumer_lag_seconds(_polls(spark, tables_dir), LAG_HISTORY)
+    lags = tm.consumer_lag_seconds(_polls(spark, tables_dir), LAG_HISTORY)
+    return lags.select("poll_ts", "group_id", "topic", "partition", "lag_seconds")
+
+
+def consumer_group_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly health of each consumer group on each topic: polls, offset lag and time lag.
+
+    One pass gives both lags per poll (the time lag reads the end-offset
+    history), then one aggregation per group, topic and hour.
+    """
+    return tm.group_health(tm.consumer_lag_seconds(_polls(spark, tables_dir), LAG_HISTORY))
 
 
 def lag_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -153,3 +153,23 @@ def test_lag_seconds_do_not_depend_on_chunks(spark, tables, chunk):
     b = sorted((tuple(r[:4]), r.lag_seconds) for r in split.collect())
     assert len(a) == len(b) and all(x[0] == y[0] and (x[1] == y[1] or abs(x[1] - y[1]) < 1e-6)
                                     for x, y in zip(a, b)), key
+
+
+def test_group_health_aggregates_both_lags(spark, tables):
+    health = {(r.group_id, r.topic, r.hour): r for r in plans.consumer_group_health(spark, tables).collect()}
+    lags = plans.consumer_lag(spark, tables).collect()
+    seconds = {(r.poll_ts, r.group_id, r.topic, r.partition): r.lag_seconds
+               for r in plans.consumer_lag_seconds(spark, tables).collect()}
+    expected = {}
+    for r in lags:
+        key = (r.group_id, r.topic, r.poll_ts.replace(minute=0, second=0, microsecond=0))
+        polls, worst, total, worst_s = expected.get(key, (0, None, 0, None))
+        s = seconds[(r.poll_ts, r.group_id, r.topic, r.partition)]
+        expected[key] = (polls + 1, r.lag if worst is None else max(worst, r.lag), total + r.lag,
+                         s if worst_s is None else (worst_s if s is None else max(worst_s, s)))
+    assert health.keys() == expected.keys()
+    for key, (polls, worst, total, worst_s) in expected.items():
+        h = health[key]
+        assert (h.polls, h.max_lag) == (polls, worst)
+        assert h.avg_lag == pytest.approx(total / polls)
+        assert (h.max_lag_seconds is None and worst_s is None) or h.max_lag_seconds == pytest.approx(worst_s)
