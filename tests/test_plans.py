@@ -15,7 +15,9 @@ JOBS = [
     documents.document_change_counts, documents.connector_message_encode,
     trips.trip_pricing_all_trips, trips.trip_fare_summary_by_confort,
     telemetry.consumer_lag, telemetry.consumer_lag_seconds, telemetry.broker_metric_relabel,
-    telemetry.log_level_counts_by_hour,
+    telemetry.log_level_counts_by_hour, telemetry.consumer_group_health, telemetry.lag_alerts,
+    sales.seller_return_rate, located.invoice_monthly_totals, located.ride_demand_by_cluster_hour,
+    located.cluster_revenue_report,
 ]
 
 
