@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sillage.functions import json as J
 from sillage.functions.arrays import array_member
 
 # ------------------------------------------------------------ metric samples
@@ -146,11 +147,22 @@ def _metric_name(text: Column) -> Column:
 
 
 def relabel_metrics(samples: DataFrame, rules=METRIC_RULES) -> DataFrame:
-    """Adds metric (lower-case name), type and labels from the first matching rule."""
-    subject = rule_subject(samples)
-    name = kind = labels = None
-    for rule in rules:
+    """Adds metric (lower-case name), type and labels from the first matching rule.
+
+    The rule text of a sample and the number of its first matching rule are
+    computed once per row; names, types and labels then read that rule's
+    captures only.
+    """
+    subjects = samples.withColumn("_subject", rule_subject(samples))
+    subject = F.col("_subject")
+    first = None
+    for number, rule in enumerate(rules):
         hit = subject.rlike(rule.pattern)
+        first = F.when(hit, number) if first is None else first.when(hit, number)
+    matched = J.with_parsed(subjects, _rule=first)
+    name = kind = labels = None
+    for number, rule in enumerate(rules):
+        chosen = F.col("_rule") == number
         rule_name = _metric_name(_template(subject, rule.pattern, rule.name))
         rule_type = F.lit(rule.type or "UNTYPED")
         if rule.labels:
@@ -159,10 +171,10 @@ def relabel_metrics(samples: DataFrame, rules=METRIC_RULES) -> DataFrame:
             rule_labels = F.map_from_arrays(F.array(*keys), F.array(*values))
         else:
             rule_labels = F.create_map().cast("map<string,string>")
-        name = F.when(hit, rule_name) if name is None else name.when(hit, rule_name)
-        kind = F.when(hit, rule_type) if kind is None else kind.when(hit, rule_type)
-        labels = F.when(hit, rule_labels) if labels is None else labels.when(hit, rule_labels)
-    return samples.select("ts", "broker_id", "object_name", "attribute", name.alias("metric"),
+        name = F.when(chosen, rule_name) if name is None else name.when(chosen, rule_name)
+        kind = F.when(chosen, rule_type) if kind is None else kind.when(chosen, rule_type)
+        labels = F.when(chosen, rule_labels) if labels is None else labels.when(chosen, rule_labels)
+    return matched.select("ts", "broker_id", "object_name", "attribute", name.alias("metric"),
                           kind.alias("type"), labels.alias("labels"), "value")
 
 
