@@ -39,14 +39,17 @@ def object_properties(name: Column) -> Column:
         F.regexp_extract(p, r"^[^=]*=(.*)$", 1).alias("value"))))
 
 
-def object_pattern(pattern: str, name: Column) -> Column:
-    """True when an object name matches a JMX object-name pattern."""
+def object_pattern(pattern: str, name: Column, properties: Column | None = None) -> Column:
+    """True when an object name matches a JMX object-name pattern.
+
+    ``properties`` is the name's property map when the caller already has it.
+    """
     domain, _, props = pattern.partition(":")
     items = [p.strip() for p in props.split(",") if p.strip()]
     open_list = bool(items) and items[-1] == "*"
     pairs = [p.split("=", 1) for p in items if p != "*"]
     cond = object_domain(name).rlike(_glob_regex(domain))
-    properties = object_properties(name)
+    properties = object_properties(name) if properties is None else properties
     for key, value in pairs:
         cond = cond & F.map_contains_key(properties, F.lit(key)) & F.coalesce(
             F.element_at(properties, F.lit(key)).rlike(_glob_regex(value)), F.lit(False))
@@ -80,19 +83,24 @@ EXCLUDED_GROUPS = r"^(test|dev).+"
 
 def filter_metrics(samples: DataFrame, deny=DENY_PATTERNS, allow=ALLOW_DOMAINS,
                    excluded_groups: str = EXCLUDED_GROUPS) -> DataFrame:
-    """Drops denied object names, keeps allowed domains, and drops test and dev groups."""
+    """Drops denied object names, keeps allowed domains, and drops test and dev groups.
+
+    The object name's property map is built once per sample and shared by
+    every pattern.
+    """
     name = F.col("object_name")
+    with_props = J.with_parsed(samples, _props=object_properties(name))
+    props = F.col("_props")
     denied = F.lit(False)
     for pattern in deny:
-        denied = denied | object_pattern(pattern, name)
+        denied = denied | object_pattern(pattern, name, props)
     domain = object_domain(name)
     allowed = F.lit(False)
     for pattern in allow:
         allowed = allowed | domain.rlike(pattern)
-    group = F.coalesce(F.element_at(object_properties(name), F.lit("group")),
-                       F.element_at(object_properties(name), F.lit("groupId")))
+    group = F.coalesce(F.element_at(props, F.lit("group")), F.element_at(props, F.lit("groupId")))
     test_group = F.coalesce(group.rlike(excluded_groups), F.lit(False))
-    return samples.where(~denied & allowed & ~test_group)
+    return with_props.where(~denied & allowed & ~test_group).drop("_props")
 
 
 @dataclass(frozen=True)
