@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sillage.functions import json as J
 from sillage.functions.geo import in_range, location_parts
 from sillage.functions.text import is_null_or_blank
 from sillage.functions.time import format_instant, LAYOUTS, parse_iso_zoned, parse_timestamp_any
@@ -56,8 +57,9 @@ def validate_located_sales(df: DataFrame) -> DataFrame:
     typeproduit present and not blank; agent_timestamp an ISO date-time with
     seconds, optional fraction and a Z or numeric offset.
     """
-    lon, lat = location_parts(F.col("location"))
-    instant = parse_iso_zoned(F.col("agent_timestamp"))
+    lon_text, lat_text = location_parts(F.col("location"))
+    parsed = J.with_parsed(df, _lon=lon_text, _lat=lat_text, _instant=parse_iso_zoned(F.col("agent_timestamp")))
+    lon, lat, instant = F.col("_lon"), F.col("_lat"), F.col("_instant")
     reason = (
         F.when(~in_range(lon, lat), "location")
         .when(F.col("prix").isNull() | (F.col("prix") < 0), "prix")
@@ -65,8 +67,8 @@ def validate_located_sales(df: DataFrame) -> DataFrame:
         .when(instant.isNull(), "agent_timestamp")
     )
     ok = reason.isNull()
-    return df.select(
-        "*",
+    return parsed.select(
+        *df.columns,
         F.when(ok, "ok").otherwise("quarantine").alias("status"),
         reason.alias("reason"),
         F.when(ok, lon).alias("lon"),
