@@ -38,7 +38,12 @@ def message_kind(value: Column, obj: Column | None = None) -> Column:
 
 
 def with_object(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``_obj`` (the value's field map) and ``_kind``, each computed once per message."""
+    """Adds ``_obj`` (the value's field map) and ``_kind``, each computed once per message.
+
+    Messages that already carry them are returned as they are.
+    """
+    if "_kind" in messages.columns:
+        return messages
     parsed = J.with_parsed(messages, _obj=J.parse_object(F.col(value)))
     return J.with_parsed(parsed, _kind=message_kind(F.col(value), F.col("_obj")))
 

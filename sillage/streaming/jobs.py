@@ -156,8 +156,8 @@ def close_open_windows(emitted: DataFrame, rows: DataFrame, width: str = "1 hour
 def read_positions(source: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Reads a topic from its earliest position; each position appears once in the result."""
     log = ChangeLog(out)
-    handler = each_batch(lambda df, bid: log.write(D.distinct_positions(df), bid))
-    run_until_caught_up(source.writeStream.foreachBatch(handler), checkpoint)
+    run_until_caught_up(
+        source.writeStream.foreachBatch(lambda df, bid: log.write(D.distinct_positions(df), bid)), checkpoint)
     return D.distinct_positions(log.read(source.sparkSession, source.schema).drop("batch_id"))
 
 
@@ -172,12 +172,16 @@ def enrich_trips(source: DataFrame, index: str, failures: str, checkpoint: str)
     index_log, failure_log = ChangeLog(index), ChangeLog(failures)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        messages = D.distinct_positions(batch)
-        ok, failed = T.enrichable(messages)
-        failure_log.write(failed, batch_id)
-        index_log.write(T.index_trips(T.enrich(ok)).drop("reason"), batch_id)
-
-    run_until_caught_up(source.writeStream.foreachBatch(each_batch(handle)), checkpoint)
+        # Deduplicated and parsed once, then read by both outputs.
+        decoded = T.with_data(D.distinct_positions(batch)).persist()
+        try:
+            ok, failed = T.enrichable(decoded)
+            failure_log.write(failed, batch_id)
+            index_log.write(T.index_trips(T.enrich(ok)).drop("reason"), batch_id)
+        finally:
+            decoded.unpersist()
+
+    run_until_caught_up(source.writeStream.foreachBatch(handle), checkpoint)
     return index_table(source.sparkSession, index, ["partition", "offset", "trip_index"])
 
 
@@ -201,11 +205,15 @@ def index_documents(source: DataFrame, index: str, dead: str, checkpoint: str) -
     index_log, dead_log = ChangeLog(index), ChangeLog(dead)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        messages = D.distinct_positions(batch)
-        index_log.write(D.to_documents(messages), batch_id)
-        dead_log.write(D.dead_letters(messages), batch_id)
-
-    run_until_caught_up(source.writeStream.foreachBatch(each_batch(handle)), checkpoint)
+        # Deduplicated and parsed once, then read by both outputs.
+        messages = D.with_object(D.distinct_positions(batch)).persist()
+        try:
+            index_log.write(D.to_documents(messages), batch_id)
+            dead_log.write(D.dead_letters(messages), batch_id)
+        finally:
+            messages.unpersist()
+
+    run_until_caught_up(source.writeStream.foreachBatch(handle), checkpoint)
     return index_table(source.sparkSession, index, ["doc_id"])
 
 
@@ -226,12 +234,16 @@ def keyed_upsert(source: DataFrame, changes: str, dead: str, checkpoint: str) ->
     change_log, dead_log = ChangeLog(changes), ChangeLog(dead)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed = D.distinct_positions(batch.where(F.col("key").isNotNull()))
-        readable = D.with_object(keyed).where(F.col("_kind") != "bad")
-        change_log.write(readable.select("key", "topic", "partition", "offset", "value"), batch_id)
-        dead_log.write(D.dead_letters(keyed), batch_id)
-
-    run_until_caught_up(source.writeStream.foreachBatch(each_batch(handle)), checkpoint)
+        # Deduplicated and parsed once, then read by both outputs.
+        keyed = D.with_object(D.distinct_positions(batch.where(F.col("key").isNotNull()))).persist()
+        try:
+            readable = keyed.where(F.col("_kind") != "bad")
+            change_log.write(readable.select("key", "topic", "partition", "offset", "value"), batch_id)
+            dead_log.write(D.dead_letters(keyed), batch_id)
+        finally:
+            keyed.unpersist()
+
+    run_until_caught_up(source.writeStream.foreachBatch(handle), checkpoint)
     return compact_changes(source.sparkSession, changes)
 
 
