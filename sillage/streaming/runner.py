@@ -13,23 +13,30 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, attempts: int = 3) -> StreamingQuery:
     """Runs a query over everything available now, in as many batches as its limits allow.
 
-    Returns the stopped query; raises when the query failed.
+    A failed run is started again from the checkpoint, up to ``attempts``
+    runs in all: the batch that failed is redone, never skipped, because its
+    offsets were not committed. Returns the stopped query; raises when the
+    last attempt failed.
     """
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query failed: {error}")
-    return query
+    for attempt in range(1, attempts + 1):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        try:
+            query.awaitTermination()
+        except StreamingQueryException:
+            if attempt == attempts:
+                raise
+            continue
+        return query
+    raise RuntimeError("streaming query did not run")
 
 
 class ChangeLog:

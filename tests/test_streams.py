@@ -195,3 +195,19 @@ def test_windowed_revenue_resumes(spark, located, tmp_path):
     assert final.groupBy("window_start", "typeproduit").count().where("count > 1").count() == 0
     timed = located.withColumn("t", parse_timestamp_any(F.col("agent_timestamp"))).where("t is not null")
     assert final.agg(F.sum("sales")).first()[0] == timed.count()
+
+
+def test_failed_batch_is_retried_not_skipped(spark, located, tmp_path):
+    from sillage.streaming.runner import ChangeLog, run_until_caught_up
+    src = str(tmp_path / "src")
+    _split_into_files(located.limit(500), src, 1)
+    log, marker = ChangeLog(str(tmp_path / "out")), tmp_path / "failed-once"
+
+    def flaky(batch, batch_id):
+        if not marker.exists():
+            marker.write_text("x")
+            raise RuntimeError("write failed on purpose for the test")
+        log.write(batch, batch_id)
+
+    run_until_caught_up(_stream(spark, src, located.schema).writeStream.foreachBatch(flaky), str(tmp_path / "ck"))
+    assert log.read(spark).count() == 500
