@@ -36,13 +36,23 @@ def in_range(lon: Column, lat: Column) -> Column:
 def decimal_text(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, never in exponent form ('.0' kept).
 
-    Spark writes very small or large doubles as ``1.0E-4``; those go through
-    an exact decimal of the same digits and lose their trailing zeros.
+    Spark writes very small or large doubles as ``d.dddE±n``; those digits are
+    moved around the decimal point as text, so no digit is lost at any
+    magnitude.
     """
     text = x.cast("string")
-    plain = F.regexp_replace(x.cast("decimal(38,18)").cast("string"), r"(\.\d*?)0+$", "$1")
-    plain = F.regexp_replace(plain, r"\.$", ".0")
-    return F.when(text.contains("E"), plain).otherwise(text)
+    pattern = r"^(-?)([0-9])\.([0-9]*?)0*E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    digits = F.concat(F.regexp_extract(text, pattern, 2), F.regexp_extract(text, pattern, 3))
+    exponent = F.regexp_extract(text, pattern, 4).cast("int")
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    whole = F.concat(digits, F.repeat(F.lit("0"), F.greatest(exponent + 1 - F.length(digits), F.lit(0))))
+    point = exponent + 1
+    large = F.when(F.length(digits) > point,
+                   F.concat(sign, F.substring(digits, F.lit(1), point), F.lit("."),
+                            F.substring(digits, point + 1, F.length(digits))))\
+        .otherwise(F.concat(sign, whole, F.lit(".0")))
+    return F.when(~text.contains("E"), text).when(exponent < 0, small).otherwise(large)
 
 
 def location_text(lon: Column, lat: Column) -> Column:
