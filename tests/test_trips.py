@@ -110,3 +110,28 @@ def test_stamp_uses_the_given_clock(spark):
     ok, _ = T.enrichable(_messages(spark, [json.dumps({"data": [_trip()]})]))
     fixed = F.lit(dt.datetime(2024, 3, 1, 10, 11, 12, 999999)).cast("timestamp")
     assert T.enrich(ok, now=fixed).first().agent_timestamp == "2024-03-01T10:11:12Z"
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+_points = st.tuples(st.floats(-180, 180, allow_nan=False), st.floats(-90, 90, allow_nan=False))
+
+
+@settings(max_examples=15, deadline=None)
+@given(pairs=st.lists(st.tuples(_points, _points), min_size=1, max_size=25))
+def test_distance_properties(spark, pairs):
+    from pyspark.sql import functions as F
+
+    from sillage.functions.geo import trip_distance
+    rows = [(a[0], a[1], b[0], b[1]) for a, b in pairs]
+    df = spark.createDataFrame(rows, "lon1 double, lat1 double, lon2 double, lat2 double")
+    out = df.select(
+        trip_distance(F.col("lat1"), F.col("lon1"), F.col("lat2"), F.col("lon2")).alias("ab"),
+        trip_distance(F.col("lat2"), F.col("lon2"), F.col("lat1"), F.col("lon1")).alias("ba"),
+        trip_distance(F.col("lat1"), F.col("lon1"), F.col("lat1"), F.col("lon1")).alias("aa"),
+    ).collect()
+    for r in out:
+        assert r.ab == r.ba
+        assert r.aa == Decimal("0.000")
+        assert Decimal("0") <= r.ab <= Decimal("20015.087")
