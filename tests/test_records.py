@@ -176,3 +176,13 @@ def test_local_file_name_uses_the_given_clock(spark):
     rows = got.orderBy("record_id").collect()
     assert rows[0].file_name == "local_2024-03-01_101112.json"
     assert json.loads(rows[1].message)["timestamp"] == "2024-03-01_101112"
+
+
+def test_typed_table_flags(spark):
+    df = spark.createDataFrame([(1, "x", " ", 3), (None, None, "Sa1", None), (2, " ", "Kb", 0)],
+                               "id_content int, nom string, ville string, age int")
+    got = df.select(R.column_blank(df, "nom").alias("b"), R.column_blank(df, "missing").alias("m"),
+                    R.columns_any_blank(df).alias("any"), R.column_prefix(df, "ville", ["Sa", "Ka"]).alias("p"),
+                    R.column_prefix(df, "age", ["1"]).alias("n")).collect()
+    assert [tuple(r) for r in got] == [(False, False, True, False, False), (True, False, True, True, False),
+                                       (True, False, True, False, False)]
