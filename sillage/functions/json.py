@@ -44,11 +44,13 @@ def field(fields: Column, name) -> Column:
 
 
 def has_field(fields: Column, name) -> Column:
+    """True when the top-level key is present (even with a JSON null); never null."""
     key = name if isinstance(name, Column) else F.lit(name)
     return F.coalesce(F.map_contains_key(fields, key), F.lit(False))
 
 
 def schema(value: Column) -> Column:
+    """The JSON type of a variant value as Spark names it (STRING, BIGINT, OBJECT<...>, ...)."""
     return F.schema_of_variant(value)
 
 
@@ -58,14 +60,17 @@ def is_json_null(value: Column) -> Column:
 
 
 def is_string(value: Column) -> Column:
+    """True for a JSON string; never null."""
     return F.coalesce(schema(value) == "STRING", F.lit(False))
 
 
 def is_integer(value: Column) -> Column:
+    """True for a JSON integer (no fraction or exponent); never null."""
     return F.coalesce(schema(value).rlike(_INTEGER_SCHEMA), F.lit(False))
 
 
 def is_number(value: Column) -> Column:
+    """True for any JSON number; never null."""
     return F.coalesce(schema(value).rlike(_NUMBER_SCHEMA), F.lit(False))
 
 

@@ -30,10 +30,12 @@ def revenue_by(df: DataFrame, label: str) -> DataFrame:
 
 
 def revenue_by_product(df: DataFrame) -> DataFrame:
+    """Revenue per product (exact text; null products form their own group)."""
     return revenue_by(df, "produit")
 
 
 def revenue_by_seller(df: DataFrame) -> DataFrame:
+    """Revenue per seller (exact text; null sellers form their own group)."""
     return revenue_by(df, "vendeur")
 
 

@@ -27,6 +27,7 @@ def _glob_regex(glob: str) -> str:
 
 
 def object_domain(name: Column) -> Column:
+    """The domain of a JMX object name: the text before the first colon."""
     return F.substring_index(name, ":", 1)
 
 
@@ -236,11 +237,13 @@ def with_poll(polls: DataFrame) -> DataFrame:
 
 
 def end_offsets(polls: DataFrame) -> DataFrame:
+    """Log end offset per poll, topic and partition (the largest when a poll repeats)."""
     ends = with_poll(polls).where(F.col("kind") == "end")
     return ends.groupBy("poll_ts", "topic", "partition").agg(F.max("offset").alias("end_offset"))
 
 
 def committed_offsets(polls: DataFrame, excluded_groups: str = EXCLUDED_GROUPS) -> DataFrame:
+    """Committed offsets per poll, group, topic and partition, test and dev groups left out."""
     commits = with_poll(polls).where(
         (F.col("kind") == "committed") & ~F.coalesce(F.col("group_id").rlike(excluded_groups), F.lit(False)))
     return commits.select("poll_ts", "group_id", "topic", "partition", F.col("offset").alias("committed"))

@@ -8,6 +8,7 @@ from sillage.session import prepare
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of table ``name`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 

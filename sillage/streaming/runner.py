@@ -102,12 +102,14 @@ class Snapshots:
         self.folder = folder.rstrip("/")
 
     def latest(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
+        """The most recent snapshot and the last batch it includes (None, -1 when there is none)."""
         through = _highest(spark, self.folder, "through")
         if through < 0:
             return None, -1
         return spark.read.parquet(f"{self.folder}/through={through}"), through
 
     def write(self, df: DataFrame, through: int) -> DataFrame:
+        """Writes a snapshot that includes batches up to ``through`` and returns a reader over it."""
         path = f"{self.folder}/through={through}"
         df.write.mode("overwrite").parquet(path)
         return df.sparkSession.read.parquet(path)
