@@ -5,11 +5,14 @@ import re
 from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from sillage.plans import located as plans
 
 UTC = dt.timezone.utc
-ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))?$")
+ISO = re.compile(r"^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,9}))?(Z|([+-])(\d{2}):(\d{2}))?$",
+                 re.ASCII)
 
 
 def _iso(text, zone_required=False):
@@ -34,19 +37,19 @@ def _iso(text, zone_required=False):
 def _any(text):
     if text is None:
         return None
-    if re.fullmatch(r"\d{4}-\d{2}-\d{2}_\d{6}", text):
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}_\d{6}", text, re.ASCII):
         try:
             return dt.datetime.strptime(text, "%Y-%m-%d_%H%M%S")
         except ValueError:
             return None
     if ISO.match(text):
         return _iso(text)
-    if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text):
+    if re.fullmatch(r"\d{4}-\d{2}-\d{2}", text, re.ASCII):
         try:
             return dt.datetime.strptime(text, "%Y-%m-%d")
         except ValueError:
             return None
-    if re.fullmatch(r"\d{1,15}", text):
+    if re.fullmatch(r"\d{1,15}", text, re.ASCII):
         return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=int(text))
     return None
 
@@ -121,3 +124,30 @@ def test_late_arrival_profile(spark, sales):
         g = got[day]
         assert (g[0], g[1], g[3]) == (n, late, unparsed)
         assert (g[2] is None and worst is None) or g[2] == pytest.approx(worst, abs=1e-6)
+
+
+_two = st.integers(0, 99).map(lambda v: f"{v:02d}")
+_date = st.builds(lambda y, m, d: f"{y:04d}-{m}-{d}", st.integers(1970, 2100), _two, _two)
+_time = st.builds(lambda h, mi, s: f"{h}:{mi}:{s}", _two, _two, _two)
+_fraction = st.one_of(st.just(""), st.integers(1, 9).flatmap(
+    lambda n: st.text("0123456789", min_size=n, max_size=n).map(lambda t: "." + t)))
+_zone = st.one_of(st.just(""), st.just("Z"), st.builds(lambda sign, h, m: f"{sign}{h}:{m}",
+                                                     st.sampled_from("+-"), _two, _two))
+_texts = st.one_of(
+    st.builds(lambda d, t, f, z: f"{d}T{t}{f}{z}", _date, _time, _fraction, _zone),
+    st.builds(lambda d, t: f"{d}_{t.replace(':', '')}", _date, _time),
+    _date,
+    st.integers(0, 4_102_444_800_000).map(str),
+    st.text(max_size=12),
+)
+
+
+@settings(max_examples=15, deadline=None)
+@given(texts=st.lists(_texts, min_size=1, max_size=40))
+def test_timestamp_reading_matches_python(spark, texts):
+    from pyspark.sql import functions as F
+
+    from sillage.functions.time import parse_timestamp_any
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.ts for r in df.select(parse_timestamp_any(F.col("t")).alias("ts")).collect()]
+    assert got == [_any(t) for t in texts]
