@@ -49,3 +49,12 @@ def decimal_comma_number(text: Column, as_type: str = "double") -> Column:
 def extract_date_text(text: Column) -> Column:
     """First yyyy-MM-dd looking run, "" when there is none, null for null."""
     return F.regexp_extract(text, DATE_TEXT_PATTERN, 0)
+
+
+# Longest text that gets an exact-match keyword copy in a document index.
+KEYWORD_MAX = 256
+
+
+def keyword(text: Column, max_len: int = KEYWORD_MAX) -> Column:
+    """Exact-match copy of a text field, left out (null) above ``max_len`` characters."""
+    return F.when(F.length(text) <= max_len, text)

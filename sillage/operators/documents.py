@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sillage.functions import json as J
+from sillage.functions.text import keyword
 from sillage.functions.time import parse_timestamp_any
 
 POSITION = ["topic", "partition", "offset"]
@@ -120,9 +121,6 @@ def encode(messages: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ index templates
 
-KEYWORD_MAX = 256
-
-
 @dataclass(frozen=True)
 class Template:
     """An index template: index-name patterns and the type of each known field.
@@ -193,7 +191,7 @@ def apply_index_template(messages: DataFrame, index: str, templates=TEMPLATES) -
         typed.append((name, column))
         checks.append((name, fits))
         if kind == "text":
-            typed.append((f"{name}_keyword", F.when(F.length(column) <= KEYWORD_MAX, column)))
+            typed.append((f"{name}_keyword", keyword(column)))
     reason = None
     for name, fits in checks:
         message = F.lit(f"{name} does not fit its type")
