@@ -158,6 +158,9 @@ GROUP BY sale_date, vendeur
 """
 
 
+CSV_EXPORT_SQL = "SELECT line_id, date, produit, prix, quantite, vendeur FROM ventes"
+
+
 def seller_return_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units sold and returned per seller over deduplicated sale lines, with the return rate."""
     return ops.return_rates(ops.dedup_lines(read_table(spark, tables_dir, "ventes")))
@@ -233,6 +236,9 @@ def people_staged_etl_from_csv(spark: SparkSession, path: str, min_age: int = 25
     return staged_etl(spark, path, PEOPLE_SCHEMA, F.col("age") > min_age, run_dir(spark, "people_staged_etl"))
 
 
+STAGED_PARQUET_ROUNDTRIP_SQL = "SELECT person_id, nom, age, ville FROM personnes"
+
+
 def staged_parquet_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overwrites a staged Parquet table with the people rows and reads it back in a later step."""
     folder = run_dir(spark, "staged_parquet_roundtrip")

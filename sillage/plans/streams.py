@@ -26,6 +26,17 @@ LOCATED_COLUMNS = ["event_id", "location", "prix", "typeproduit", "agent_timesta
 MAX_FILES_PER_BATCH = 100
 
 
+# The located sales exactly as stored: what relays, inserts, loads and exports must hold.
+LOCATED_SALES_COPY_SQL = "SELECT event_id, location, prix, typeproduit, agent_timestamp, ingested_at FROM ventes_geo"
+
+TOPIC_SOURCE_SCAN_SQL = 'SELECT DISTINCT topic, "partition", "offset", "timestamp", key, value FROM trip_messages'
+
+LOCATED_SALES_DEDUP_STREAM_SQL = f"SELECT DISTINCT * FROM ({LOCATED_SALES_COPY_SQL}) s"
+
+RUNNING_REVENUE_BY_TYPE_STREAM_SQL = (
+    "SELECT typeproduit, COUNT(*) AS sales, SUM(prix) AS revenue FROM ventes_geo GROUP BY typeproduit")
+
+
 def topic_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reads the trip topic from the earliest position; every record once, with its envelope."""
     base = run_dir(spark, "topic_source_scan")

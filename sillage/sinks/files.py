@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 
-from sillage.sources.files import CSV_OPTIONS
+from sillage.sources.files import CSV_OPTIONS, TIMESTAMP_WRITE_FORMAT
 
 
 def parquet_sink(df: DataFrame, path: str) -> str:
@@ -26,8 +26,11 @@ def csv_sink(df: DataFrame, path: str) -> str:
 
 
 def ndjson_sink(df: DataFrame, path: str, gzip: bool = False, mode: str = "overwrite") -> str:
-    """Writes newline-delimited JSON, one object per row; nulls are left out."""
-    writer = df.write.mode(mode)
+    """Writes newline-delimited JSON, one object per row; nulls are left out.
+
+    Timestamps are written with all their microseconds.
+    """
+    writer = df.write.mode(mode).option("timestampFormat", TIMESTAMP_WRITE_FORMAT)
     if gzip:
         writer = writer.option("compression", "gzip")
     writer.json(path)
