@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sillage.llm import personal_data, toxicity
 from sillage.llm.byte_bpe import ByteBPEColumns
 from sillage.llm.decontamination import find_overlaps
 from sillage.llm.simhash import near_duplicates
@@ -37,3 +38,32 @@ def byte_bpe_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(coder.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document; a fifth of the ids is held out from fitting."""
+    documents, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
+
+    def held_out(doc_id):
+        return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(documents, labels.where(~held_out(F.col("doc_id"))))
+    return toxicity.score(documents.select("doc_id", "text"), model, leave_out=("text",)).select(
+        "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document: counts and digest of what rules find, and all spans."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+    def listed(spans):
+        kinds = F.array(*map(F.lit, personal_data.KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    found = personal_data.find_personal_data(documents, leave_out=("text",)).withColumn(
+        "ruled", F.filter("spans", lambda s: s["by_rule"]))
+
+    def count(kind):
+        number = personal_data.KINDS.index(kind)
+        return F.size(F.filter("ruled", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
+    return found.select("document.doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("ruled")), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))

@@ -39,7 +39,7 @@ class Words(NamedTuple):
     start: np.ndarray  # byte offsets in ``data``
     end: np.ndarray
     hash: np.ndarray
-    stem: np.ndarray  # hash of the word's first ``stem_bytes`` bytes
+    stems: np.ndarray  # for each stem length, hash of the word's first so many bytes
 
     def last(self) -> np.ndarray:
         """For each word, the number of the first word after its row."""
@@ -96,11 +96,11 @@ def _stretch(data, inside, bounds, stem_bytes):
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=total[1:])
     back = inverse[start]
     whole = mixed((total[end] - total[start]) * back)
-    stem = mixed((total[np.minimum(start + stem_bytes, end)] - total[start]) * back) if stem_bytes else whole
-    return start, end, whole, stem
+    stems = [mixed((total[np.minimum(start + n, end)] - total[start]) * back) for n in stem_bytes]
+    return start, end, whole, np.array(stems, np.uint64).reshape(len(stem_bytes), len(start))
 
 
-def words(texts: pa.Array, separator: np.ndarray, stem_bytes: int = 0) -> Iterator[Words]:
+def words(texts: pa.Array, separator: np.ndarray, stem_bytes: tuple[int, ...] = ()) -> Iterator[Words]:
     """The lower-cased words of all rows, group by group in row order."""
     offsets, body = buffers(texts)
     a = 0
@@ -116,10 +116,10 @@ def words(texts: pa.Array, separator: np.ndarray, stem_bytes: int = 0) -> Iterat
                 hi += int(step[0]) if len(step) else 4096
             hi = min(hi, len(data))
             own = bounds[(bounds > lo) & (bounds < hi)] - lo
-            s, e, whole, stem = _stretch(data[lo:hi], inside[lo:hi], own, stem_bytes)
-            parts.append((s + lo, e + lo, whole, stem))
+            s, e, whole, stems = _stretch(data[lo:hi], inside[lo:hi], own, stem_bytes)
+            parts.append((s + lo, e + lo, whole, stems))
             lo = hi
-        none = (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2
-        start, end, whole, stem = parts[0] if len(parts) == 1 else map(np.concatenate, zip(none, *parts))
-        yield Words(range(a, b), data, np.searchsorted(start, bounds), start, end, whole, stem)
+        none = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros((len(stem_bytes), 0), np.uint64)
+        start, end, whole, stems = parts[0] if len(parts) == 1 else (np.concatenate(x, axis=-1) for x in zip(none, *parts))
+        yield Words(range(a, b), data, np.searchsorted(start, bounds), start, end, whole, stems)
         a = b
