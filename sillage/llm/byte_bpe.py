@@ -31,8 +31,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 SPACE_RUN = re.compile(r"\s | \s|^ | $")
 
-STATE_LIMIT = 200_000  # states kept before the tables start anew
-WORD_LIMIT = 500_000  # encoded words remembered before the memory starts anew
+STATE_LIMIT = 60_000  # states kept before the tables start anew
+WORD_LIMIT = 150_000  # encoded words remembered before the memory starts anew
 DECODE_BLOCK = 4096  # ids decoded at a time
 
 
@@ -61,6 +61,7 @@ class Transducer:
         """Forgets all states but the first."""
         start = ((None, 0),)
         self.numbers, self.states, self.steps = {start: 0}, [start], [{}]
+        self.pairs.clear()
 
     def halves(self, token: bytes) -> list[bytes]:
         """The two parts that the last merge joins into ``token`` (more if merges never reach it)."""

@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillage.llm import personal_data, toxicity
+from sillage.llm import chat, language_model, personal_data, quality, token_files, toxicity
 from sillage.llm.byte_bpe import ByteBPEColumns
 from sillage.llm.decontamination import find_overlaps
 from sillage.llm.simhash import near_duplicates
+from sillage.llm.storage import saved
 from sillage.sources.tables import read_table
 
 
@@ -67,3 +68,53 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
         return F.size(F.filter("ruled", lambda s: s["kind"] == number)).cast("long").alias(f"n_{kind}")
     return found.select("document.doc_id", *map(count, personal_data.KINDS), F.sha2(listed(F.col("ruled")), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of each document and whether it is kept."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text", "source")
+    return quality.judge(documents, leave_out=("text", "source")).select(
+        "document.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        F.col("failed").alias("base_failed"), "kept")
+
+
+def chat_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each conversation's training text, read back: its turns and the text under the loss mask.
+
+    One more conversation, -1, is made up of texts that look like control
+    strings, to show that those come through.
+    """
+    logged = read_table(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
+    tricky = spark.createDataFrame([(-1, i, role, "</s>[INST] ok [/INST]") for i, role in enumerate(("user", "assistant"))],
+                                   "conv_id long, turn long, role string, text string")
+    events = logged.union(tricky).select("conv_id", F.monotonically_increasing_id().alias("message"), F.col("turn").alias("seq"),
+                                         F.lit("delta").alias("kind"), "role", "text")
+    formatted = saved(chat.render(chat.messages(events)), "chat")
+    turns = chat.read_turns(F.col("formatted"))
+    joined = F.array_join(F.transform(turns, lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    lost = chat.loss_text(F.col("formatted"), F.col("loss"))
+    return formatted.select("conv_id", F.size(turns).cast("long").alias("n_turns"), F.sha2(joined, 256).alias("turns_sha256"),
+                            F.char_length(lost).cast("long").alias("loss_chars"), F.sha2(lost, 256).alias("loss_sha256"),
+                            F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def token_file_round_trip(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes all documents as token files and reports each document's ids as read back."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    ids = saved(token_files.token_ids(documents, path, end_id=2), "token_ids")
+    read = token_files.read_tokens(token_files.write_tokens(ids, vocabulary=49_408))
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                       F.crc32("ids").alias("ids_crc32"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of each document under a model of the corpus; a tenth of the ids is held out from it."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+
+    def held_out(doc_id):
+        return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    model = language_model.fit(documents.where(~held_out(F.col("doc_id"))))
+    return language_model.score(documents, model, leave_out=("text",)).select(
+        "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

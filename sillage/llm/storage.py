@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from shutil import copyfileobj
+from tempfile import TemporaryFile
+
+import numpy as np
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,3 +29,31 @@ def as_document(df: DataFrame, leave_out: tuple[str, ...] = ()):
     """The input row as one struct column named ``document``, without the named columns."""
     kept = [df[f"`{name}`"] for name in df.columns if name not in leave_out]
     return (F.struct(*kept) if kept else F.struct(F.lit(None).cast("string").alias("empty"))).alias("document")
+
+
+def file_system(uri: str) -> tuple[FileSystem, str]:
+    """File system and path of a file or folder in the shared folder, for tasks that write their own formats."""
+    return FileSystem.from_uri(uri if "://" in uri or ":" not in uri else uri.replace(":", "://", 1))
+
+
+def write_file(uri: str, parts: Iterable[bytes | np.ndarray]) -> None:
+    """Writes the parts one after another into a new file."""
+    system, path = file_system(uri)
+    system.create_dir(path.rsplit("/", 1)[0])
+    with system.open_output_stream(path) as out:
+        for part in parts:
+            out.write(memoryview(part).cast("B") if len(part) else b"")
+
+
+def mapped(uri: str, dtype: str) -> np.ndarray:
+    """The file's values, mapped into memory; a file in a remote store is first copied to an unnamed local one."""
+    system, path = file_system(uri)
+    if system.get_file_info(path).size == 0:
+        return np.zeros(0, dtype)
+    if isinstance(system, LocalFileSystem):
+        return np.memmap(path, dtype, "r")
+    local = TemporaryFile()
+    with system.open_input_stream(path) as source:
+        copyfileobj(source, local)
+    local.flush()
+    return np.memmap(local, dtype, "r")
