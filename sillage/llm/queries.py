@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillage.llm import chat, language_model, personal_data, quality, token_files, toxicity
+from sillage.llm import chat, language_model, main_text, personal_data, quality, token_files, toxicity
 from sillage.llm.byte_bpe import ByteBPEColumns
 from sillage.llm.decontamination import find_overlaps
 from sillage.llm.simhash import near_duplicates
@@ -118,3 +118,10 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return language_model.score(documents, model, leave_out=("text",)).select(
         "document.doc_id", held_out(F.col("document.doc_id")).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
+    return main_text.extract(pages, leave_out=("html",)).select(
+        "document.page_id", "document.url", "text", F.char_length("text").cast("long").alias("n_chars"))
