@@ -14,9 +14,9 @@ from __future__ import annotations
 import base64
 import codecs
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,11 @@ from pyspark.sql import functions as F
 # Pieces that are encoded separately: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A space with no other white space beside it, and white space of which a space is only a part.
+# A space with no other white space beside it.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-SPACE_RUN = re.compile(r"\s | \s|^ | $")
 
-STATE_LIMIT = 60_000  # states kept before the tables start anew
-WORD_LIMIT = 150_000  # encoded words remembered before the memory starts anew
+STATE_LIMIT = 150_000  # states kept before the tables start anew
+WORD_LIMIT = 250_000  # encoded words remembered before the memory starts anew
 DECODE_BLOCK = 4096  # ids decoded at a time
 
 
@@ -60,8 +59,10 @@ class Transducer:
     def restart(self) -> None:
         """Forgets all states but the first."""
         start = ((None, 0),)
-        self.numbers, self.states, self.steps = {start: 0}, [start], [{}]
-        self.pairs.clear()
+        self.numbers, self.states = {start: 0}, [start]
+        self.steps: dict[int, tuple[int, int, bool]] = {}  # by state * 256 + byte
+        if len(self.pairs) > 4 * STATE_LIMIT:
+            self.pairs.clear()
 
     def halves(self, token: bytes) -> list[bytes]:
         """The two parts that the last merge joins into ``token`` (more if merges never reach it)."""
@@ -125,8 +126,7 @@ class Transducer:
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-            self.steps.append({})
-        found = self.steps[state][byte] = number, ended, not threads
+        found = self.steps[state << 8 | byte] = number, ended, not threads
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -137,9 +137,9 @@ class Transducer:
             self.restart()
         out: list[int] = []
         ended: list[int] = []
-        state, steps = 0, self.steps
+        state, known = 0, self.steps.get
         for byte in piece:
-            state, token, certain = steps[state].get(byte) or self.step(state, byte)
+            state, token, certain = known(state << 8 | byte) or self.step(state, byte)
             ended.append(token)
             if certain:
                 out += self.standing(ended)
@@ -155,27 +155,36 @@ class Transducer:
         return found[::-1]
 
 
+class UnevenSpace(Exception):
+    """A stretch between two spaces is empty or has other white space at an end."""
+
+
 class _Words(dict):
-    """Ids of stretches of text between single spaces, encoded when first asked for."""
+    """Ids (as bytes) of the stretches of text that follow a single space, encoded when first asked for."""
 
-    def __init__(self, transducer: Transducer, split: regex.Pattern, before: str):
+    def __init__(self, transducer: Transducer, split: regex.Pattern):
         super().__init__()
-        self.transducer, self.split, self.before = transducer, split, before
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.transducer, self.split = transducer, split
+        self.pieces: dict[str, bytes] = {}
+
+    def encode(self, text: str) -> bytes:
+        """Ids of any text, piece by piece."""
+        return b"".join([self.pieces.get(piece) or self.new(piece) for piece in self.split.findall(text)])
+
+    def new(self, piece: str) -> bytes:
+        if len(self.pieces) > WORD_LIMIT:
+            self.pieces.clear()
+        ids = array("I", self.transducer.encode(piece.encode())).tobytes()
+        if len(piece) < 50:
+            self.pieces[piece] = ids
+        return ids
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace() or word[-1].isspace():
+            raise UnevenSpace
         if len(self) > WORD_LIMIT:
             self.clear()
-        ids: tuple[int, ...] = ()
-        for piece in self.split.findall(self.before + word):
-            known = self.pieces.get(piece)
-            if known is None:
-                if len(self.pieces) > WORD_LIMIT:
-                    self.pieces.clear()
-                known = tuple(self.transducer.encode(piece.encode()))
-                if len(piece) < 50:
-                    self.pieces[piece] = known
-            ids += known
+        ids = self.encode(" " + word)
         if len(word) < 50:
             self[word] = ids
         return ids
@@ -186,15 +195,20 @@ class ByteBPE:
 
     def __init__(self, rank_file: bytes, pattern: str = SPLIT_PATTERN):
         ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, rank_file.splitlines())}
-        transducer, split = Transducer(ranks), regex.compile(pattern)
+        transducer = Transducer(ranks)
         self.tokens = transducer.tokens
-        self.first, self.later = _Words(transducer, split, ""), _Words(transducer, split, " ")
-
-    def encode(self, text: str) -> np.ndarray:
-        """Ids of the text; no piece reaches over a single space from what stands before it."""
-        words = LONE_SPACE.split(text) if SPACE_RUN.search(text) else text.split(" ")
-        later = chain.from_iterable(map(self.later.__getitem__, words[1:]))
-        return np.fromiter(chain(self.first[words[0]], later), "<u4")
+        self.words = _Words(transducer, regex.compile(pattern))
+
+    def encode(self, text: str) -> bytes:
+        """Ids of the text; no piece reaches over a lone space from what stands before it."""
+        first, *later = text.split(" ")
+        try:
+            if later and (not first or first[-1].isspace()):
+                raise UnevenSpace
+            return self.words.encode(first) + b"".join(map(self.words.__getitem__, later))
+        except UnevenSpace:
+            first, *later = LONE_SPACE.split(text)
+            return self.words.encode(first) + b"".join([self.words.encode(" " + word) for word in later])
 
     def decode(self, ids: np.ndarray) -> Iterator[str]:
         """Text block by block; a character split between blocks comes with the later one."""
@@ -226,14 +240,15 @@ class ByteBPEColumns:
         @F.arrow_udf("binary")
         def encode(texts: pa.Array) -> pa.Array:
             coder = _coder(ranks.value, pattern)
-            return pa.array((coder.encode(t.as_py() or "").tobytes() for t in texts), pa.binary())
+            return pa.array((coder.encode(t.as_py() or "") for t in texts), pa.binary())
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
             coder = _coder(ranks.value, pattern)
             return pa.array(("".join(coder.decode(np.frombuffer(i.as_py() or b"", "<u4"))) for i in ids), pa.string())
 
-        self._encode, self._decode = encode, decode
+        # Spark may repeat a deterministic function for each use of its result; encoding is too dear for that.
+        self._encode, self._decode = encode.asNondeterministic(), decode
 
     def encode(self, text: Column) -> Column:
         return self._encode(text)
