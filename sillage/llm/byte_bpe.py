@@ -24,6 +24,8 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from sillage.llm.storage import no_cycle_search
+
 # Pieces that are encoded separately: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -238,6 +240,7 @@ class ByteBPEColumns:
             ranks = spark.sparkContext.broadcast(file.read())
 
         @F.arrow_udf("binary")
+        @no_cycle_search()
         def encode(texts: pa.Array) -> pa.Array:
             coder = _coder(ranks.value, pattern)
             return pa.array((coder.encode(t.as_py() or "") for t in texts), pa.binary())

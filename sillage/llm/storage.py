@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Iterable
+from contextlib import contextmanager
 from shutil import copyfileobj
 from tempfile import TemporaryFile
 
@@ -25,6 +27,16 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def no_cycle_search():
+    """Pauses Python's search for reference cycles, which is slow beside large word tables and finds none there."""
+    gc.disable()
+    try:
+        yield
+    finally:
+        gc.enable()
+
+
 def as_document(df: DataFrame, leave_out: tuple[str, ...] = ()):
     """The input row as one struct column named ``document``, without the named columns."""
     kept = [df[f"`{name}`"] for name in df.columns if name not in leave_out]

@@ -15,9 +15,9 @@ over numbered files, which consist of blocks:
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from uuid import uuid4
 
 import numpy as np
@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from sillage.llm.storage import file_system, saved, write_file
+from sillage.llm.storage import file_system, no_cycle_search, saved, write_file
 from sillage.session import run_dir
 
 BLOCK_IDS = 1 << 18
 NO_ID = np.iinfo(np.int64).min
-WORD_LIMIT = 300_000  # encoded words remembered before the memory starts anew
+GROUP_CHARS = 1 << 20  # text whose new words are encoded together
+WORD_LIMIT = 800_000  # encoded words remembered before the memory starts anew
 
 # For each control byte, the lengths of its four values.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -56,21 +57,45 @@ def unpack(control: np.ndarray, data: np.ndarray, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-class _Words(dict):
-    """Ids of the stretches between spaces and line ends, each encoded once."""
+class _Words:
+    """Ids (as bytes) of the stretches between spaces and line ends, each encoded once."""
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab(with_added_tokens=True)
+        self.tokenizer, self.code = tokenizer, "H" if _kind(len(vocabulary)) == "<u2" else "I"
+        self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.words: dict[str, bytes] = {}
+        self.cores: dict[str, bytes] = {"": b""}
+
+    def learn_cores(self, cores: list[str]) -> None:
+        """Encodes plain words in one text, told apart by the tokens that end a word, and all others one by one."""
+        plain = [c for c in cores if c.isalpha()]
+        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, self.code)
+        cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
+        if len(cuts) == len(plain):
+            data, size = ids.tobytes(), ids.itemsize
+            self.cores.update((c, data[a * size:b * size]) for c, a, b in zip(plain, [0, *cuts], cuts))
+            cores = [c for c in cores if not c.isalpha()]
+        for core, found in zip(cores, self.tokenizer.encode_batch_fast(cores, add_special_tokens=False)):
+            self.cores[core] = array(self.code, found.ids).tobytes()
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text. Case makes no difference, and a comma or full stop after a letter is a token of its own."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        if len(self.words) > WORD_LIMIT:
+            self.words, self.cores = {}, {"": b""}
+        parts = {}
+        for word in set().union(*split).difference(self.words):
+            core = word.lower() if word and max(word) < "\u0250" else word
+            parts[word] = (core[:-1], core[-1]) if core[-1:] in (",", ".") and core[-2:-1].isalpha() else (core, "")
+        self.learn_cores(list({x for both in parts.values() for x in both}.difference(self.cores)))
+        self.words.update((word, self.cores[a] + self.cores[b]) for word, (a, b) in parts.items())
+        return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        if len(self) > WORD_LIMIT:
-            self.clear()
-        new = [w for w in set(words) if w not in self]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = tuple(found.ids)
-        return np.fromiter(chain.from_iterable(map(self.__getitem__, words)), "<u4")
+
+def _kind(vocabulary: int) -> str:
+    return "<u2" if vocabulary <= 1 << 16 else "<u4"
 
 
 @lru_cache(maxsize=2)
@@ -84,23 +109,27 @@ def _words(definition: str) -> _Words:
 def token_ids(documents: DataFrame, tokenizer_path: str, end_id: int, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """``doc_id`` and ``ids`` (unsigned 16- or 32-bit, by vocabulary size) of each row, with ``end_id`` last.
 
-    For tokenizers that never join text across white space. Control strings in
+    For tokenizers that lower-case, never join text across white space or a
+    word and its punctuation, and mark the ends of words. Control strings in
     a text are ordinary text; null text is empty.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
+    @no_cycle_search()
     def encode(texts: pa.Array) -> pa.Array:
-        words = _words(definition.value)
-        kind = _kind(words.tokenizer.get_vocab_size())
-        return pa.array((np.append(words.encode(t.as_py() or ""), end_id).astype(kind).tobytes() for t in texts), pa.binary())
+        words, out, held, size = _words(definition.value), [], [], 0
+        end = array(words.code, [end_id]).tobytes()
+        for text in texts:
+            held.append(text.as_py() or "")
+            size += len(held[-1])
+            if size > GROUP_CHARS:
+                out += words.encode(held)
+                held, size = [], 0
+        return pa.array([ids + end for ids in out + words.encode(held)], pa.binary())
     return documents.select(F.col(doc_id).alias("doc_id"), F.arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
 
 
-def _kind(vocabulary: int) -> str:
-    return "<u2" if vocabulary <= 1 << 16 else "<u4"
-
-
 def write_tokens(ids: DataFrame, vocabulary: int) -> DataFrame:
     """Writes rows of ``doc_id`` and ``ids`` as token files and returns their list.
 
