@@ -240,10 +240,10 @@ class ByteBPEColumns:
             ranks = spark.sparkContext.broadcast(file.read())
 
         @F.arrow_udf("binary")
-        @no_cycle_search()
         def encode(texts: pa.Array) -> pa.Array:
             coder = _coder(ranks.value, pattern)
-            return pa.array((coder.encode(t.as_py() or "") for t in texts), pa.binary())
+            with no_cycle_search():
+                return pa.array((coder.encode(t.as_py() or "") for t in texts), pa.binary())
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:

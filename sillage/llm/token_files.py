@@ -116,7 +116,6 @@ def token_ids(documents: DataFrame, tokenizer_path: str, end_id: int, text: str
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
-    @no_cycle_search()
     def encode(texts: pa.Array) -> pa.Array:
         words, out, held, size = _words(definition.value), [], [], 0
         end = array(words.code, [end_id]).tobytes()
@@ -124,9 +123,12 @@ def token_ids(documents: DataFrame, tokenizer_path: str, end_id: int, text: str
             held.append(text.as_py() or "")
             size += len(held[-1])
             if size > GROUP_CHARS:
-                out += words.encode(held)
+                with no_cycle_search():
+                    out += words.encode(held)
                 held, size = [], 0
-        return pa.array([ids + end for ids in out + words.encode(held)], pa.binary())
+        with no_cycle_search():
+            out += words.encode(held)
+        return pa.array([ids + end for ids in out], pa.binary())
     return documents.select(F.col(doc_id).alias("doc_id"), F.arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
 
 
