@@ -218,7 +218,8 @@ def score(documents: DataFrame, model: Model, text: str = "text", leave_out: tup
 
     ``n_tokens`` includes the end mark; ``n_known`` tokens were seen in
     fitting. ``base_score`` is the score of single words with 0.1 added to
-    every count. The perplexity is ``10 ** (-score / n_tokens)``.
+    every count. The perplexity is ``10 ** (-score / n_tokens)``. A model
+    fitted on no text knows a single outcome, so every score is 0.
     """
     sent = documents.sparkSession.sparkContext.broadcast(model)
 

@@ -91,11 +91,11 @@ def fit(documents: DataFrame, labels: DataFrame, text: str = "text", doc_id: str
             for features, y in rows:
                 model.learn(features, y)
         used = np.flatnonzero(np.abs(model.z) > model.l1)
-        yield pa.RecordBatch.from_pydict({"feature": used.astype(np.int32), "weight": model.weights(used)})
+        yield pa.RecordBatch.from_pydict({"features": [used.astype("<i4").tobytes()], "weights": [model.weights(used).astype("<f4").tobytes()]})
 
-    found = examples.mapInArrow(learn, "feature int, weight double").toPandas()
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
-    weights[found["feature"]] = found["weight"]
+    for row in examples.mapInArrow(learn, "features binary, weights binary").collect():
+        weights[np.frombuffer(row.features, "<i4")] = np.frombuffer(row.weights, "<f4")
     return documents.sparkSession.sparkContext.broadcast(weights)
 
 
