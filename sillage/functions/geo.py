@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sillage.functions.text import strip_space
+from sillage.functions.text import number, strip_space
 
 # Mean Earth radius in kilometres used for trip distances.
 EARTH_RADIUS_KM = 6371.0
@@ -23,8 +23,8 @@ def location_parts(text: Column) -> tuple[Column, Column]:
     after_last = F.substring_index(text, ",", -1)
     lon_text = F.substring(text, F.lit(1), F.length(text) - F.length(after_last) - 1)
     lat_text = F.substring(text, F.instr(text, ",") + 1, F.length(text))
-    lon = F.when(has_comma, strip_space(lon_text).try_cast("double"))
-    lat = F.when(has_comma, strip_space(lat_text).try_cast("double"))
+    lon = F.when(has_comma, number(strip_space(lon_text)))
+    lat = F.when(has_comma, number(strip_space(lat_text)))
     return lon, lat
 
 
@@ -80,6 +80,10 @@ def trip_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Col
 
 
 def trip_fare(rate: Column, distance: Column) -> Column:
-    """Rate per km times the already rounded distance, half-up to 2 places."""
-    exact = rate.cast("decimal(18,6)") * distance.cast("decimal(12,3)")
-    return F.round(exact, 2).cast("decimal(18,2)")
+    """Rate per km times the already rounded distance, half-up to 2 places.
+
+    Rates count to 12 decimal places; a fare or rate beyond the result type
+    gives null and fails nothing else.
+    """
+    exact = rate.try_cast("decimal(25,12)") * distance.try_cast("decimal(12,3)")
+    return F.round(exact, 2).try_cast("decimal(18,2)")

@@ -20,8 +20,14 @@ _NUMBER_SCHEMA = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\)
 
 
 def parse(text: Column) -> Column:
-    """Parses JSON text into a variant; malformed text gives null."""
-    return F.try_parse_json(text)
+    """Parses JSON text into a variant; malformed text, or text after the value, gives null.
+
+    The parser alone stops after the first value, so the text is read as the
+    first of two list items, of which the second must be found too.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))).try_cast("array<variant>")
+    whole = F.filter(F.array(items), lambda x: F.size(x) == 2)
+    return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 
 def as_object(value: Column) -> Column:

@@ -36,6 +36,15 @@ def strip_space(text: Column) -> Column:
     return F.regexp_replace(text, EDGE_SPACE_PATTERN, "")
 
 
+# Number text; casts alone would also take "NaN", "Infinity" and a type letter ("2.5d").
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def number(text: Column, as_type: str = "double") -> Column:
+    """The text as a number; null if it is not one or does not fit the type."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(as_type))
+
+
 def decimal_comma_number(text: Column, as_type: str = "double") -> Column:
     """Reads number text written with a decimal comma ("200,123" -> 200.123).
 
@@ -43,7 +52,7 @@ def decimal_comma_number(text: Column, as_type: str = "double") -> Column:
     space is ignored, and text that is then not a number gives null.
     """
     cleaned = strip_space(F.regexp_replace(text, ",", "."))
-    return cleaned.try_cast(as_type)
+    return number(cleaned, as_type)
 
 
 def extract_date_text(text: Column) -> Column:

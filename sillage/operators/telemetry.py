@@ -11,7 +11,7 @@ sample, and unmatched samples keep a null name.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,32 +59,20 @@ def object_pattern(pattern: str, name: Column, properties: Column | None = None)
     return F.coalesce(cond, F.lit(False))
 
 
-# Object-name patterns of samples that are not broker metrics: client-side
-# producer, consumer and admin metrics, registry bookkeeping and
-# application info, and the bare per-type server beans.
-DENY_PATTERNS = (
-    "kafka.consumer:type=*,id=*",
-    "kafka.consumer:type=*,client-id=*",
-    "kafka.consumer:type=*,client-id=*,node-id=*",
-    "kafka.producer:type=*,id=*",
-    "kafka.producer:type=*,client-id=*",
-    "kafka.producer:type=*,client-id=*,node-id=*",
-    "kafka.*:type=kafka-metrics-count,*",
-    "kafka.admin.client:*",
-    "kafka.server:type=*",
-    "kafka.server:type=app-info,id=*",
-)
+# Object names of samples that describe an application instead of measuring it.
+DENY_PATTERNS = ("*:type=app-info,*",)
 
-# Object-name domains whose samples are kept (regular expressions).
-ALLOW_DOMAINS = (r"^kafka\.", r"^java\.lang$")
+# Metric types (the ``type`` property of the object name) that are kept.
+ALLOWED_TYPES = ("BrokerTopicMetrics", "ReplicaManager", "KafkaController", "RequestMetrics", "Log",
+                 "GarbageCollector", "Memory")
 
 # Consumer groups left out of every report: test and dev groups.
 EXCLUDED_GROUPS = r"^(test|dev).+"
 
 
-def filter_metrics(samples: DataFrame, deny=DENY_PATTERNS, allow=ALLOW_DOMAINS,
+def filter_metrics(samples: DataFrame, deny=DENY_PATTERNS, allow=ALLOWED_TYPES,
                    excluded_groups: str = EXCLUDED_GROUPS) -> DataFrame:
-    """Drops denied object names, keeps allowed domains, and drops test and dev groups.
+    """Drops denied object names, keeps allowed metric types, and drops test and dev groups.
 
     The object name's property map is built once per sample and shared by
     every pattern.
@@ -95,96 +83,54 @@ def filter_metrics(samples: DataFrame, deny=DENY_PATTERNS, allow=ALLOW_DOMAINS,
     denied = F.lit(False)
     for pattern in deny:
         denied = denied | object_pattern(pattern, name, props)
-    domain = object_domain(name)
-    allowed = F.lit(False)
-    for pattern in allow:
-        allowed = allowed | domain.rlike(pattern)
+    allowed = F.coalesce(F.element_at(props, F.lit("type")).isin(*allow), F.lit(False))
     group = F.coalesce(F.element_at(props, F.lit("group")), F.element_at(props, F.lit("groupId")))
     test_group = F.coalesce(group.rlike(excluded_groups), F.lit(False))
     return with_props.where(~denied & allowed & ~test_group).drop("_props")
 
 
 @dataclass(frozen=True)
-class MetricRule:
-    """Regex on ``domain<props><>attribute``; ``$n`` in name and labels refer to its groups."""
+class AttributeRule:
+    """What an attribute matching ``pattern`` adds to a metric: name ending, type and quantile label."""
 
     pattern: str
-    name: str
-    type: str | None = None
-    labels: dict[str, str] = field(default_factory=dict)
-
-
-# Ordered relabelling rules: the first match wins, so specific rules come first.
-METRIC_RULES = (
-    MetricRule(r"kafka.(\w+)<type=(.+), name=(.+), topic=(.+), partition=(.+)><>Value",
-               "kafka_$1_$2_$3", "GAUGE", {"topic": "$4", "partition": "$5"}),
-    MetricRule(r"kafka.(\w+)<type=(.+), name=(.+), (.+)=(.*)><>(\d+)thPercentile",
-               "kafka_$1_$2_$3", "GAUGE", {"$4": "$5", "quantile": "0.$6"}),
-    MetricRule(r"kafka.(\w+)<type=(.+), name=(.+), (.+)=(.+), (.+)=(.+)><>(Count|Value)",
-               "kafka_$1_$2_$3", None, {"$4": "$5", "$6": "$7"}),
-    MetricRule(r"kafka.(\w+)<type=(.+), name=(.+), (.+)=(.+)><>(Count|Value)",
-               "kafka_$1_$2_$3", None, {"$4": "$5"}),
-    MetricRule(r"kafka.(\w+)<type=(.+), name=(.+), (.+)=(.+)><>(\w+)Rate",
-               "kafka_$1_$2_$3_$6rate", "GAUGE", {"$4": "$5"}),
-    MetricRule(r"kafka.(\w+)<type=(.+), name=(.+)><>(Count|Value)", "kafka_$1_$2_$3"),
-    MetricRule(r"java.lang<type=GarbageCollector, name=(.+)><>CollectionCount",
-               "jvm_gc_collection_count", "COUNTER", {"gc": "$1"}),
-    MetricRule(r"java.lang<type=Memory><>HeapMemoryUsage", "jvm_memory_heap_usage", "GAUGE"),
-)
-
-
-def rule_subject(samples: DataFrame) -> Column:
-    """``domain<k=v, k=v><>attribute`` for each sample, properties in emitted order."""
-    props = F.regexp_replace(F.regexp_extract(F.col("object_name"), r"^[^:]*:(.*)$", 1), ",", ", ")
-    return F.concat(object_domain(F.col("object_name")), F.lit("<"), props, F.lit("><>"), F.col("attribute"))
+    ending: str
+    type: str
+    quantile: bool = False
 
 
-def _template(subject: Column, pattern: str, template: str) -> Column:
-    pieces = re.split(r"\$(\d+)", template)
-    parts = []
-    for i, piece in enumerate(pieces):
-        if i % 2 == 0:
-            if piece:
-                parts.append(F.lit(piece))
-        else:
-            parts.append(F.regexp_extract(subject, pattern, int(piece)))
-    return F.concat(*parts) if parts else F.lit("")
-
-
-def _metric_name(text: Column) -> Column:
-    return F.regexp_replace(F.lower(text), r"[^a-z0-9_:]", "_")
+# Ordered rules: the first whose pattern is found in the attribute counts.
+ATTRIBUTE_RULES = (
+    AttributeRule(r"^([0-9]+)thPercentile$", "", "GAUGE", quantile=True),
+    AttributeRule(r"Count$", "_total", "COUNTER"),
+    AttributeRule(r"Rate$", "_per_second", "GAUGE"),
+    AttributeRule(r"", "", "GAUGE"),
+)
 
 
-def relabel_metrics(samples: DataFrame, rules=METRIC_RULES) -> DataFrame:
-    """Adds metric (lower-case name), type and labels from the first matching rule.
+def relabel_metrics(samples: DataFrame, rules=ATTRIBUTE_RULES) -> DataFrame:
+    """Adds metric (lower-case name), type and labels to each sample.
 
-    The rule text of a sample and the number of its first matching rule are
-    computed once per row; names, types and labels then read that rule's
-    captures only.
+    The name joins the object's domain, type and name; all its other
+    properties, however many, become labels. The attribute decides the rest
+    by the first matching rule. An object without a type gets no metric name.
     """
-    subjects = samples.withColumn("_subject", rule_subject(samples))
-    subject = F.col("_subject")
-    first = None
-    for number, rule in enumerate(rules):
-        hit = subject.rlike(rule.pattern)
-        first = F.when(hit, number) if first is None else first.when(hit, number)
-    matched = J.with_parsed(subjects, _rule=first)
-    name = kind = labels = None
-    for number, rule in enumerate(rules):
-        chosen = F.col("_rule") == number
-        rule_name = _metric_name(_template(subject, rule.pattern, rule.name))
-        rule_type = F.lit(rule.type or "UNTYPED")
-        if rule.labels:
-            keys = [F.lower(_template(subject, rule.pattern, k)) for k in rule.labels]
-            values = [_template(subject, rule.pattern, v) for v in rule.labels.values()]
-            rule_labels = F.map_from_arrays(F.array(*keys), F.array(*values))
-        else:
-            rule_labels = F.create_map().cast("map<string,string>")
-        name = F.when(chosen, rule_name) if name is None else name.when(chosen, rule_name)
-        kind = F.when(chosen, rule_type) if kind is None else kind.when(chosen, rule_type)
-        labels = F.when(chosen, rule_labels) if labels is None else labels.when(chosen, rule_labels)
-    return matched.select("ts", "broker_id", "object_name", "attribute", name.alias("metric"),
-                          kind.alias("type"), labels.alias("labels"), "value")
+    props, attribute = F.col("_props"), F.coalesce("attribute", F.lit(""))
+    chosen = None
+    for rule in rules:
+        quantile = F.concat(F.lit("0."), F.regexp_extract(attribute, rule.pattern, 1)) if rule.quantile else F.lit(None).cast("string")
+        found = F.struct(F.lit(rule.ending).alias("ending"), F.lit(rule.type).alias("type"), quantile.alias("quantile"))
+        hit = attribute.rlike(rule.pattern)
+        chosen = F.when(hit, found) if chosen is None else chosen.when(hit, found)
+    read = J.with_parsed(samples, _props=object_properties(F.col("object_name")), _rule=chosen)
+    parts = F.concat_ws("_", object_domain(F.col("object_name")), F.element_at(props, F.lit("type")), F.element_at(props, F.lit("name")))
+    own = F.map_filter(props, lambda k, v: ~k.isin("type", "name"))
+    labels = F.when(F.col("_rule.quantile").isNull(), own).otherwise(
+        F.map_concat(F.map_filter(own, lambda k, v: k != "quantile"), F.create_map(F.lit("quantile"), F.col("_rule.quantile"))))
+    return read.select("ts", "broker_id", "object_name", "attribute",
+                       F.when(F.element_at(props, F.lit("type")).isNotNull(), F.regexp_replace(
+                           F.lower(F.concat(parts, F.col("_rule.ending"))), r"[^a-z0-9_]+", "_")).alias("metric"),
+                       F.col("_rule.type").alias("type"), labels.alias("labels"), "value")
 
 
 def _valid(value: Column) -> Column:

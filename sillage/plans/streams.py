@@ -66,16 +66,21 @@ def located_sales_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFram
     """Drops re-delivered located sales so each event id is emitted once."""
     base = run_dir(spark, "located_sales_dedup_stream")
     source = stream_table(spark, tables_dir, "ventes_geo")
-    out = jobs.dedup_by_key(source, "event_id", "ingested_at", "6 hours", f"{base}/out", f"{base}/checkpoint")
+    out = jobs.dedup_by_key(source, "event_id", f"{base}/out", f"{base}/checkpoint")
     return out.select(*LOCATED_COLUMNS)
 
 
 def located_sales_stream_insert(spark: SparkSession, tables_dir: str,
-                                table: str = "located_sales_stream") -> DataFrame:
-    """Appends located sales to a named table as they arrive, reporting refused rows."""
-    base = run_dir(spark, "located_sales_stream_insert")
+                                table: str | None = None, folder: str | None = None) -> DataFrame:
+    """Appends located sales to a named table as they arrive, reporting refused rows.
+
+    A later run with the same ``table`` and job ``folder`` goes on where the
+    last one stopped. Without them the run gets a new folder and a table name
+    of its own, so it never touches an existing table.
+    """
+    base = folder or run_dir(spark, "located_sales_stream_insert")
+    table = table or f"located_sales_{base.rsplit('/', 1)[-1]}"
     source = stream_table(spark, tables_dir, "ventes_geo")
-    spark.sql(f"DROP TABLE IF EXISTS {table}")  # the catalog entry only; files stay in earlier run folders
     out = jobs.insert_into_table(source, table, f"{base}/table", f"{base}/refused", f"{base}/checkpoint")
     return out.select(*LOCATED_COLUMNS)
 

@@ -37,17 +37,20 @@ def relay(source: DataFrame, out: str, checkpoint: str) -> DataFrame:
     return source.sparkSession.read.parquet(out)
 
 
-def dedup_by_key(source: DataFrame, key: str, event_time: str, delay: str,
-                 out: str, checkpoint: str) -> DataFrame:
-    """Emits each key once; seen keys live in checkpointed state.
+def dedup_by_key(source: DataFrame, key: str, out: str, checkpoint: str) -> DataFrame:
+    """Emits each key once, however late a row arrives.
 
-    Copies of an event share its event time, so a key only needs to be
-    remembered until the watermark (latest event time minus ``delay``)
-    passes it: state stays bounded while the stream runs forever.
+    All seen keys are kept in checkpointed state, in RocksDB, which holds them
+    on disk beside a bounded memory cache.
     """
-    deduped = source.withWatermark(event_time, delay).dropDuplicatesWithinWatermark([key])
-    run_until_caught_up(deduped.writeStream.format("parquet").option("path", out).outputMode("append"),
-                        checkpoint)
+    conf, setting = source.sparkSession.conf, "spark.sql.streaming.stateStore.providerClass"
+    before = conf.get(setting)
+    conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        run_until_caught_up(source.dropDuplicates([key]).writeStream.format("parquet").option("path", out).outputMode("append"),
+                            checkpoint)
+    finally:
+        conf.set(setting, before)
     return source.sparkSession.read.parquet(out)
 
 

@@ -52,9 +52,9 @@ def test_dedup_stream_emits_each_event_once(spark, located, tmp_path):
     src = str(tmp_path / "src")
     _split_into_files(located, src, 3)
     out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    result = jobs.dedup_by_key(_stream(spark, src, located.schema, 1), "event_id", "ingested_at", "6 hours",
+    result = jobs.dedup_by_key(_stream(spark, src, located.schema, 1), "event_id",
                                out, ckpt)
-    again = jobs.dedup_by_key(_stream(spark, src, located.schema, 1), "event_id", "ingested_at", "6 hours",
+    again = jobs.dedup_by_key(_stream(spark, src, located.schema, 1), "event_id",
                               out, ckpt)
     assert result.count() == again.count() == located.select("event_id").distinct().count()
     assert result.groupBy("event_id").count().where("count > 1").count() == 0

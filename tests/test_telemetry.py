@@ -58,6 +58,22 @@ def test_relabel_first_rule_wins(spark):
     assert got[3].metric is None
 
 
+def test_relabel_keeps_every_label(spark):
+    name = "kafka.network:type=RequestMetrics,name=RequestsPerSec,request=Fetch,version=13,listener=A-1"
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 1), 1, name, "Count", 1.0)],
+                               "ts timestamp, broker_id int, object_name string, attribute string, value double")
+    got = tm.relabel_metrics(df).first()
+    assert (got.metric, got.type) == ("kafka_network_requestmetrics_requestspersec_total", "COUNTER")
+    assert got.labels == {"request": "Fetch", "version": "13", "listener": "A-1"}
+
+
+def test_filter_keeps_listed_types_only(spark):
+    names = ["kafka.log:type=Log,name=Size,topic=t", "kafka.server:type=app-info,id=1", "kafka.log:type=Cleaner,name=x",
+             "kafka.log:type=Log,name=Size,group=test-1", "odd"]
+    df = spark.createDataFrame([(n,) for n in names], "object_name string")
+    assert [r.object_name for r in tm.filter_metrics(df).collect()] == names[:1]
+
+
 def _polls(spark, rows):
     return spark.createDataFrame(rows, "ts timestamp, group_id string, topic string, partition int, kind string, "
                                        "offset bigint")
