@@ -32,8 +32,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A space with no other white space beside it.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
-STATE_LIMIT = 150_000  # states kept before the tables start anew
-WORD_LIMIT = 250_000  # encoded words remembered before the memory starts anew
+STATE_LIMIT = 100_000  # states kept before the tables start anew
+WORD_LIMIT = 200_000  # encoded words remembered before the memory starts anew
 DECODE_BLOCK = 4096  # ids decoded at a time
 
 
@@ -63,7 +63,7 @@ class Transducer:
         start = ((None, 0),)
         self.numbers, self.states = {start: 0}, [start]
         self.steps: dict[int, tuple[int, int, bool]] = {}  # by state * 256 + byte
-        if len(self.pairs) > 4 * STATE_LIMIT:
+        if len(self.pairs) > 2 * STATE_LIMIT:
             self.pairs.clear()
 
     def halves(self, token: bytes) -> list[bytes]:
