@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: instants are read and rendered in UTC, and a
-# JSON object that repeats a key keeps the key's last value.
+# JSON object that repeats a key keeps the key's last value. Rows go to Python
+# workers by the thousand, since texts may be long.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
