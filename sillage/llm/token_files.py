@@ -34,6 +34,7 @@ BLOCK_IDS = 1 << 18
 NO_ID = np.iinfo(np.int64).min
 GROUP_CHARS = 1 << 20  # text whose new words are encoded together
 WORD_LIMIT = 800_000  # encoded words remembered before the memory starts anew
+SIGNS = ",.;:!?#$%&*"  # may end a word without changing how its letters are encoded
 
 # For each control byte, the lengths of its four values.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -71,7 +72,7 @@ class _Words:
     def learn_cores(self, cores: list[str]) -> None:
         """Encodes plain words in one text, told apart by the tokens that end a word, and all others one by one."""
         plain = [c for c in cores if c.isalpha()]
-        ids = np.array(self.tokenizer.encode(" ".join(plain), add_special_tokens=False).ids, self.code)
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, self.code)
         cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
         if len(cuts) == len(plain):
             data, size = ids.tobytes(), ids.itemsize
@@ -81,14 +82,15 @@ class _Words:
             self.cores[core] = array(self.code, found.ids).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text. Case makes no difference, and a comma or full stop after a letter is a token of its own."""
+        """Ids of each text. Case makes no difference, and signs after a word's last letter are encoded apart from it."""
         split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > WORD_LIMIT:
             self.words, self.cores = {}, {"": b""}
         parts = {}
         for word in set().union(*split).difference(self.words):
             core = word.lower() if word and max(word) < "\u0250" else word
-            parts[word] = (core[:-1], core[-1]) if core[-1:] in (",", ".") and core[-2:-1].isalpha() else (core, "")
+            stem = core.rstrip(SIGNS)
+            parts[word] = (stem, core[len(stem):]) if stem[-1:].isalpha() else (core, "")
         self.learn_cores(list({x for both in parts.values() for x in both}.difference(self.cores)))
         self.words.update((word, self.cores[a] + self.cores[b]) for word, (a, b) in parts.items())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
