@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import re
 from array import array
 from collections.abc import Iterator
@@ -240,10 +241,16 @@ class ByteBPEColumns:
             ranks = spark.sparkContext.broadcast(file.read())
 
         @F.arrow_udf("binary")
-        def encode(texts: pa.Array) -> pa.Array:
-            coder = _coder(ranks.value, pattern)
-            with no_cycle_search():
-                return pa.array((coder.encode(t.as_py() or "") for t in texts), pa.binary())
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            try:
+                for texts in batches:
+                    with no_cycle_search():
+                        ids = pa.array(map(_coder(ranks.value, pattern).encode, (t.as_py() or "" for t in texts)), pa.binary())
+                    yield ids
+            finally:
+                # The worker lives on for other work, which needs the memory of what was learned here.
+                _coder.cache_clear()
+                gc.collect()
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
