@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sillage.functions import json as J
+from sillage.functions.geo import in_range, location_parts
 from sillage.functions.text import keyword
 from sillage.functions.time import parse_timestamp_any
 
@@ -128,12 +129,14 @@ class Template:
     Types: ``long`` (whole number; fractions are cut, numeric text accepted),
     ``text`` (with a keyword copy of at most 256 characters), ``date`` (any
     accepted timestamp layout, or epoch milliseconds) and ``geo_point``
-    ("lon, lat" in range).
+    ("lon, lat" in range). ``aliases`` gives other names that producers write
+    a field under; the field's own name comes first.
     """
 
     name: str
     patterns: tuple[str, ...]
     fields: dict[str, str] = field(default_factory=dict)
+    aliases: dict[str, str] = field(default_factory=dict)
 
 
 # Templates the project installs. The longest matching pattern wins.
@@ -141,7 +144,8 @@ TEMPLATES = (
     Template("default", ("*",), {}),
     Template("docs", ("docs*",), {"id": "long", "msg": "text", "agent_timestamp": "date"}),
     Template("sales", ("ventes*",), {"location": "geo_point", "prix": "long", "typeproduit": "text",
-                                     "agent_timestamp": "date"}),
+                                     "agent_timestamp": "date"},
+             {"prix": "price", "typeproduit": "typeProduit"}),
     Template("trips", ("trajets*",), {"locationClient": "geo_point", "prix_travel": "long",
                                       "confort": "text", "agent_timestamp": "date"}),
 )
@@ -163,14 +167,17 @@ def _typed_field(value: Column, kind: str) -> tuple[Column, Column]:
     """(typed value, fits) for a variant field value; absent or null fits with a null value."""
     missing = value.isNull() | J.is_json_null(value)
     if kind == "long":
-        number = F.when(J.is_number(value), F.try_variant_get(value, "$", "decimal(38,9)")).when(
-            J.is_string(value), F.variant_get(value, "$", "string").try_cast("decimal(38,9)"))
+        number = F.when(J.is_number(value), F.try_variant_get(value, "$", "decimal(38,18)")).when(
+            J.is_string(value), F.variant_get(value, "$", "string").try_cast("decimal(38,18)"))
         typed = number.try_cast("bigint")
     elif kind == "text":
         typed = F.when(J.kind(value).isin("string", "number", "boolean"), J.scalar_text(value))
     elif kind == "date":
         typed = F.when(J.is_string(value), parse_timestamp_any(F.variant_get(value, "$", "string"))).when(
-            J.is_integer(value), F.timestamp_millis(J.bigint_value(value)))
+            J.is_integer(value), parse_timestamp_any(J.bigint_value(value).cast("string")))
+    elif kind == "geo_point":
+        lon, lat = location_parts(J.string_value(value))
+        typed = F.when(in_range(lon, lat), F.struct(lon.alias("lon"), lat.alias("lat")))
     else:
         raise ValueError(f"unsupported field type {kind!r}")
     return F.when(~missing, typed), missing | typed.isNotNull()
@@ -187,7 +194,10 @@ def apply_index_template(messages: DataFrame, index: str, templates=TEMPLATES) -
     docs = J.with_parsed(messages, _obj=J.parse_object(F.col("value"))).where(F.col("_obj").isNotNull())
     typed, checks = [], []
     for name, kind in template.fields.items():
-        column, fits = _typed_field(J.field(F.col("_obj"), name), kind)
+        value = J.field(F.col("_obj"), name)
+        if name in template.aliases:
+            value = F.when(J.has_field(F.col("_obj"), name), value).otherwise(J.field(F.col("_obj"), template.aliases[name]))
+        column, fits = _typed_field(value, kind)
         typed.append((name, column))
         checks.append((name, fits))
         if kind == "text":

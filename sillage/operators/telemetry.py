@@ -418,3 +418,49 @@ def top_loggers(lines: DataFrame, k: int = 10) -> DataFrame:
     top = per.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "logger", "errors", "warnings", "total", "files")
+
+
+def error_bursts(lines: DataFrame, threshold: int = 5) -> DataFrame:
+    """Runs of neighbouring minutes in which a file has more than ``threshold`` ERROR lines.
+
+    Lines are first counted per file, minute and logger, so only those counts
+    are ordered by time. ``top_logger`` wrote most of the burst's lines; of
+    equals, the first in code-point order.
+    """
+    errors = split_log_lines(lines).where((F.col("level") == "ERROR") & F.col("ts").isNotNull())
+    counts = errors.groupBy("file", F.date_trunc("minute", "ts").alias("minute"), "logger").agg(F.count("*").alias("n"))
+    hot = counts.withColumn("in_minute", F.sum("n").over(Window.partitionBy("file", "minute"))).where(F.col("in_minute") > threshold)
+    number = F.dense_rank().over(Window.partitionBy("file").orderBy("minute"))
+    placed = hot.withColumn("burst", F.unix_seconds("minute") - 60 * number)
+    by_logger = placed.groupBy("file", "burst", "logger").agg(
+        F.sum("n").alias("n"), F.min("minute").alias("start"), F.max("minute").alias("end"), F.max("in_minute").alias("peak"))
+    return by_logger.groupBy("file", "burst").agg(
+        F.min("start").alias("start_minute"), F.max("end").alias("end_minute"), F.sum("n").alias("errors"),
+        F.max("peak").alias("peak"), F.min_by("logger", F.struct(-F.col("n"), F.col("logger"))).alias("top_logger")).select(
+        "file", "start_minute", "end_minute",
+        ((F.unix_seconds("end_minute") - F.unix_seconds("start_minute")) / 60 + 1).cast("long").alias("minutes"),
+        "errors", "peak", "top_logger")
+
+
+# ------------------------------------------------------------ topic deliveries
+
+
+def offset_gaps(messages: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """Ranges of offsets that never arrived between the first and last received ones of a topic partition.
+
+    Neighbours are compared inside chunks of ``chunk`` offsets; the chunks'
+    first and last messages are then compared with each other, so a partition
+    with most of the messages is spread over many tasks.
+    """
+    part = ["topic", "partition"]
+    received = messages.groupBy(*part, "offset").agg(F.min("timestamp").alias("ts")).withColumn("chunk", F.floor(F.col("offset") / chunk))
+    message = F.struct("offset", "ts")
+    inside = received.select(*part, message.alias("after"),
+                             F.lag(message).over(Window.partitionBy(*part, "chunk").orderBy("offset")).alias("before"))
+    ends = received.groupBy(*part, "chunk").agg(F.min(message).alias("first"), F.max(message).alias("last"))
+    between = ends.select(*part, F.col("first").alias("after"),
+                          F.lag("last").over(Window.partitionBy(*part).orderBy("chunk")).alias("before"))
+    missing = F.col("after.offset") - F.col("before.offset") - 1
+    return inside.unionByName(between).where(missing > 0).select(
+        *part, (F.col("before.offset") + 1).alias("first_missing"), (F.col("after.offset") - 1).alias("last_missing"),
+        missing.alias("missing"), F.col("before.ts").alias("before_ts"), F.col("after.ts").alias("after_ts"))

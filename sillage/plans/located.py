@@ -9,7 +9,8 @@ from sillage.functions.geo import in_range
 from sillage.operators import clustering as cl
 from sillage.operators import invoices as inv
 from sillage.operators import located as loc
-from sillage.session import run_dir
+from sillage.operators.mart import refresh_revenue
+from sillage.session import model_registry, run_dir
 from sillage.sinks.files import bucket_export, ndjson_sink, write_by_outcome
 from sillage.sinks.tables import table_append
 from sillage.sources.files import ndjson_scan
@@ -167,32 +168,36 @@ def _rides_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cl.training_points(read_table(spark, tables_dir, "rides"))
 
 
-def train_and_save(spark: SparkSession, tables_dir: str, registry: str, name: str = MODEL_NAME):
-    """Fits the four location clusters on ride pickups and keeps the model under ``name``."""
+def train_and_save(spark: SparkSession, tables_dir: str, name: str = MODEL_NAME):
+    """Fits the four location clusters on ride pickups and keeps the model under ``name``, replacing an older one."""
     points = _rides_points(spark, tables_dir)
     model = cl.fit_kmeans(points, k=4)
-    cl.save_model(model, registry, name)
+    cl.save_model(model, model_registry(spark, tables_dir), name)
     return points, model
 
 
+def saved_model(spark: SparkSession, tables_dir: str, name: str = MODEL_NAME):
+    """The model that an earlier job saved under ``name``; the first job to ask for it fits it."""
+    registry = model_registry(spark, tables_dir)
+    if not cl.model_exists(spark, registry, name):
+        train_and_save(spark, tables_dir, name)
+    return cl.load_model(spark, registry, name)
+
+
 def location_kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fits four standardised location clusters on rides, saves the model, reports centres and sizes."""
-    registry = run_dir(spark, "models")
-    points, model = train_and_save(spark, tables_dir, registry)
-    return cl.centres_report(points, model)
+    return cl.centres_report(*train_and_save(spark, tables_dir))
 
 
-def _scored_sales(spark: SparkSession, tables_dir: str, model) -> DataFrame:
+def _located(spark: SparkSession, tables_dir: str) -> DataFrame:
     sales = loc.with_coordinates(read_table(spark, tables_dir, "ventes_geo"))
-    return cl.assign_clusters(sales, model)
+    return sales.where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
 
 
 def cluster_assignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scores every located sale with the saved location-cluster model."""
-    registry = run_dir(spark, "models")
-    train_and_save(spark, tables_dir, registry)
-    model = cl.load_model(spark, registry, MODEL_NAME)
-    return _scored_sales(spark, tables_dir, model).select(
+    sales = loc.with_coordinates(read_table(spark, tables_dir, "ventes_geo"))
+    return cl.assign_clusters(sales, saved_model(spark, tables_dir)).select(
         "event_id", "lon", "lat", "typeproduit", "prix", "centroid")
 
 
@@ -202,26 +207,15 @@ def cluster_revenue_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     The model is saved, replacing an older one of the same name, and the
     scoring step reloads it by name, as a separate scoring job would.
     """
-    registry = run_dir(spark, "models")
-    train_and_save(spark, tables_dir, registry)
-    model = cl.load_model(spark, registry, MODEL_NAME)
-    sales = loc.with_coordinates(read_table(spark, tables_dir, "ventes_geo")).where(
-        F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    return loc.revenue_by_centre(cl.assign_clusters(sales, model))
+    train_and_save(spark, tables_dir)
+    return loc.revenue_by_centre(cl.assign_clusters(_located(spark, tables_dir), saved_model(spark, tables_dir)))
 
 
 def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clusters from the fitted model and from the model reloaded by name, side by side."""
-    registry = run_dir(spark, "models")
-    points = _rides_points(spark, tables_dir)
-    model = cl.fit_kmeans(points, k=4)
-    cl.save_model(model, registry, MODEL_NAME)
-    cl.save_model(model, registry, MODEL_NAME)  # replacing a model of the same name does not fail
-    loaded = cl.load_model(spark, registry, MODEL_NAME)
-    sales = loc.with_coordinates(read_table(spark, tables_dir, "ventes_geo")).where(
-        F.col("lon").isNotNull() & F.col("lat").isNotNull())
-    before, after = cl.Clusters.of(model), cl.Clusters.of(loaded)
-    return sales.select(
+    _, model = train_and_save(spark, tables_dir)
+    before, after = cl.Clusters.of(model), cl.Clusters.of(saved_model(spark, tables_dir))
+    return _located(spark, tables_dir).select(
         "event_id",
         before.assign(F.col("lon"), F.col("lat")).alias("centroid_saved"),
         after.assign(F.col("lon"), F.col("lat")).alias("centroid_loaded"),
@@ -231,18 +225,37 @@ def model_save_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ride_demand_by_cluster_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ride pickups per location cluster and UTC hour, to size drivers per zone.
 
-    The clusters are the four trained on ride pickups and kept by name; every
-    ride with usable coordinates is scored with the reloaded model.
+    Every ride with usable coordinates is scored with the saved model.
     """
-    registry = run_dir(spark, "models")
-    train_and_save(spark, tables_dir, registry)
-    model = cl.load_model(spark, registry, MODEL_NAME)
     rides = read_table(spark, tables_dir, "rides")
-    scored = cl.assign_clusters(rides.where(in_range(F.col("lon"), F.col("lat"))), model)
+    scored = cl.assign_clusters(rides.where(in_range(F.col("lon"), F.col("lat"))), saved_model(spark, tables_dir))
     return scored.groupBy("centroid", F.date_trunc("hour", "pickup_ts").alias("hour")).agg(
         F.count(F.lit(1)).alias("pickups"))
 
 
+def cluster_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the saved model's centres move when fitted to the recent rides; the model stays as it is."""
+    recent = cl.training_points(read_table(spark, tables_dir, "rides_recent"))
+    return cl.drift(recent, saved_model(spark, tables_dir))
+
+
+def revenue_mart_refresh(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Brings the table of revenue per sale day and product type up to date, week by week.
+
+    ``folder`` holds the named job's table and progress; a later run with the
+    same folder takes only what arrived since. Without it the job starts anew.
+    """
+    return refresh_revenue(read_table(spark, tables_dir, "ventes_geo"), folder or run_dir(spark, "revenue_mart"))
+
+
+REVENUE_MART_SQL = """
+WITH s AS (SELECT DISTINCT * FROM ventes_geo),
+t AS (SELECT *, CAST(CAST(regexp_replace(agent_timestamp, '(Z|[+]00:00)$', '') AS TIMESTAMP) AS DATE) AS sale_day FROM s)
+SELECT sale_day, typeproduit, COUNT(*) AS sales, SUM(prix) AS revenue, COUNT(DISTINCT date_trunc('week', ingested_at)) AS updates
+FROM t GROUP BY sale_day, typeproduit
+"""
+
+
 def cluster_count_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Within-cluster cost of standardised k-means on rides for k = 2..8."""
     return cl.selection_costs(_rides_points(spark, tables_dir))

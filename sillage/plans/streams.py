@@ -3,7 +3,9 @@
 A job here reads its table as a file stream, runs until everything available
 has been processed (a production deployment would use a processing-time
 trigger instead), and returns the table its sink holds. Checkpoints and
-outputs live in a fresh run folder under the cluster's shared folder.
+outputs live in the job's ``folder``: a later run with the same one goes on
+where the last stopped. Without it, a run starts anew in a fresh folder under
+the cluster's shared one.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillage.operators import documents as D
-from sillage.plans.located import MODEL_NAME, train_and_save
+from sillage.plans.located import saved_model
 from sillage.session import run_dir
 from sillage.sinks.topics import as_messages, json_value, publish
 from sillage.sources.tables import read_table, stream_table
@@ -21,11 +23,6 @@ from sillage.streaming import jobs
 
 LOCATED_COLUMNS = ["event_id", "location", "prix", "typeproduit", "agent_timestamp", "ingested_at"]
 
-# Most files one micro-batch of the relay takes from a table folder: a bounded
-# intake that still lets a large table move in few batches.
-MAX_FILES_PER_BATCH = 100
-
-
 # The located sales exactly as stored: what relays, inserts, loads and exports must hold.
 LOCATED_SALES_COPY_SQL = "SELECT event_id, location, prix, typeproduit, agent_timestamp, ingested_at FROM ventes_geo"
 
@@ -37,17 +34,17 @@ RUNNING_REVENUE_BY_TYPE_STREAM_SQL = (
     "SELECT typeproduit, COUNT(*) AS sales, SUM(prix) AS revenue FROM ventes_geo GROUP BY typeproduit")
 
 
-def topic_source_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+def topic_source_scan(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Reads the trip topic from the earliest position; every record once, with its envelope."""
-    base = run_dir(spark, "topic_source_scan")
+    base = folder or run_dir(spark, "topic_source_scan")
     source = stream_table(spark, tables_dir, "trip_messages")
     out = jobs.read_positions(source, f"{base}/records", f"{base}/checkpoint")
     return out.select("topic", "partition", "offset", "timestamp", "key", "value")
 
 
-def trip_enrichment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def trip_enrichment_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Streams trip messages: prices first trips, flattens all trips, indexes them; bad messages fail."""
-    base = run_dir(spark, "trip_enrichment_stream")
+    base = folder or run_dir(spark, "trip_enrichment_stream")
     source = stream_table(spark, tables_dir, "trip_messages")
     index = jobs.enrich_trips(source, f"{base}/index", f"{base}/failures", f"{base}/checkpoint")
     return index.select("partition", "offset", "trip_index", "nomclient", "telephoneClient", "locationClient",
@@ -55,16 +52,16 @@ def trip_enrichment_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "telephoneDriver", "agent_timestamp")
 
 
-def stream_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_relay(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Relays located sales from the stream to a folder, bounded per batch, resumable."""
-    base = run_dir(spark, "stream_relay")
-    source = stream_table(spark, tables_dir, "ventes_geo", max_files_per_trigger=MAX_FILES_PER_BATCH)
+    base = folder or run_dir(spark, "stream_relay")
+    source = stream_table(spark, tables_dir, "ventes_geo")
     return jobs.relay(source, f"{base}/out", f"{base}/checkpoint").select(*LOCATED_COLUMNS)
 
 
-def located_sales_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def located_sales_dedup_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Drops re-delivered located sales so each event id is emitted once."""
-    base = run_dir(spark, "located_sales_dedup_stream")
+    base = folder or run_dir(spark, "located_sales_dedup_stream")
     source = stream_table(spark, tables_dir, "ventes_geo")
     out = jobs.dedup_by_key(source, "event_id", f"{base}/out", f"{base}/checkpoint")
     return out.select(*LOCATED_COLUMNS)
@@ -85,57 +82,63 @@ def located_sales_stream_insert(spark: SparkSession, tables_dir: str,
     return out.select(*LOCATED_COLUMNS)
 
 
-def running_revenue_by_type_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def running_revenue_by_type_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Running sales counts and revenue per product type over the located-sales stream."""
-    base = run_dir(spark, "running_revenue_by_type_stream")
+    base = folder or run_dir(spark, "running_revenue_by_type_stream")
     source = stream_table(spark, tables_dir, "ventes_geo")
     return jobs.running_revenue_by_type(source, f"{base}/totals", f"{base}/checkpoint").select(
         "typeproduit", "sales", "revenue")
 
 
-def cluster_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cluster_revenue_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Scores located sales as they arrive with the saved cluster model; running revenue per cluster."""
-    base = run_dir(spark, "cluster_revenue_stream")
-    registry = f"{base}/models"
-    train_and_save(spark, tables_dir, registry)
+    base = folder or run_dir(spark, "cluster_revenue_stream")
     source = stream_table(spark, tables_dir, "ventes_geo")
-    out = jobs.cluster_revenue(source, registry, MODEL_NAME, f"{base}/totals", f"{base}/checkpoint")
+    out = jobs.cluster_revenue(source, saved_model(spark, tables_dir), f"{base}/totals", f"{base}/checkpoint")
     return out.select("centroid", "typeproduit", "chiffre_affaire")
 
 
-def windowed_revenue_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+def windowed_revenue_by_type(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly revenue per product type on sender time, tolerating rows up to seven hours late.
 
     Once the stream has caught up with the whole table, the windows still
     waiting for the watermark are closed from the same rows.
     """
-    base = run_dir(spark, "windowed_revenue_by_type")
+    base = folder or run_dir(spark, "windowed_revenue_by_type")
     source = stream_table(spark, tables_dir, "ventes_geo")
     emitted = jobs.windowed_revenue(source, f"{base}/windows", f"{base}/checkpoint")
     final = jobs.close_open_windows(emitted, read_table(spark, tables_dir, "ventes_geo"))
     return final.select("window_start", "window_end", "typeproduit", "sales", "revenue")
 
 
-def document_index_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def document_index_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Delivers documents from their topic into the index by position id, dead-lettering bad messages."""
-    base = run_dir(spark, "document_index_stream")
+    base = folder or run_dir(spark, "document_index_stream")
     source = stream_table(spark, tables_dir, "connector_messages")
     index = jobs.index_documents(source, f"{base}/index", f"{base}/dead_letters", f"{base}/checkpoint")
     return index.select("doc_id", "partition", "offset", "id", "msg", "agent_timestamp", "source")
 
 
-def dead_letter_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
+def located_sales_index_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Indexes the sale messages of table ``sale_messages``, whose producers name their fields differently."""
+    base = folder or run_dir(spark, "located_sales_index_stream")
+    source = stream_table(spark, tables_dir, "sale_messages")
+    index = jobs.index_sales(source, f"{base}/index", f"{base}/failures", f"{base}/checkpoint")
+    return index.select("event_id", "route", "location", "prix", "typeproduit", "typeproduit_keyword", "agent_timestamp")
+
+
+def dead_letter_routing(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The dead-letter output of the topic-to-index delivery: unreadable messages with a reason."""
-    base = run_dir(spark, "dead_letter_routing")
+    base = folder or run_dir(spark, "dead_letter_routing")
     source = stream_table(spark, tables_dir, "connector_messages")
     jobs.index_documents(source, f"{base}/index", f"{base}/dead_letters", f"{base}/checkpoint")
     dead = jobs.dead_letter_table(spark, f"{base}/dead_letters")
     return dead.select("topic", "partition", "offset", "key", "value", "reason")
 
 
-def keyed_document_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def keyed_document_upsert(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Current documents of the keyed change topic: latest message per key, tombstones delete."""
-    base = run_dir(spark, "keyed_document_upsert")
+    base = folder or run_dir(spark, "keyed_document_upsert")
     source = stream_table(spark, tables_dir, "connector_messages")
     current = jobs.keyed_upsert(source, f"{base}/changes", f"{base}/dead_letters", f"{base}/checkpoint")
     return current.select("key", "offset", "id", "msg", "agent_timestamp", "source")
@@ -153,9 +156,9 @@ def located_sales_topic_publish(spark: SparkSession, tables_dir: str, topic: str
     return messages.select("key", decoded.alias("m")).select("key", "m.*")
 
 
-def index_append(spark: SparkSession, tables_dir: str) -> DataFrame:
+def index_append(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Appends each JSON-object message as a new document with a new unique id; returns the index."""
-    base = run_dir(spark, "index_append")
+    base = folder or run_dir(spark, "index_append")
     messages = read_table(spark, tables_dir, "connector_messages")
     docs = D.with_object(messages).where(F.col("_kind") == "document").select(
         F.expr("uuid()").alias("doc_id"), *D.document_fields(F.col("_obj")), F.col("value").alias("source"))

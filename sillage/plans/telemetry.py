@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sillage.operators import telemetry as tm
+from sillage.operators.layout import rebalance_leaders
 from sillage.sources.tables import read_table
 
 # Parameters the monitoring jobs run with.
@@ -223,3 +224,53 @@ FROM per QUALIFY rank <= 10
 def top_error_loggers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ten loggers with the most warnings and errors."""
     return tm.top_loggers(_logs(spark, tables_dir), k)
+
+
+def log_error_bursts(spark: SparkSession, tables_dir: str, threshold: int = 5) -> DataFrame:
+    """Broker incidents: neighbouring minutes of a log file with more ERROR lines than the threshold."""
+    return tm.error_bursts(read_table(spark, tables_dir, "incident_logs"), threshold)
+
+
+LOG_ERROR_BURSTS_SQL = f"""
+WITH e AS (
+  SELECT file, date_trunc('minute', try_strptime(regexp_extract(line, {_HEADER_SQL}, 1), '%Y-%m-%d %H:%M:%S,%g')) AS minute,
+         regexp_extract(line, {_HEADER_SQL}, 4) AS logger
+  FROM incident_logs WHERE regexp_matches(line, {_HEADER_SQL}) AND regexp_extract(line, {_HEADER_SQL}, 2) = 'ERROR'
+), hot AS (
+  SELECT file, minute, COUNT(*) AS n,
+         minute - to_minutes(ROW_NUMBER() OVER (PARTITION BY file ORDER BY minute)) AS burst
+  FROM e WHERE minute IS NOT NULL GROUP BY file, minute HAVING COUNT(*) > 5
+), top AS (
+  SELECT file, burst, logger FROM e JOIN hot USING (file, minute) GROUP BY file, burst, logger
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY file, burst ORDER BY COUNT(*) DESC, logger) = 1
+)
+SELECT file, MIN(minute) AS start_minute, MAX(minute) AS end_minute, COUNT(*) AS minutes,
+       CAST(SUM(n) AS BIGINT) AS errors, MAX(n) AS peak, any_value(logger) AS top_logger
+FROM hot JOIN top USING (file, burst) GROUP BY file, burst
+"""
+
+
+def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offsets that never arrived, per topic partition, over trip and document messages."""
+    columns = ["topic", "partition", "offset", "timestamp"]
+    trips, documents = (read_table(spark, tables_dir, name).select(*columns) for name in ("trip_messages", "connector_messages"))
+    return tm.offset_gaps(trips.unionByName(documents))
+
+
+TOPIC_OFFSET_GAPS_SQL = """
+WITH m AS (
+  SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM trip_messages
+  UNION SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM connector_messages
+), n AS (
+  SELECT *, lead("offset") OVER w AS following, lead("timestamp") OVER w AS after_ts
+  FROM m WINDOW w AS (PARTITION BY topic, "partition" ORDER BY "offset")
+)
+SELECT topic, "partition", "offset" + 1 AS first_missing, following - 1 AS last_missing,
+       following - "offset" - 1 AS missing, "timestamp" AS before_ts, after_ts
+FROM n WHERE following > "offset" + 1
+"""
+
+
+def leader_rebalance_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New leaders for topic partitions, so that brokers lead as evenly as the present replicas allow."""
+    return rebalance_leaders(read_table(spark, tables_dir, "partition_assignments"))

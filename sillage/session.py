@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -48,3 +49,8 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A folder no earlier run used, under the shared folder, for one job run."""
     return f"{shared_dir(spark)}/sillage/{job}/{uuid.uuid4().hex}"
+
+
+def model_registry(spark: SparkSession, tables_dir: str) -> str:
+    """Where models fitted on the tables of ``tables_dir`` are kept by name, for later jobs to load."""
+    return f"{shared_dir(spark)}/sillage/models/{hashlib.sha256(tables_dir.rstrip('/').encode()).hexdigest()[:16]}"

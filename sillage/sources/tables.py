@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from sillage.session import prepare
 
 
+# What one micro-batch of a stream takes: enough to keep a large cluster busy, little enough to cache.
+BATCH_BYTES = 64 << 30
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of table ``name`` under ``tables_dir``."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -19,20 +23,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Reads table ``name`` as a file stream, with its stored schema.
 
     A table stored as a folder is streamed from that folder; a table stored as
     one file is streamed from its parent folder filtered on the table's name.
-    New files are picked up by later micro-batches; ``max_files_per_trigger``
-    bounds the intake of one batch.
+    New files are picked up by later micro-batches. A micro-batch takes files
+    of up to ``batch_bytes`` in all, and one at least.
     """
     prepare(spark)
     path = table_path(tables_dir, name)
     batch = spark.read.parquet(path)
-    reader = spark.readStream.schema(batch.schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(batch.schema).option("maxBytesPerTrigger", batch_bytes)
     files = batch.inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith("/" + path.rstrip("/").rsplit("/", 1)[-1]):
         # The table is a single file: watch its folder for that name (and later siblings).

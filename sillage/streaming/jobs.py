@@ -9,13 +9,14 @@ readers state the job's current result from what it wrote.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillage.functions.time import parse_timestamp_any
 from sillage.operators import documents as D
 from sillage.operators import trips as T
-from sillage.operators.clustering import Clusters, load_model
+from sillage.operators.clustering import Clusters
 from sillage.operators.located import with_coordinates
 from sillage.streaming.runner import ChangeLog, Snapshots, compact, each_batch, run_until_caught_up
 
@@ -103,9 +104,9 @@ def running_revenue_by_type(source: DataFrame, out: str, checkpoint: str) -> Dat
     return complete_totals(totals, out, checkpoint)
 
 
-def cluster_revenue(source: DataFrame, registry: str, name: str, out: str, checkpoint: str) -> DataFrame:
-    """Scores located sales with the saved cluster model and keeps revenue per (cluster, type)."""
-    clusters = Clusters.of(load_model(source.sparkSession, registry, name))
+def cluster_revenue(source: DataFrame, model: PipelineModel, out: str, checkpoint: str) -> DataFrame:
+    """Scores located sales with a cluster model and keeps revenue per (cluster, type)."""
+    clusters = Clusters.of(model)
     located = with_coordinates(source).where(F.col("lon").isNotNull() & F.col("lat").isNotNull())
     scored = located.withColumn("centroid", clusters.assign(F.col("lon"), F.col("lat")))
     totals = scored.groupBy("centroid", "typeproduit").agg(F.sum("prix").alias("chiffre_affaire"))
@@ -220,6 +221,28 @@ def index_documents(source: DataFrame, index: str, dead: str, checkpoint: str) -
     return index_table(source.sparkSession, index, ["doc_id"])
 
 
+def index_sales(source: DataFrame, index: str, failures: str, checkpoint: str, name: str = "ventes") -> DataFrame:
+    """Indexes sale messages by event id with the template of index ``name``; a later message replaces a document.
+
+    Messages that do not fit are kept in the index without typed fields, and
+    go with their reason to ``failures``.
+    """
+    index_log, failure_log = ChangeLog(index), ChangeLog(failures)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        typed = D.apply_index_template(D.distinct_positions(batch), name)
+        typed = typed.withColumn("event_id", F.get_json_object("source", "$.event_id").try_cast("bigint")).persist()
+        try:
+            failed = typed.where(F.col("route") == "failure")
+            failure_log.write(failed.select("partition", "offset", "event_id", "reason", "source"), batch_id)
+            index_log.write(typed.drop("reason"), batch_id)
+        finally:
+            typed.unpersist()
+
+    run_until_caught_up(source.writeStream.foreachBatch(handle), checkpoint)
+    return compact(source.sparkSession, index_log, Snapshots(index + "_current"), ["event_id"], "offset")
+
+
 def dead_letter_table(spark: SparkSession, dead: str) -> DataFrame:
     """Dead letters written by :func:`index_documents` or :func:`keyed_upsert`, one per position."""
     return D.distinct_positions(ChangeLog(dead).read(spark).drop("batch_id"))
