@@ -164,7 +164,7 @@ def template_for(index: str, templates=TEMPLATES) -> Template:
 
 
 def _typed_field(value: Column, kind: str) -> tuple[Column, Column]:
-    """(typed value, fits) for a variant field value; absent or null fits with a null value."""
+    """(typed value, missing) for a variant field value; a given value that does not fit has no typed value."""
     missing = value.isNull() | J.is_json_null(value)
     if kind == "long":
         number = F.when(J.is_number(value), F.try_variant_get(value, "$", "decimal(38,18)")).when(
@@ -180,7 +180,7 @@ def _typed_field(value: Column, kind: str) -> tuple[Column, Column]:
         typed = F.when(in_range(lon, lat), F.struct(lon.alias("lon"), lat.alias("lat")))
     else:
         raise ValueError(f"unsupported field type {kind!r}")
-    return F.when(~missing, typed), missing | typed.isNotNull()
+    return F.when(~missing, typed), missing
 
 
 def apply_index_template(messages: DataFrame, index: str, templates=TEMPLATES) -> DataFrame:
@@ -192,14 +192,15 @@ def apply_index_template(messages: DataFrame, index: str, templates=TEMPLATES) -
     """
     template = template_for(index, templates)
     docs = J.with_parsed(messages, _obj=J.parse_object(F.col("value"))).where(F.col("_obj").isNotNull())
-    typed, checks = [], []
+    found, typed, checks = {}, [], []
     for name, kind in template.fields.items():
         value = J.field(F.col("_obj"), name)
         if name in template.aliases:
             value = F.when(J.has_field(F.col("_obj"), name), value).otherwise(J.field(F.col("_obj"), template.aliases[name]))
-        column, fits = _typed_field(value, kind)
+        found[f"_typed_{name}"], found[f"_missing_{name}"] = _typed_field(value, kind)
+        column = F.col(f"_typed_{name}")
         typed.append((name, column))
-        checks.append((name, fits))
+        checks.append((name, F.col(f"_missing_{name}") | column.isNotNull()))
         if kind == "text":
             typed.append((f"{name}_keyword", keyword(column)))
     reason = None
@@ -208,7 +209,8 @@ def apply_index_template(messages: DataFrame, index: str, templates=TEMPLATES) -
         reason = F.when(~fits, message) if reason is None else reason.when(~fits, message)
     reason = reason if reason is not None else F.lit(None).cast("string")
     ok = reason.isNull()
-    return docs.select(
+    read = J.with_parsed(docs, **found) if found else docs
+    return read.select(
         "partition", "offset",
         F.when(ok, "success").otherwise("failure").alias("route"),
         reason.alias("reason"),
