@@ -6,8 +6,9 @@ an address starts with) are decided by a random field over all mentions of a
 document: neighbours share a potential, and so does each mention with the
 previous one that reads alike, however far back it stands. Loopy message
 passing settles the labels, so a repeated number gets one label throughout.
-What a mention's form and its neighbour's label say is learned from the
-rule-found mentions of the whole corpus.
+What a mention's form and its neighbour's label say is learned from all
+mentions of the whole corpus, with or without a rule-found one beside them; a
+weak mention that reads like a rule-found one of its document counts as that.
 """
 
 from __future__ import annotations
@@ -38,8 +39,9 @@ NOT_DIGITS = str.maketrans("", "", " ().-+")
 EVIDENCE = 4.0  # log odds that a mention the rules refuse is none
 LIKENESS = 4.0  # log odds that mentions which read alike have the same label
 ROUNDS = 10  # of message passing
+STEP_MENTIONS = 1 << 16  # labelled at a time, or one document's
 
-MENTIONS = "array<struct<start: int, end: int, kind: int, form: int, alike: int>>"
+MENTIONS = "array<struct<start: int, end: int, kind: int, form: int, alike: int, counts_as: int>>"
 
 
 def luhn(digits: str) -> bool:
@@ -76,17 +78,14 @@ def well_formed(text: str) -> list[tuple[int, int, int]]:
 
 
 def mentions(text: str) -> list[dict]:
-    """All mentions in reading order; ``alike`` is the number of the last earlier one that reads alike, or -1.
+    """All mentions in reading order.
 
-    A document without well-formed data has nothing that a weaker mention
-    could agree with, so none is listed for it.
+    ``alike`` is the number of the last earlier one that reads alike, or -1;
+    ``counts_as`` is the kind of a rule-found one that reads alike, or ``NONE``.
     """
-    sure = well_formed(text)
-    if not sure:
-        return []
     found, covered = [], np.zeros(len(text) + 1, bool)
     names = set()
-    for start, kind, end in sure:
+    for start, kind, end in well_formed(text):
         covered[start:end] = True
         part = text[start:end]
         if kind == 0:
@@ -95,6 +94,7 @@ def mentions(text: str) -> list[dict]:
         else:
             digits = "".join(filter("0123456789".__contains__, part))
             found.append((start, end, kind, min(len(digits), FORMS - 1), part if kind == 1 else digits[-10:]))
+    ruled = {key: kind for _, _, kind, _, key in found}
     for m in NUMBER.finditer(text):
         if not covered[m.start():m.end()].any():
             digits = m[0].translate(NOT_DIGITS)
@@ -106,13 +106,14 @@ def mentions(text: str) -> list[dict]:
     seen: dict[str, int] = {}
     out = []
     for i, (start, end, kind, form, key) in enumerate(sorted(found)):
-        out.append({"start": start, "end": end, "kind": kind, "form": form, "alike": seen.get(key, -1)})
+        out.append({"start": start, "end": end, "kind": kind, "form": form, "alike": seen.get(key, -1),
+                    "counts_as": ruled.get(key, NONE) if kind == NONE else kind})
         seen[key] = i
     return out
 
 
 def _mentions(texts: pa.Array) -> pa.Array:
-    fields = [(name, pa.int32()) for name in ("start", "end", "kind", "form", "alike")]
+    fields = [(name, pa.int32()) for name in ("start", "end", "kind", "form", "alike", "counts_as")]
     return pa.array((mentions(t.as_py() or "") for t in texts), pa.list_(pa.struct(fields)))
 
 
@@ -130,17 +131,22 @@ def settle(kind, form, links, by_form, by_neighbour) -> np.ndarray:
     own[kind != NONE] = -50.0
     own[np.flatnonzero(kind != NONE), kind[kind != NONE]] = 0.0
     if len(links):
-        alike = np.eye(NONE + 1) * LIKENESS
-        shared = np.where(links[:, 2, None, None] == 1, alike, by_neighbour)
         source = np.concatenate([links[:, 0], links[:, 1]])
         target = np.concatenate([links[:, 1], links[:, 0]])
-        shared = np.concatenate([shared, shared.transpose(0, 2, 1)])
+        alike = np.tile(links[:, 2] == 1, 2)
+        onward = np.arange(len(source)) < len(links)
+        shared = [(np.flatnonzero(alike), np.exp(np.eye(NONE + 1) * LIKENESS)),
+                  (np.flatnonzero(~alike & onward), np.exp(by_neighbour)),
+                  (np.flatnonzero(~alike & ~onward), np.exp(by_neighbour.T))]
         back = np.roll(np.arange(len(source)), len(links))
         sent = np.zeros((len(source), NONE + 1))
         for _ in range(ROUNDS):
             belief = own.copy()
             np.add.at(belief, target, sent)
-            out = np.logaddexp.reduce((belief[source] - sent[back])[:, :, None] + shared, axis=1)
+            out = belief[source] - sent[back]
+            out = np.exp(out - out.max(1, keepdims=True))
+            for at, weights in shared:
+                out[at] = np.log(out[at] @ weights)
             sent = (sent + out - np.logaddexp.reduce(out, axis=1)[:, None]) / 2
         np.add.at(own, target, sent)
     return np.where(kind != NONE, kind, own.argmax(1))
@@ -148,7 +154,10 @@ def settle(kind, form, links, by_form, by_neighbour) -> np.ndarray:
 
 def _labels(by_form: np.ndarray, by_neighbour: np.ndarray):
     def labels(found: pa.Array) -> pa.Array:
-        """The label of each mention, for all documents of a batch at once."""
+        """The label of each mention, for many documents at once."""
+        if len(found) > 1 and len(found.flatten()) > STEP_MENTIONS:
+            half = len(found) // 2
+            return pa.concat_arrays([labels(found[:half]), labels(found[half:])])
         sizes = np.array([len(x) if x.is_valid else 0 for x in found], np.int64)
         first = np.concatenate([[0], np.cumsum(sizes)])
         flat = found.flatten()
@@ -174,7 +183,7 @@ def find_personal_data(documents: DataFrame, text: str = "text", leave_out: tupl
                                    F.arrow_udf(_mentions, MENTIONS)(F.col(text)).alias("mentions")), "mentions")
     by_form, by_neighbour = np.zeros((FORMS, NONE + 1)), np.zeros((NONE + 1, NONE + 1))
     pairs = F.transform("mentions", lambda m, i: F.struct(
-        m["form"].alias("form"), m["kind"].alias("kind"), F.when(i > 0, F.get("mentions", i - 1)["kind"]).alias("before")))
+        m["form"].alias("form"), m["counts_as"].alias("kind"), F.when(i > 0, F.get("mentions", i - 1)["counts_as"]).alias("before")))
     for form, kind, before, n in found.select(F.inline(pairs)).groupBy("form", "kind", "before").count().collect():
         by_form[form, kind] += n
         if before is not None:

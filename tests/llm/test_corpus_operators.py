@@ -118,6 +118,21 @@ def test_rules_equal_plain_patterns_and_repeats_are_added(spark, odd):
     assert {r.doc_id: r.m for r in masked.collect()}[100].startswith("call <PHONE> or <PHONE>; id 12345678; <EMAIL>")
 
 
+def test_numbers_are_judged_without_rule_matches_beside_them(spark):
+    # All numbers and addresses are made up for the test.
+    phones = [f"call +1 988 555 {n}" for n in range(1000, 1200)]
+    repeats = [f"call +1 988 555 {n} or 988 555 {n}" for n in range(2000, 2050)]
+    orders = [f"order 4 000 000 {n}" for n in range(3000, 3300)]
+
+    def added(texts):
+        documents = table(spark, texts)
+        return [texts[r.doc_id][s.start:s.end] for r in personal_data.find_personal_data(documents).select(
+            "document.doc_id", "spans").collect() for s in r.spans if not s.by_rule]
+    assert added([*phones, "write to 1 988 555 2485"]) == ["1 988 555 2485"]
+    assert added([*phones, *orders, "a.b@mail.example.org, order 4 000 000 2485"]) == []
+    assert sorted(added([*phones, *repeats, *orders])) == [f"988 555 {n}" for n in range(2000, 2050)]
+
+
 def test_quality_counts_and_host_verdicts(spark, odd):
     bad = table(spark, ["too short"] * 30, 100).withColumn("source", F.lit("h2"))
     documents = odd.union(bad).union(table(spark, [prose(9, 80)], 200).withColumn("source", F.lit("h2")))
