@@ -190,7 +190,8 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     at ``distance`` differing bits or fewer; texts without words (and null)
     have fingerprint 0 and link like any other. Returns one row per input row,
     repeated rows included: ``document`` (without ``leave_out``), ``row`` (a
-    distinct number), ``print`` (the fingerprint as a signed integer) and
+    distinct number), ``print`` (the fingerprint as a signed integer), ``root``
+    (the group's smallest fingerprint, which no other group has) and
     ``component_id``, the smallest id in the group (null if it has none).
     """
     found = saved(documents.select(as_document(documents, leave_out), F.col(doc_id).alias("id"),
@@ -200,12 +201,15 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     roots = connected(close_pairs(nodes.select("print"), distance))
     placed = nodes.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
     groups = placed.groupBy("root").agg(F.min("first").alias("component_id"))
-    return (found.join(placed.join(groups, "root").select("print", "component_id"), "print")
-            .select("document", "row", "print", "component_id"))
+    return (found.join(placed.join(groups, "root").select("print", "root", "component_id"), "print")
+            .select("document", "row", "print", "root", "component_id"))
 
 
 def one_of_each(documents: DataFrame, **settings) -> DataFrame:
-    """The input rows, one of each near-duplicate group: the smallest id, and of its rows the first read."""
+    """The input rows, one of each near-duplicate group: the smallest id, and of its rows the first read.
+
+    Ids may be missing or repeated: groups are told apart by their fingerprints.
+    """
     found = saved(near_duplicates(documents, **settings), "near_duplicates")
-    first = found.groupBy("component_id").agg(F.min(F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")).alias("f"))
+    first = found.groupBy("root").agg(F.min(F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")).alias("f"))
     return found.join(first.select(F.col("f.row").alias("row")), "row", "left_semi").select("document.*")

@@ -71,6 +71,14 @@ def test_near_duplicates_equal_all_pairs(spark, odd):
     assert simhash.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_unrelated_texts_stay_without_ids_or_under_one_id(spark):
+    texts = [prose(s, 200) for s in range(50, 54)]
+    documents = spark.createDataFrame([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[3]), (None, texts[0])],
+                                      "doc_id long, text string")
+    kept = [tuple(r) for r in simhash.one_of_each(documents).collect()]
+    assert sorted(kept, key=str) == sorted([(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3])], key=str)
+
+
 def test_fingerprint_is_the_majority_of_shingle_hashes():
     words = "The Quick brown fox jumps over the lazy dog".lower().split()
     hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]), 42) for i in range(6)]
