@@ -1,15 +1,18 @@
 """Interpolated modified Kneser-Ney bigram model, counted in Spark and mapped into memory by the workers.
 
 Words are 64-bit hashes. Tasks count word pairs in sorted arrays and send them
-to the shard of the first word, where they are merged; what each shard knows
-of second words goes on to the shard of that word. Shards are ranges of the
-hash, so their files, one after another, are one sorted array per model part.
-Workers map the files and look up the sorted pairs of many texts at a time.
-
-Files of a pair shard: ``pairs`` (hash of both words), ``times`` (how often),
-``firsts`` (first word) and ``after`` (four numbers for it: words that follow,
-and how many different ones follow once, twice and more often). Files of a
-word shard: ``words`` and ``seen`` (times, different words before).
+to the shard of the pair, where they are merged; a frequent word's followers
+are thus spread over all shards. What each shard knows of first and of second
+words goes on, a row for each word, to the shards of those words. Shards are
+ranges of the hash, so their files, one after another, are one sorted array per
+model part. Workers map the files and look up the sorted pairs of many texts at
+a time.
+
+Files of a pair shard: ``pairs`` (hash of both words) and ``times`` (how
+often). Files of a shard of second words: ``words`` and ``seen`` (times,
+different words before). Files of a shard of first words: ``firsts`` and
+``after`` (words that follow, and how many different ones follow once, twice
+and more often).
 """
 
 from __future__ import annotations
@@ -30,12 +33,10 @@ from sillage.session import run_dir
 SHARD_BYTES = 24 << 20  # text that one shard stands for
 STEP_WORDS = 1 << 21  # words counted or scored at a time
 START, END = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)  # stand before and after a text
-TOP = np.uint64(0xFFFF << 48)
 
 
 def _pair(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Hash of a pair that sorts by the first word's shard."""
-    return (first & TOP) | (mixed(first * np.uint64(FACTOR) + second) >> np.uint64(16))
+    return mixed(first * np.uint64(FACTOR) + second)
 
 
 def _shard(h: np.ndarray, shards: int) -> np.ndarray:
@@ -62,18 +63,37 @@ def _summed(keys: tuple[np.ndarray, ...], *values: np.ndarray) -> tuple[np.ndarr
     return *(k[at] for k in keys), *(np.add.reduceat(v[order], at) if len(at) else v for v in values)
 
 
-def _blobs(shards: int, number: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
-    """A row per shard with the columns' stretches for it; ``number`` is sorted."""
-    cuts = np.searchsorted(number, np.arange(shards + 1))
-    own = [(s, a, b) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
-    return pa.RecordBatch.from_arrays(
-        [pa.array([s for s, _, _ in own], pa.int32())]
-        + [pa.array([c[a:b].tobytes() for _, a, b in own], pa.binary()) for c in columns],
-        ["shard", *"abcd"[:len(columns)]])
+def _blobs(shards: int, keys: np.ndarray, *columns: np.ndarray) -> list[tuple[int, list[bytes]]]:
+    """For each shard that has some of the ``keys``, its number and its stretch of each column."""
+    number = _shard(keys, shards).astype(np.uint16)
+    order = np.argsort(number, kind="stable")
+    cuts, columns = np.searchsorted(number[order], np.arange(shards + 1)), [c[order] for c in columns]
+    return [(s, [c[a:b].tobytes() for c in columns]) for s, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if b > a]
 
 
-def _joined(batches: list[pa.RecordBatch], name: str, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(v.as_buffer() for b in batches for v in b[name]), kind)
+def _merged(batches: Iterator[pa.RecordBatch], keys: str, counts: str, width: int = 1) -> tuple[np.ndarray, ...]:
+    """Distinct keys in ascending order and their counts (``width`` numbers each) added up over all batches.
+
+    New rows are merged whenever they outnumber the merged ones, so what is
+    held grows with the distinct keys, not with the rows.
+    """
+    held, n, most = [], 0, STEP_WORDS
+
+    def merge():
+        *columns, numbers = (np.concatenate(x) for x in zip(*held))
+        held.clear()
+        *columns, numbers = _summed(tuple(columns), numbers)
+        return *columns, numbers.astype("<u4")
+    for batch in batches:
+        for row in range(len(batch)):
+            held.append((*(np.frombuffer(batch[k][row].as_buffer(), "<u8") for k in keys),
+                         np.frombuffer(batch[counts][row].as_buffer(), "<u4").reshape(-1, width)))
+            n += len(held[-1][0])
+            if n > most:
+                held.append(merge())
+                n = len(held[0][0])
+                most = max(STEP_WORDS, 2 * n)
+    return merge()
 
 
 class Model(NamedTuple):
@@ -81,6 +101,7 @@ class Model(NamedTuple):
 
     pair_files: list[str]
     word_files: list[str]
+    first_files: list[str]
     tokens: int
     vocabulary: int
     different_pairs: int
@@ -90,9 +111,9 @@ class Model(NamedTuple):
 
     def open(self) -> dict[str, list[np.ndarray]]:
         """The mapped files of each part, in shard order."""
-        parts = {"pairs": "<u8", "times": "<u4", "firsts": "<u8", "after": "<u4", "words": "<u8", "seen": "<u4"}
-        return {part: [mapped(f"{name}.{part}", kind) for name in (self.word_files if part in ("words", "seen") else self.pair_files)]
-                for part, kind in parts.items()}
+        parts = (("pairs", "times", self.pair_files), ("words", "seen", self.word_files), ("firsts", "after", self.first_files))
+        return {part: [mapped(f"{name}.{part}", kind) for name in names]
+                for keys, values, names in parts for part, kind in ((keys, "<u8"), (values, "<u4"))}
 
 
 def _discounts(often: np.ndarray) -> np.ndarray:
@@ -123,7 +144,8 @@ def fit(documents: DataFrame, text: str = "text") -> Model:
         def flush():
             first, second = (np.concatenate(x) for x in zip(*held))
             first, second, times = _summed((first, second), np.ones(len(first), np.uint32))
-            return _blobs(shards, _shard(first, shards), first, second, times.astype("<u4"))
+            rows = _blobs(shards, _pair(first, second), first, second, times.astype("<u4"))
+            return pa.RecordBatch.from_pylist([dict(zip(("shard", "a", "b", "c"), (s, *own))) for s, own in rows], schema=COUNTED)
         for batch in batches:
             for found in words(batch["text"], WHITE_SPACE):
                 held.append(_pairs(found)[:2])
@@ -134,54 +156,50 @@ def fit(documents: DataFrame, text: str = "text") -> Model:
         if n:
             yield flush()
 
-    def merge_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        first, second, times = _summed((_joined(rows, "a", "<u8"), _joined(rows, "b", "<u8")), _joined(rows, "c", "<u4"))
-        name = f"{folder}/{uuid4().hex}"
+    def merge_pairs(shard: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first, second, times = _merged(batches, "ab", "c")
+        times, name = times[:, 0], f"{folder}/{uuid4().hex}"
         key = _pair(first, second)
         order = np.argsort(key)
         write_file(f"{name}.pairs", [key[order]])
-        write_file(f"{name}.times", [times[order].astype("<u4")])
-        firsts, *after = _summed((first,), times, *(times == 1, times == 2, times > 2))
-        write_file(f"{name}.firsts", [firsts])
-        write_file(f"{name}.after", [np.stack([x.astype("<u4") for x in after], 1).tobytes()])
-        seen, total, before = _summed((second,), times, np.ones(len(second), np.uint32))
-        for batch in [_blobs(shards, _shard(seen, shards), seen, total.astype("<u4"), before.astype("<u4"))]:
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.nulls(len(batch), pa.string()), pa.nulls(len(batch), pa.list_(pa.int64()))],
-                                             ["shard", "a", "b", "c", "file", "numbers"])
-        # The shard's own files travel with the words, under a number below zero.
-        shard = rows[0]["shard"][0].as_py()
-        yield pa.RecordBatch.from_pylist([{"shard": -1 - shard, "a": None, "b": None, "c": None, "file": name,
-                                           "numbers": [len(key), *_often(times)]}], schema=SENT)
-
-    def merge_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = list(batches)
-        shard = rows[0]["shard"][0].as_py()
-        if shard < 0:
-            yield from (b.select(["shard", "file", "numbers"]) for b in rows)
+        write_file(f"{name}.times", [times[order]])
+        yield pa.RecordBatch.from_pylist([{"part": "pairs", "shard": shard[0].as_py(), "file": name, "numbers": [len(key), *_often(times)]}], schema=SENT)
+        for part, word, numbers in (("words", second, (times, np.ones(len(times), np.uint32))),
+                                    ("firsts", first, (times, times == 1, times == 2, times > 2))):
+            word, *numbers = _summed((word,), *numbers)
+            rows = _blobs(shards, word, word, np.stack([x.astype("<u4") for x in numbers], 1))
+            yield pa.RecordBatch.from_pylist([{"part": part, "shard": s, "a": a, "b": b} for s, (a, b) in rows], schema=SENT)
+
+    def merge_words(group: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, shard = (x.as_py() for x in group)
+        if part == "pairs":  # merged already; only the files' names travel
+            yield from (b.select(LISTED.names) for b in batches)
             return
-        seen, total, before = _summed((_joined(rows, "a", "<u8"),), *(_joined(rows, x, "<u4").astype(np.int64) for x in "bc"))
-        name = f"{folder}/{uuid4().hex}"
-        write_file(f"{name}.words", [seen])
-        write_file(f"{name}.seen", [np.stack([total, before], 1).astype("<u4").tobytes()])
-        yield pa.RecordBatch.from_pylist([{"shard": shard, "file": name, "numbers": [len(seen), int(total.sum()), *_often(before),
-                                           *(int((before == k).sum()) for k in (1, 2)), int((before > 2).sum())]}], schema=LISTED)
+        word, numbers = _merged(batches, "a", "b", 2 if part == "words" else 4)
+        name, found = f"{folder}/{uuid4().hex}", []
+        write_file(f"{name}.{part}", [word])
+        write_file(f"{name}.{'seen' if part == 'words' else 'after'}", [numbers.tobytes()])
+        if part == "words":
+            total, before = numbers.T
+            found = [len(word), int(total.sum(dtype=np.int64)), *_often(before), *(int((before == k).sum()) for k in (1, 2)), int((before > 2).sum())]
+        yield pa.RecordBatch.from_pylist([{"part": part, "shard": shard, "file": name, "numbers": found}], schema=LISTED)
 
     counted = documents.select(F.col(text).alias("text")).mapInArrow(count, "shard int, a binary, b binary, c binary")
-    sent = counted.groupBy("shard").applyInArrow(merge_pairs, "shard int, a binary, b binary, c binary, file string, numbers array<long>")
-    listed = saved(sent.groupBy("shard").applyInArrow(merge_words, "shard int, file string, numbers array<long>"), "language_model_files").collect()
-    pairs = sorted((r for r in listed if r.shard < 0), key=lambda r: -r.shard)
-    own = sorted((r for r in listed if r.shard >= 0), key=lambda r: r.shard)
+    listed = "part string, shard int, file string, numbers array<long>"
+    sent = counted.groupBy("shard").applyInArrow(merge_pairs, f"{listed}, a binary, b binary")
+    files = saved(sent.groupBy("part", "shard").applyInArrow(merge_words, listed), "language_model_files").collect()
+    pairs, own, firsts = (sorted((r for r in files if r.part == part), key=lambda r: r.shard) for part in ("pairs", "words", "firsts"))
     of_pairs = np.array([r.numbers for r in pairs], np.int64).reshape(-1, 5).sum(0)
     of_words = np.array([r.numbers for r in own], np.int64).reshape(-1, 9).sum(0)
     word_discounts = _discounts(of_words[2:6])
     left = float((word_discounts[1:] * of_words[6:]).sum() / max(of_pairs[0], 1)) if own else 1.0
-    return Model([r.file for r in pairs], [r.file for r in own], int(of_words[1]), int(of_words[0]), int(of_pairs[0]),
+    return Model(*([r.file for r in x] for x in (pairs, own, firsts)), int(of_words[1]), int(of_words[0]), int(of_pairs[0]),
                  _discounts(of_pairs[1:]), word_discounts, left / (int(of_words[0]) + 1))
 
 
-LISTED = pa.schema([("shard", pa.int32()), ("file", pa.string()), ("numbers", pa.list_(pa.int64()))])
-SENT = pa.schema([("shard", pa.int32()), *((x, pa.binary()) for x in "abc"), ("file", pa.string()), ("numbers", pa.list_(pa.int64()))])
+COUNTED = pa.schema([("shard", pa.int32()), *((x, pa.binary()) for x in "abc")])
+LISTED = pa.schema([("part", pa.string()), ("shard", pa.int32()), ("file", pa.string()), ("numbers", pa.list_(pa.int64()))])
+SENT = pa.schema([*LISTED, ("a", pa.binary()), ("b", pa.binary())])
 
 
 def _found(wanted: np.ndarray, keys: list[np.ndarray], values: list[np.ndarray], width: int = 1) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -183,6 +184,33 @@ def test_language_model_sums_to_one_and_learns(spark, odd):
     assert language_model.score(documents, nothing).where("score = 0 and n_known = 0").count() == len(rows)
 
 
+def test_followers_of_a_frequent_word_are_spread_over_shards(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARD_BYTES", 4000)
+    texts = [" ".join(f"the w{pick} the end" for pick in range(s, s + 100)) for s in range(0, 2000, 50)]
+    model = language_model.fit(table(spark, texts).repartition(4))
+    files = model.open()
+    want = Counter(pair for t in texts for pair in zip(["<", *t.split()], [*t.split(), ">"]))
+    assert len(files["pairs"]) > 10 and max(map(len, files["pairs"])) < len(want) / 5
+    assert sorted(np.concatenate(files["times"])) == sorted(want.values())
+    for part in ("pairs", "words", "firsts"):
+        assert (np.diff(np.concatenate(files[part]).astype(object)) > 0).all()
+    after = np.concatenate(files["after"]).reshape(-1, 4)
+    followers = [n for (first, _), n in want.items() if first == "the"]
+    assert [sum(followers), *(sum(map(test, followers)) for test in ((1).__eq__, (2).__eq__, (2).__lt__))] in after.tolist()
+
+
+def test_counts_merged_step_by_step_add_up(monkeypatch):
+    monkeypatch.setattr(language_model, "STEP_WORDS", 100)
+    pick, want, batches = np.random.default_rng(4), Counter(), []
+    for _ in range(40):
+        first, second, times = pick.integers(0, 30, 70, np.uint64), pick.integers(0, 30, 70, np.uint64), pick.integers(1, 9, 70, np.uint32)
+        for a, b, n in zip(first.tolist(), second.tolist(), times.tolist()):
+            want[a, b] += n
+        batches.append(pa.RecordBatch.from_pylist([{"a": first.tobytes(), "b": second.tobytes(), "c": times.tobytes()}]))
+    first, second, times = language_model._merged(iter(batches), "ab", "c")
+    assert list(zip(zip(first.tolist(), second.tolist()), times[:, 0].tolist())) == sorted(want.items())
+
+
 def test_token_files_return_what_the_tokenizer_gave(spark, odd):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library = Tokenizer.from_file(path)
