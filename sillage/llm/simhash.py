@@ -24,6 +24,7 @@ from sillage.llm.words import buffers
 
 SAMPLE = 4000  # fingerprints that the plan's cost estimate looks at; results do not depend on it
 BLOCK = 4096  # fingerprints compared in one task step; larger blocks are cut into pairs of tiles
+BROADCAST_ROWS = 1_000_000  # row numbers sent to every executor at most (some 30 MB)
 ROW_COST, PAIR_COST = 1.5e-6, 3e-9  # seconds to shuffle a probe and to compare two fingerprints
 
 
@@ -182,6 +183,21 @@ def connected(links: DataFrame) -> DataFrame:
         edges = saved(small.union(least).distinct(), "links")
 
 
+def _marked(documents: DataFrame, text: str, doc_id: str, shingle: int, leave_out: tuple[str, ...]) -> DataFrame:
+    """Each row as ``document`` with its ``id``, a distinct number ``row`` and its fingerprint ``print``."""
+    return saved(documents.select(as_document(documents, leave_out), F.col(doc_id).alias("id"),
+                                  F.monotonically_increasing_id().alias("row"),
+                                  _fingerprints(shingle)(F.col(text)).alias("print")), "fingerprints")
+
+
+def _placed(found: DataFrame, distance: int) -> DataFrame:
+    """Each fingerprint's group (``root``), and ``first``: the least (no id, id, row) among its own rows."""
+    nodes = saved(found.groupBy("print").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first")),
+                  "distinct_fingerprints")
+    roots = connected(close_pairs(nodes.select("print"), distance))
+    return nodes.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
+
+
 def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4,
                     distance: int = 4, leave_out: tuple[str, ...] = ()) -> DataFrame:
     """Groups documents whose fingerprints chains of links connect.
@@ -194,22 +210,23 @@ def near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc
     (the group's smallest fingerprint, which no other group has) and
     ``component_id``, the smallest id in the group (null if it has none).
     """
-    found = saved(documents.select(as_document(documents, leave_out), F.col(doc_id).alias("id"),
-                                   F.monotonically_increasing_id().alias("row"),
-                                   _fingerprints(shingle)(F.col(text)).alias("print")), "fingerprints")
-    nodes = saved(found.groupBy("print").agg(F.min("id").alias("first")), "distinct_fingerprints")
-    roots = connected(close_pairs(nodes.select("print"), distance))
-    placed = nodes.join(roots.withColumnRenamed("node", "print"), "print", "left").withColumn("root", F.coalesce("root", "print"))
-    groups = placed.groupBy("root").agg(F.min("first").alias("component_id"))
+    found = _marked(documents, text, doc_id, shingle, leave_out)
+    placed = _placed(found, distance)
+    groups = placed.groupBy("root").agg(F.min("first")["id"].alias("component_id"))
     return (found.join(placed.join(groups, "root").select("print", "root", "component_id"), "print")
             .select("document", "row", "print", "root", "component_id"))
 
 
-def one_of_each(documents: DataFrame, **settings) -> DataFrame:
+def one_of_each(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 4,
+                distance: int = 4) -> DataFrame:
     """The input rows, one of each near-duplicate group: the smallest id, and of its rows the first read.
 
     Ids may be missing or repeated: groups are told apart by their fingerprints.
+    Which rows go is found from numbers alone; the texts take part in no join
+    unless more than ``BROADCAST_ROWS`` rows go.
     """
-    found = saved(near_duplicates(documents, **settings), "near_duplicates")
-    first = found.groupBy("root").agg(F.min(F.struct(F.col("document.doc_id").isNull(), "document.doc_id", "row")).alias("f"))
-    return found.join(first.select(F.col("f.row").alias("row")), "row", "left_semi").select("document.*")
+    found = _marked(documents, text, doc_id, shingle, ())
+    kept = _placed(found, distance).groupBy("root").agg(F.min("first")["row"].alias("row"))
+    spare = saved(found.select("row").join(kept, "row", "left_anti"), "spare_rows")
+    few = spare.count() <= BROADCAST_ROWS
+    return found.join(F.broadcast(spare) if few else spare, "row", "left_anti").select("document.*")
