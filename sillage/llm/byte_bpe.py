@@ -57,13 +57,14 @@ class Transducer:
         self.edges: tuple[dict, dict] = {}, {}
         self.parts: dict[bytes, list[bytes]] = {}
         self.pairs: dict[tuple[int | None, int], bool] = {}
+        self.steps: dict[int, tuple[int, int, bool]] = {}  # by state * 256 + byte
         self.restart()
 
     def restart(self) -> None:
         """Forgets all states but the first."""
         start = ((None, 0),)
         self.numbers, self.states = {start: 0}, [start]
-        self.steps: dict[int, tuple[int, int, bool]] = {}  # by state * 256 + byte
+        self.steps.clear()
         if len(self.pairs) > 2 * STATE_LIMIT:
             self.pairs.clear()
 
@@ -126,18 +127,21 @@ class Transducer:
             if self.children[node]:
                 threads.append((before, node))
         after = (*threads, (ended, 0))
+        full = len(self.states) > STATE_LIMIT
+        if full:
+            self.restart()
         number = self.numbers.setdefault(after, len(self.states))
         if number == len(self.states):
             self.states.append(after)
-        found = self.steps[state << 8 | byte] = number, ended, not threads
+        found = number, ended, not threads
+        if not full:
+            self.steps[state << 8 | byte] = found
         return found
 
     def encode(self, piece: bytes) -> list[int]:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) > STATE_LIMIT:
-            self.restart()
         out: list[int] = []
         ended: list[int] = []
         state, known = 0, self.steps.get

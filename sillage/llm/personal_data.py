@@ -63,7 +63,7 @@ def well_formed(text: str) -> list[tuple[int, int, int]]:
         after = domain.end() if domain else at + 1
         at = text.find("@", after)
     for m in IP.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split("."))):
             found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14:

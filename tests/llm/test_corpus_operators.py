@@ -113,6 +113,17 @@ def test_byte_bpe_equals_the_library(spark, odd):
     assert back.where("back <> coalesce(text, '')").count() == 0
 
 
+def test_tables_stay_small_within_one_long_word(monkeypatch):
+    monkeypatch.setattr(byte_bpe, "STATE_LIMIT", 500)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        coder = byte_bpe.ByteBPE(file.read())
+    ranks = {token: i for i, token in coder.tokens.items()}
+    library = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    word = "".join(random.Random(8).choices("etaoinshrdlu", k=50_000))
+    assert np.frombuffer(coder.encode(word), "<u4").tolist() == library.encode_ordinary(word)
+    assert len(coder.words.transducer.states) <= 502
+
+
 def test_rules_equal_plain_patterns_and_repeats_are_added(spark, odd):
     text = "call +1 (988) 555-2485 or 988 555-2485; id 12345678; x_y.7@mail.example.org, x_y.7, 1.2.3.4.5 300.1.1.1 or 4111 1111 1111 1111"
     documents = odd.union(table(spark, [text, "988 555-2485 alone"], 100))
@@ -127,6 +138,12 @@ def test_rules_equal_plain_patterns_and_repeats_are_added(spark, odd):
     assert {r.doc_id: r.m for r in masked.collect()}[100].startswith("call <PHONE> or <PHONE>; id 12345678; <EMAIL>")
 
 
+def test_addresses_of_any_length_are_read():
+    # Made-up addresses whose first part is far longer than Python reads as one number.
+    texts = ["0" * 5000 + "1.1.1.1", "9" * 5000 + ".1.1.1", "0" * 5000 + ".0.0.0"]
+    assert [[(s, k, e) for s, k, e in personal_data.well_formed(t) if k == 1] for t in texts] == [[(0, 1, 5007)], [], [(0, 1, 5006)]]
+
+
 def test_numbers_are_judged_without_rule_matches_beside_them(spark):
     # All numbers and addresses are made up for the test.
     phones = [f"call +1 988 555 {n}" for n in range(1000, 1200)]
