@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillage.llm import chat, language_model, main_text, personal_data, quality, token_files, toxicity
+from sillage.llm import chat, language_model, lexical_search, main_text, merkle, mixing, personal_data, quality, token_files, toxicity
 from sillage.llm.byte_bpe import ByteBPEColumns
 from sillage.llm.decontamination import find_overlaps
 from sillage.llm.simhash import near_duplicates
@@ -125,3 +125,40 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url", "html")
     return main_text.extract(pages, leave_out=("html",)).select(
         "document.page_id", "document.url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest of each document, its proof under the corpus root, and whether the proof holds.
+
+    One more character is claimed for a seventh of the documents, whose proofs
+    must then fail.
+    """
+    documents = read_table(spark, tables_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = merkle.row_digest([F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns])
+    claimed = documents.select(*columns, F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0, changed).alias("claimed"))
+    proven = merkle.manifest(claimed, columns, "lang", "doc_id", leave_out=("source", "lang", "n_chars", "text"))
+    subroot = merkle.folded(F.coalesce("document.claimed", "leaf"), F.col("index"), F.col("width"), F.col("proof"))
+    found = proven.withColumn("folded", merkle.folded(subroot, F.col("tree_index"), F.col("trees"), F.col("tree_proof")))
+
+    def text(data):
+        return F.lower(F.hex(data))
+    return found.select(
+        "document.doc_id", *[text(F.col(c)).alias(c) for c in ("leaf", "subroot", "root")],
+        F.sha2(text(F.concat("proof", "tree_proof")), 256).alias("proof_sha256"),
+        text(F.col("folded")).alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that weighs the sources 5, 2 and 1 in turn."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    mix = mixing.mix_sources(documents, (5, 2, 1), texts=False, leave_out=("source", "text"))
+    taken = mix.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    return mix.documents.join(taken, "row", "left").select(
+        "document.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that share most with each benchmark item."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return lexical_search.search(documents, read_table(spark, tables_dir, "benchmark"))
