@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sillage.llm.places import group_key, numbered
 from sillage.llm.storage import as_document, saved
 
-NODE = ["tree", "index", "width", "digest"]  # width: number of nodes on this level of the tree
+BROADCAST_TREES = 50_000  # trees whose roots are sent to every executor at most (some 20 MB)
 
 
 def digest(data: Column) -> Column:
@@ -107,4 +107,7 @@ def manifest(rows: DataFrame, columns: list[str], tree: str, order: str, arity:
     trees = proven(above, arity).select(
         F.col("name").alias("tree"), F.col("digest").alias("subroot"), F.col("index").alias("tree_index"),
         F.col("width").alias("trees"), F.col("proof").alias("tree_proof")).crossJoin(F.broadcast(top))
-    return proven(within, arity).withColumnRenamed("digest", "leaf").join(trees, "tree").drop("tree")
+    trees = saved(trees, "trees")
+    few = trees.count() <= BROADCAST_TREES
+    return (proven(within, arity).withColumnRenamed("digest", "leaf")
+            .join(F.broadcast(trees) if few else trees, "tree").drop("tree"))
