@@ -233,6 +233,12 @@ def ride_demand_by_cluster_hour(spark: SparkSession, tables_dir: str) -> DataFra
         F.count(F.lit(1)).alias("pickups"))
 
 
+def cluster_town_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The towns of each location cluster with what they earn, best first, to call clusters by their towns."""
+    sales = _located(spark, tables_dir).where(in_range(F.col("lon"), F.col("lat")))
+    return loc.revenue_by_town(cl.assign_clusters(sales, saved_model(spark, tables_dir)), read_table(spark, tables_dir, "towns"))
+
+
 def cluster_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the saved model's centres move when fitted to the recent rides; the model stays as it is."""
     recent = cl.training_points(read_table(spark, tables_dir, "rides_recent"))
