@@ -82,8 +82,8 @@ def trip_distance(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Col
 def trip_fare(rate: Column, distance: Column) -> Column:
     """Rate per km times the already rounded distance, half-up to 2 places.
 
-    Rates count to 12 decimal places; a fare or rate beyond the result type
-    gives null and fails nothing else.
+    Rates count to 12 decimal places, those of 10^13 and more to 3; only a
+    fare beyond the result type gives null, and fails nothing else.
     """
-    exact = rate.try_cast("decimal(25,12)") * distance.try_cast("decimal(12,3)")
-    return F.round(exact, 2).try_cast("decimal(18,2)")
+    km = distance.try_cast("decimal(12,3)")
+    return F.coalesce(*[F.round(rate.try_cast(kind) * km, 2).try_cast("decimal(18,2)") for kind in ("decimal(25,12)", "decimal(26,3)")])

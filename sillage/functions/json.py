@@ -23,10 +23,12 @@ def parse(text: Column) -> Column:
     """Parses JSON text into a variant; malformed text, or text after the value, gives null.
 
     The parser alone stops after the first value, so the text is read as the
-    first of two list items, of which the second must be found too.
+    first of two list items. The second is the text's own hash, which no text
+    that closes the list early can bring along.
     """
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]'))).try_cast("array<variant>")
-    whole = F.filter(F.array(items), lambda x: F.size(x) == 2)
+    mark = F.xxhash64(text)
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark, F.lit("]"))).try_cast("array<variant>")
+    whole = F.filter(F.array(items), lambda x: (F.size(x) == 2) & (F.get(x, F.lit(1)).try_cast("bigint") == mark))
     return F.get(F.get(whole, F.lit(0)), F.lit(0))
 
 

@@ -12,7 +12,7 @@ from sillage.operators import located as loc
 from sillage.operators.mart import refresh_revenue
 from sillage.session import model_registry, run_dir
 from sillage.sinks.files import bucket_export, ndjson_sink, write_by_outcome
-from sillage.sinks.tables import table_append
+from sillage.sinks.tables import TableLoads
 from sillage.sources.files import ndjson_scan
 from sillage.sources.tables import read_table
 
@@ -271,18 +271,17 @@ def cluster_count_selection(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def located_sales_batch_load(spark: SparkSession, tables_dir: str, table: str = "located_sales") -> DataFrame:
-    """Writes located sales as NDJSON, bulk-appends the files to a declared table, returns the rows gained.
+    """Writes located sales as NDJSON, bulk-appends the files to a named table, returns the rows it gained.
 
-    The load reads the files with the declared schema and appends them to
-    the named table in one job; the call returns when the job has finished
-    and raises if it failed. The rows gained are those tagged with this load's
-    id.
+    The table may exist; else it is created. The load reads the files with the
+    declared schema; the call returns when the rows are in the table and
+    raises if the load failed.
     """
     base = run_dir(spark, "located_sales_batch_load")
     files = ndjson_sink(read_table(spark, tables_dir, "ventes_geo"), f"{base}/files")
-    load_id = base.rsplit("/", 1)[-1]
-    table_append(ndjson_scan(spark, files, LOCATED_SALE_DDL), table, LOCATED_SALE_DDL, f"{base}/table", load_id)
-    return spark.table(table).where(F.col("load_id") == load_id).drop("load_id")
+    loads, name = TableLoads(spark, table, LOCATED_SALE_DDL, f"{base}/table"), base.rsplit("/", 1)[-1]
+    loads.append(ndjson_scan(spark, files, LOCATED_SALE_DDL), name)
+    return loads.read(name)
 
 
 def located_sales_bucket_export(spark: SparkSession, tables_dir: str) -> DataFrame:

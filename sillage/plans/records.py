@@ -105,7 +105,7 @@ def rule_fire_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def order_routing(spark: SparkSession, tables_dir: str, topic: str = "commandes") -> DataFrame:
     """Routes order records: local ones are written as files named by time, others are published.
 
-    Local records are written as JSON under a folder per file name; the
+    Local records are written as one JSON file each, in a folder per file name; the
     others are published as JSON messages carrying client name, city and a
     timestamp. Both outputs come from one routed, written table, so routing
     runs once.
@@ -114,7 +114,7 @@ def order_routing(spark: SparkSession, tables_dir: str, topic: str = "commandes"
     routed = rec.route_orders(_records(spark, tables_dir))
     written = write_by_outcome(routed, f"{base}/routed", "route")
     local = written.where(F.col("route") == "local")
-    local.select("file_name", "body").write.mode("append").partitionBy("file_name").text(f"{base}/local")
+    local.select("file_name", "body").write.option("maxRecordsPerFile", 1).partitionBy("file_name").text(f"{base}/local")
     outgoing = written.where(F.col("route") == "publish")
     publish(as_messages(outgoing, topic, F.col("message")), {"path": f"{base}/topics"})
     return written.select("record_id", "route", "file_name", "nomclient", "ville")

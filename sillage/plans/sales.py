@@ -184,7 +184,7 @@ def csv_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_dir(spark, "csv_export")
     df = read_table(spark, tables_dir, "ventes")
     csv_sink(df, folder)
-    return csv_scan(spark, folder, schema=df.schema)
+    return csv_scan(spark, folder, schema=df.schema, line_breaks=True)
 
 
 def sales_reports_from_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -200,8 +200,9 @@ def sales_reports_from_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bind_sale_schema(spark: SparkSession, path: str) -> DataFrame:
-    """Reads sale CSV files with inferred types and binds them to the declared sale schema."""
-    return bind_schema(csv_scan(spark, path), SALE_SCHEMA)
+    """Reads sale CSV files as text, so that no value changes on the way, and binds them to the declared sale schema."""
+    prepare(spark)
+    return bind_schema(spark.read.options(**CSV_READ_OPTIONS).csv(path), SALE_SCHEMA)
 
 
 def scan_sale_csv(spark: SparkSession, path: str) -> DataFrame:

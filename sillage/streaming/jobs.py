@@ -9,6 +9,8 @@ readers state the job's current result from what it wrote.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from sillage.operators import documents as D
 from sillage.operators import trips as T
 from sillage.operators.clustering import Clusters
 from sillage.operators.located import with_coordinates
+from sillage.sinks.tables import TableLoads
 from sillage.streaming.runner import ChangeLog, Snapshots, compact, each_batch, run_until_caught_up
 
 
@@ -59,31 +62,23 @@ def insert_into_table(source: DataFrame, table: str, folder: str, errors: str, c
                       required=("event_id", "ingested_at")) -> DataFrame:
     """Appends each micro-batch to a named table, reporting rows it refuses.
 
-    The table is partitioned by batch id and each batch writes only its own
-    partition folder, replacing what an earlier attempt of the same batch
-    wrote, so a batch retried after a failure is not inserted twice. Rows
-    missing a required column are written with their error to ``errors``
-    instead of being dropped silently.
+    The table may exist already and needs the stream's columns only; else it
+    is created in ``folder``. Each batch is a named load, so one retried after
+    a failure is not inserted twice. Rows missing a required column are
+    written with their error to ``errors`` instead of being dropped silently.
     """
-    spark = source.sparkSession
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema.fields)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}, batch_id BIGINT) USING parquet "
-              f"PARTITIONED BY (batch_id) LOCATION '{folder}'")
-    missing = None
-    for name in required:
-        check = F.when(F.col(name).isNull(), F.lit(f"{name} is null"))
-        missing = check if missing is None else F.coalesce(missing, check)
-    inserted_log, refused_log = ChangeLog(folder), ChangeLog(errors)
+    loads, refused_log = TableLoads(source.sparkSession, table, columns, folder), ChangeLog(errors)
+    stream = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
+    missing = F.coalesce(*[F.when(F.col(name).isNull(), F.lit(f"{name} is null")) for name in required])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         marked = batch.withColumn("error", missing)
-        inserted_log.write(marked.where(F.col("error").isNull()).drop("error"), batch_id)
+        loads.append(marked.where(F.col("error").isNull()).drop("error"), f"{stream}-{batch_id}")
         refused_log.write(marked.where(F.col("error").isNotNull()), batch_id)
 
     run_until_caught_up(source.writeStream.foreachBatch(each_batch(handle)), checkpoint)
-    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    spark.catalog.refreshTable(table)
-    return spark.table(table).drop("batch_id")
+    return source.sparkSession.table(table)
 
 
 # ---------------------------------------------------------- running totals

@@ -3,10 +3,11 @@
 import json
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from sillage.sinks.files import bucket_export, write_by_outcome
-from sillage.sinks.tables import table_append
+from sillage.sinks.tables import TableLoads
 from sillage.sinks.topics import as_messages, json_value, publish, publish_stream
 from sillage.sources.files import json_document_scan, ndjson_scan
 from sillage.sources.tables import table_scan
@@ -36,14 +37,41 @@ def test_topic_publish_batch_and_stream(spark, tmp_path):
     assert sorted(r.value for r in read_topic(spark, "copie", out).collect()) == sorted(r.value for r in batch)
 
 
-def test_table_append_and_scan(spark, tmp_path):
-    ddl = "event_id BIGINT, location STRING, prix DOUBLE, typeproduit STRING, agent_timestamp STRING"
-    spark.sql("DROP TABLE IF EXISTS appended_sales_test")
-    table_append(_sales(spark), "appended_sales_test", ddl, str(tmp_path / "t"), load_id="a")
-    table_append(_sales(spark), "appended_sales_test", ddl, str(tmp_path / "t"), load_id="b")
-    scanned = table_scan(spark, "appended_sales_test")
-    assert scanned.count() == 4
-    assert scanned.where("load_id = 'b'").count() == 2
+SALES_DDL = "event_id BIGINT, location STRING, prix DOUBLE, typeproduit STRING, agent_timestamp STRING"
+
+
+@pytest.mark.parametrize("partitioned", ["", "PARTITIONED BY (typeproduit)"])
+def test_loads_enter_an_existing_table_once(spark, tmp_path, partitioned):
+    spark.sql("DROP TABLE IF EXISTS loaded_sales_test")
+    spark.sql(f"CREATE TABLE loaded_sales_test ({SALES_DDL}) USING parquet {partitioned} LOCATION '{tmp_path / 't'}'")
+    _sales(spark).select(*spark.table("loaded_sales_test").columns).write.insertInto("loaded_sales_test")
+    loads = TableLoads(spark, "loaded_sales_test", SALES_DDL, str(tmp_path / "other"))
+    loads.append(_sales(spark), "a")
+    loads.append(_sales(spark), "a")
+    loads.append(_sales(spark).limit(1), "b")
+    loads.append(_sales(spark).limit(0), "c")
+    assert table_scan(spark, "loaded_sales_test").count() == 5
+    assert [loads.read(name).count() for name in "abcd"] == [2, 1, 0, 0]
+    assert sorted(r.event_id for r in loads.read("a").collect()) == sorted(r.event_id for r in _sales(spark).collect())
+
+
+def test_a_load_that_stopped_halfway_is_finished(spark, tmp_path, monkeypatch):
+    spark.sql("DROP TABLE IF EXISTS halted_sales_test")
+    loads = TableLoads(spark, "halted_sales_test", SALES_DDL, str(tmp_path / "t"))
+    path, moved = loads._path, []
+
+    def stops(text):
+        if "/_loads/" not in text and text.endswith(".parquet"):
+            moved.append(text)
+            if len(moved) == 2:
+                raise ConnectionError("the job dies while its files enter the table")
+        return path(text)
+    monkeypatch.setattr(loads, "_path", stops)
+    with pytest.raises(ConnectionError):
+        loads.append(_sales(spark).repartition(2), "a")
+    monkeypatch.undo()
+    loads.append(_sales(spark).repartition(2), "a")
+    assert table_scan(spark, "halted_sales_test").count() == 2
 
 
 def test_json_document_scan_unnests_arrays(spark, tmp_path):

@@ -8,6 +8,9 @@ from sillage.functions import json as J
 from sillage.functions.text import decimal_comma_number
 from sillage.functions.time import parse_timestamp_any
 from sillage.operators.invoices import clean_invoices
+from sillage.plans import records
+from sillage.plans import sales as sales_plans
+from sillage.sinks.files import csv_sink
 from sillage.streaming import jobs
 
 
@@ -17,9 +20,9 @@ def _each(spark, values, column, kind="string"):
 
 
 def test_text_after_a_json_value_is_refused(spark):
-    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1},{"b":2}', '{"a":1}]', "", None]
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1},{"b":2}', '{"a":1}]', '{"a":1},2]', '{"a":1},"end"]', "", None]
     got = _each(spark, texts, lambda v: J.parse_object(v).isNotNull())
-    assert got == [True, True, False, False, False, False, False]
+    assert got == [True, True] + [False] * 7
 
 
 def test_only_plain_numbers_are_read(spark):
@@ -30,7 +33,7 @@ def test_only_plain_numbers_are_read(spark):
 
 def test_small_and_huge_fares(spark):
     got = _each(spark, [0.0000054, 2.0, 1e13, 1e300], lambda v: geo.trip_fare(v, F.lit("944.494").cast("decimal(12,3)")), "double")
-    assert [float(x) if x is not None else None for x in got] == [0.01, 1888.99, None, None]
+    assert [float(x) if x is not None else None for x in got] == [0.01, 1888.99, 9444940000000000.0, None]
 
 
 def test_large_invoice_keeps_its_total(spark):
@@ -39,6 +42,33 @@ def test_large_invoice_keeps_its_total(spark):
     assert clean_invoices(df).first().price_ttc == pytest.approx(14814814681.8)
 
 
+def test_large_tax_rates_keep_the_total(spark):
+    df = spark.createDataFrame([(1, "c", "10,5", "1000", None), (2, "c", "1,05", "0", None)],
+                               "facture_id long, id_client string, price_htt string, tva string, date_transaction string")
+    assert [r.price_ttc for r in clean_invoices(df).orderBy("facture_id").collect()] == [10510.5, 1.1]
+
+
+def test_text_comes_back_from_csv_as_it_was(spark, tmp_path):
+    rows = [(1, "2024-03-01", "two\nlines, \"quoted\"", 1.5, 1, "007"), (2, None, "", None, None, " 1e3 ")]
+    sales = spark.createDataFrame(rows, "line_id long, date string, produit string, prix double, quantite int, vendeur string")
+    sales.write.parquet(str(tmp_path / "ventes.parquet"))
+    assert sorted(map(tuple, sales_plans.csv_export(spark, str(tmp_path)).collect())) == rows
+    csv_sink(sales.where("line_id = 2").union(sales.where("line_id = 1").withColumn("produit", F.lit("0"))), str(tmp_path / "csv"))
+    assert sorted(r.vendeur for r in sales_plans.bind_sale_schema(spark, str(tmp_path / "csv")).collect()) == [" 1e3 ", "007"]
+
+
+def test_each_local_order_is_a_file_of_its_own(spark, tmp_path, monkeypatch):
+    bodies = ['{"destination": "local", "nom": "%s"}' % n for n in "abc"] + ['{"destination": "x"}']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "record_id long, body string")
+    rows = rows.withColumn("received_at", F.lit("2024-03-01").cast("timestamp")).withColumn("patternprocess", F.lit("")).withColumn(
+        "fields", F.lit("nom"))
+    rows.coalesce(1).write.parquet(str(tmp_path / "flow_records.parquet"))
+    monkeypatch.setattr(records, "run_dir", lambda _, job: str(tmp_path / "work"))
+    records.order_routing(spark, str(tmp_path))
+    files = list((tmp_path / "work").glob("**/local/file_name=*/*.txt"))
+    assert sorted(f.read_text() for f in files) == [b + "\n" for b in bodies[:3]]
+
+
 def test_any_number_of_milliseconds(spark):
     texts = ["0001709251200000000"[3:], "00000001709251200000", "9" * 30]
     got = _each(spark, texts, lambda v: parse_timestamp_any(v).cast("double"))

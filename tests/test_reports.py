@@ -31,6 +31,18 @@ def test_gaps_do_not_depend_on_chunks(spark):
         assert sorted((r.first_missing, r.last_missing) for r in offset_gaps(df, chunk).collect()) == [(5, 8), (11, 4_999_999_999)]
 
 
+def test_sales_after_a_run_in_the_middle_of_a_week_count(spark, tmp_path):
+    def sales(*rows):
+        return spark.createDataFrame([(i, "tv", 10.0, "2024-03-04T08:00:00Z", at) for i, at in rows],
+                                     "event_id long, typeproduit string, prix double, agent_timestamp string, at string").select(
+            "*", F.to_timestamp("at").alias("ingested_at"))
+    monday, wednesday = (1, "2024-03-04 09:00:00"), (2, "2024-03-06 09:00:00")
+    assert [r.sales for r in refresh_revenue(sales(monday), str(tmp_path)).collect()] == [1]
+    everything = sales(monday, (3, "2024-03-04 09:00:00"), wednesday, (1, "2024-03-06 10:00:00"))
+    for _ in range(2):
+        assert [(r.sales, r.revenue, r.updates) for r in refresh_revenue(everything, str(tmp_path)).collect()] == [(3, 30.0, 2)]
+
+
 def test_refresh_goes_on_where_it_stopped(spark, tables, tmp_path):
     sales = spark.read.parquet(f"{tables}/ventes_geo.parquet")
     early = sales.where("ingested_at < '2024-03-11'")
