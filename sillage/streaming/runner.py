@@ -96,41 +96,75 @@ def _highest(spark: SparkSession, folder: str, name: str) -> int:
 
 
 class Snapshots:
-    """Compacted states of a change log, one folder per compaction (``through=<last batch>``)."""
+    """The latest row per key of a change log, in buckets by a hash of the key.
 
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
+    A compaction writes new files for the buckets that its batches touch and
+    leaves all others alone. A list per compaction (``lists/through=<last
+    batch>``) names the compaction that wrote each bucket last; a compaction
+    counts once its list is written. When buckets outgrow ``bucket_rows``
+    their number is doubled as often as needed, and all are written anew.
+    """
 
-    def latest(self, spark: SparkSession) -> tuple[DataFrame | None, int]:
-        """The most recent snapshot and the last batch it includes (None, -1 when there is none)."""
-        through = _highest(spark, self.folder, "through")
-        if through < 0:
-            return None, -1
-        return spark.read.parquet(f"{self.folder}/through={through}"), through
+    def __init__(self, folder: str, bucket_rows: int = 1_000_000):
+        self.folder, self.bucket_rows = folder.rstrip("/"), bucket_rows
 
-    def write(self, df: DataFrame, through: int) -> DataFrame:
-        """Writes a snapshot that includes batches up to ``through`` and returns a reader over it."""
-        path = f"{self.folder}/through={through}"
-        df.write.mode("overwrite").parquet(path)
-        return df.sparkSession.read.parquet(path)
+    def list(self, spark: SparkSession) -> tuple[dict[int, tuple[int, int]], int, int]:
+        """Per bucket the compaction that wrote it and its rows; the number of buckets; the last batch (-1: none)."""
+        through = _highest(spark, f"{self.folder}/lists", "through")
+        if through < 0:
+            return {}, 0, -1
+        found = spark.read.parquet(f"{self.folder}/lists/through={through}").collect()
+        return {r.bucket: (r.written, r.rows) for r in found if r.rows}, found[0].buckets, through
+
+    def read(self, spark: SparkSession, written: dict[int, tuple[int, int]]) -> DataFrame | None:
+        """The rows of the given buckets (None: there are none)."""
+        paths = [f"{self.folder}/rows/through={through}/bucket={bucket}" for bucket, (through, _) in written.items()]
+        return spark.read.parquet(*paths) if paths else None
+
+    def write(self, rows: DataFrame, kept: dict[int, tuple[int, int]], buckets: int, through: int) -> dict[int, tuple[int, int]]:
+        """Writes buckets (column ``bucket``) beside those ``kept`` and lists them all."""
+        spark, path = rows.sparkSession, f"{self.folder}/rows/through={through}"
+        rows.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
+        new = {} if _is_empty(spark, path) else {
+            r.bucket: (through, r["count"]) for r in spark.read.parquet(path).groupBy("bucket").count().collect()}
+        listed = {**kept, **new}
+        table = [(bucket, buckets, *of) for bucket, of in listed.items()] or [(0, buckets, through, 0)]
+        spark.createDataFrame(table, "bucket int, buckets int, written int, rows long").coalesce(1).write.mode("overwrite").parquet(
+            f"{self.folder}/lists/through={through}")
+        return listed
+
+
+def _is_empty(spark: SparkSession, path: str) -> bool:
+    try:
+        return not spark.read.parquet(path).inputFiles()
+    except AnalysisException:
+        return True
 
 
 def compact(spark: SparkSession, log: ChangeLog, snapshots: Snapshots, key: list[str], order: str,
             schema=None) -> DataFrame:
     """The latest row per key over a change log, maintained incrementally.
 
-    The previous snapshot is merged with the batches written after it only
-    (a filter on the batch partition, so older batches are not read again);
-    ``max_by`` keeps the row with the highest ``order`` per key and merges
-    map-side. The result is written as a new snapshot, which also cuts the
-    lineage, and returned.
+    Only the batches written since the last compaction are read, and of the
+    earlier rows only the buckets that these batches touch; ``max_by`` keeps
+    the row with the highest ``order`` per key and merges map-side.
     """
-    previous, through = snapshots.latest(spark)
+    written, buckets, through = snapshots.list(spark)
     last = log.last_batch(spark)
-    if previous is not None and last <= through:
-        return previous
-    newer = log.read(spark, schema).where(F.col("batch_id") > through)
-    rows = newer if previous is None else previous.unionByName(newer)
-    values = [c for c in rows.columns if c not in key]
-    current = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_row")).select(*key, "_row.*")
-    return snapshots.write(current, max(last, 0))
+    if last > through:
+        newer = log.read(spark, schema).where(F.col("batch_id") > through)
+        rows = newer.count() + sum(n for _, n in written.values())
+        wanted = max(buckets, 1)
+        while rows > wanted * snapshots.bucket_rows:
+            wanted *= 2
+        bucket = F.pmod(F.xxhash64(*key), F.lit(wanted)).cast("int")
+        touched = written if wanted != buckets else {
+            r.bucket: written[r.bucket] for r in newer.select(bucket.alias("bucket")).distinct().collect() if r.bucket in written}
+        earlier = snapshots.read(spark, touched)
+        rows = newer if earlier is None else earlier.unionByName(newer)
+        values = [c for c in rows.columns if c not in key]
+        current = rows.groupBy(*key).agg(F.max_by(F.struct(*values), order).alias("_row")).select(*key, "_row.*")
+        kept = {b: of for b, of in written.items() if b not in touched}
+        written = snapshots.write(current.withColumn("bucket", bucket), kept, wanted, last)
+    found = snapshots.read(spark, written)
+    return log.read(spark, schema).limit(0) if found is None else found
