@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillage.operators import documents as D
+from sillage.operators.clustering import centres_report, training_points
 from sillage.plans.located import saved_model
-from sillage.session import run_dir
+from sillage.session import model_registry, run_dir
 from sillage.sinks.topics import as_messages, json_value, publish
 from sillage.sources.tables import read_table, stream_table
 from sillage.sources.topics import read_topic
@@ -98,6 +99,15 @@ def cluster_revenue_stream(spark: SparkSession, tables_dir: str, folder: str | N
     return out.select("centroid", "typeproduit", "chiffre_affaire")
 
 
+def location_centres_stream(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Lets the saved location model's centres follow the recent rides day by day; older rides count ever less."""
+    base = folder or run_dir(spark, "location_centres_stream")
+    model = saved_model(spark, tables_dir)
+    sizes = centres_report(training_points(read_table(spark, tables_dir, "rides")), model).orderBy("centroid").collect()
+    return jobs.follow_centres(stream_table(spark, tables_dir, "rides_recent"), model, [r["size"] for r in sizes],
+                               model_registry(spark, tables_dir), "followed_location_clusters", f"{base}/days", f"{base}/checkpoint")
+
+
 def windowed_revenue_by_type(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Hourly revenue per product type on sender time, tolerating rows up to seven hours late.
 

@@ -10,15 +10,17 @@ readers state the job's current result from what it wrote.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sillage.functions.geo import in_range
 from sillage.functions.time import parse_timestamp_any
 from sillage.operators import documents as D
 from sillage.operators import trips as T
-from sillage.operators.clustering import Clusters
+from sillage.operators.clustering import Clusters, Followed, follow, save_model, with_centres
 from sillage.operators.located import with_coordinates
 from sillage.sinks.tables import TableLoads
 from sillage.streaming.runner import ChangeLog, Snapshots, compact, each_batch, run_until_caught_up
@@ -108,6 +110,41 @@ def cluster_revenue(source: DataFrame, model: PipelineModel, out: str, checkpoin
     return complete_totals(totals, out, checkpoint)
 
 
+FOLLOWED = ("day date, centroid int, old_lon double, old_lat double, old_weight double, rides bigint, sum_lon double, sum_lat double, "
+            "decay double")
+
+
+def follow_centres(source: DataFrame, model: PipelineModel, weights: Sequence[float], registry: str, name: str, out: str,
+                   checkpoint: str, decay: float = 0.5) -> DataFrame:
+    """Lets a location model's centres follow new points (``pickup_ts``, ``lon``, ``lat``) day by day.
+
+    Each batch writes the days it changed and then replaces the followed model,
+    kept as ``name``; the model it started from stays as it is. A batch that
+    is run again starts from the batches before it, so no point counts twice.
+    """
+    spark, log = source.sparkSession, ChangeLog(out)
+    points = source.where(in_range(F.col("lon"), F.col("lat"))).select(F.to_date("pickup_ts").alias("day"), "lon", "lat")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = log.read(spark, FOLLOWED).where(F.col("batch_id") < batch_id)
+        last = earlier.where(F.struct("day", "batch_id") == earlier.select(F.max(F.struct("day", "batch_id"))).scalar())
+        before = [Followed(*row) for row in last.drop("batch_id").orderBy("centroid").collect()]
+        changed = follow(batch, model, weights, before, decay)
+        log.write(spark.createDataFrame(changed, FOLLOWED), batch_id)
+        if changed:
+            save_model(with_centres(model, spark, [row.centre for row in changed[-len(weights):]]), registry, name)
+
+    run_until_caught_up(points.writeStream.foreachBatch(each_batch(handle)), checkpoint)
+    days = log.read(spark, FOLLOWED).groupBy("day", "centroid").agg(F.max_by(F.struct("*"), "batch_id").alias("r")).select("r.*")
+    kept = F.col("decay") * F.col("old_weight")
+    weight = kept + F.col("rides")
+
+    def centre(old, total):
+        return F.when(F.col("rides") == 0, F.col(old)).otherwise((kept * F.col(old) + F.col(total)) / weight)
+    return days.select("day", "centroid", "old_lon", "old_lat", "old_weight", "rides", centre("old_lon", "sum_lon").alias("lon"),
+                       centre("old_lat", "sum_lat").alias("lat"), weight.alias("weight"))
+
+
 def windowed_revenue(source: DataFrame, out: str, checkpoint: str, lateness: str = "7 hours",
                      width: str = "1 hour") -> DataFrame:
     """Revenue per product type and fixed event-time window, tolerating late rows.
