@@ -202,55 +202,50 @@ def consumer_lag(polls: DataFrame) -> DataFrame:
                          F.greatest(F.col("end_offset") - F.col("committed"), F.lit(0)).alias("lag"))
 
 
-def _end_history(ends: DataFrame, history: int, chunk_seconds: int) -> DataFrame:
-    """Each end row with the last ``history`` end rows of its topic partition up to it, oldest first.
-
-    Built inside chunks of poll time: a sliding window within the chunk gives
-    the recent rows, and rows near a chunk's start take the rest from the
-    tails of earlier chunks, carried over a per-chunk summary. No task orders
-    more than one chunk of one partition's polls.
-    """
-    part = ["topic", "partition"]
-    point = F.struct((F.unix_micros("poll_ts") / 1e6).alias("t"), F.col("end_offset").alias("e"))
-    chunked = ends.withColumn("chunk", F.floor(F.unix_seconds("poll_ts") / chunk_seconds))
-    within = Window.partitionBy(*part, "chunk").orderBy("poll_ts").rowsBetween(-(history - 1), 0)
-    chunked = chunked.withColumn("recent", F.collect_list(point).over(within))
-    tails = chunked.groupBy(*part, "chunk").agg(F.max_by("recent", "poll_ts").alias("tail"))
-    earlier = Window.partitionBy(*part).orderBy("chunk").rowsBetween(-(history - 1), -1)
-    carried = F.flatten(F.collect_list("tail").over(earlier))
-    context = tails.select(*part, "chunk", carried.alias("context"))
-    joined = chunked.join(context, [*part, "chunk"])
-    full = F.concat(F.col("context"), F.col("recent"))
-    keep = F.least(F.size(full), F.lit(history))
-    return joined.withColumn("history", F.slice(full, F.size(full) - keep + 1, keep)).drop("context", "recent")
-
-
-def consumer_lag_seconds(polls: DataFrame, history: int = 120, chunk_seconds: int = RUN_CHUNK_SECONDS) -> DataFrame:
+def _numbered_polls(ends: DataFrame, chunk_seconds: int) -> DataFrame:
+    """End rows with ``n``, their number within their topic partition, counted from chunk to chunk."""
+    part, chunk = ["topic", "partition"], F.floor(F.unix_seconds("poll_ts") / chunk_seconds)
+    rows = ends.withColumn("chunk", chunk)
+    sizes = rows.groupBy(*part, "chunk").agg(F.count("*").alias("rows"))
+    earlier = F.sum("rows").over(Window.partitionBy(*part).orderBy("chunk")) - F.col("rows")
+    within = F.row_number().over(Window.partitionBy(*part, "chunk").orderBy("poll_ts"))
+    return rows.withColumn("n", within).join(sizes.withColumn("earlier", earlier), [*part, "chunk"]).select(
+        "poll_ts", *part, "end_offset", (F.col("n") + F.col("earlier")).alias("n"))
+
+
+def consumer_lag_seconds(polls: DataFrame, history: int = 120, chunk_polls: int = 8640,
+                         chunk_seconds: int = RUN_CHUNK_SECONDS) -> DataFrame:
     """Time lag per group, topic partition and poll, read off the recent end-offset history.
 
     The last ``history`` end offsets of a topic partition (poll time at most
     p) are joined by straight lines; the lag is p minus the earliest time the
     line reaches the committed offset, 0 when the group is caught up, null
-    when the committed offset is older than the history. The history is built
-    once per end row and joined to the commits of that poll.
+    when the committed offset is older than the history.
+
+    End offsets never fall, so the line's crossing is found in one pass over
+    end rows and commits sorted by offset: it lies between the last end row
+    below the commit and the one after it. A pass covers ``chunk_polls`` polls
+    of one topic partition and the history of the first of them.
     """
-    with_history = _end_history(end_offsets(polls), history, chunk_seconds)
-    joined = committed_offsets(polls).join(with_history, ["poll_ts", "topic", "partition"])
-    c = F.col("committed")
-    hist = F.col("history")
-    j = F.array_position(F.transform(hist, lambda x: x["e"] >= c), True)  # 1-based, first point at or above c
-    at_j = F.element_at(hist, j.cast("int"))
-    before = F.element_at(hist, (j - 1).cast("int"))
-    p = F.unix_micros("poll_ts") / 1e6
-    crossing = before["t"] + (c - before["e"]) * (at_j["t"] - before["t"]) / (at_j["e"] - before["e"])
-    lag_s = (
-        F.when(c >= F.col("end_offset"), F.lit(0.0))
-        .when(j == 1, F.when(at_j["e"] == c, p - at_j["t"]))
-        .when(j > 1, p - crossing)
-    )
+    part, t, size = ["topic", "partition"], F.unix_micros("poll_ts") / 1e6, F.lit(max(chunk_polls, history))
+    ends = _numbered_polls(end_offsets(polls), chunk_seconds).withColumn("t", t)
+    chunks = [F.floor(F.col("n") / size), F.floor((F.col("n") + history - 1) / size)]
+    along = Window.partitionBy(*part, "chunk").orderBy("n")
+    ends = ends.withColumn("chunk", F.explode(F.array_distinct(F.array(*chunks)))).select(
+        "*", F.first(F.struct("t", "end_offset")).over(along.rowsBetween(-(history - 1), 0)).alias("oldest"),
+        F.struct("n", "t", "end_offset", F.lead("t").over(along).alias("next_t"), F.lead("end_offset").over(along).alias("next_end")).alias("end"))
+    commits = committed_offsets(polls).join(ends.where(F.col("chunk") == chunks[0]).drop("end"), ["poll_ts", *part])
+    both = commits.withColumn("offset", F.col("committed")).unionByName(
+        ends.withColumn("offset", F.col("end_offset")), allowMissingColumns=True)
+    by_offset = Window.partitionBy(*part, "chunk").orderBy("offset", F.col("end").isNotNull(), "n")
+    below = both.withColumn("below", F.last("end", ignorenulls=True).over(by_offset)).where(F.col("end").isNull())
+    c, p, b = F.col("committed"), F.col("t"), F.col("below")
+    crossing = b["t"] + (c - b["end_offset"]) * (b["next_t"] - b["t"]) / (b["next_end"] - b["end_offset"])
+    lag_s = (F.when(c >= F.col("end_offset"), F.lit(0.0))
+             .when(b["n"] > F.col("n") - history, p - crossing)
+             .when(F.col("oldest.end_offset") == c, p - F.col("oldest.t")))
     lag = F.greatest(F.col("end_offset") - c, F.lit(0))
-    return joined.select("poll_ts", "group_id", "topic", "partition", lag.alias("lag"),
-                         lag_s.cast("double").alias("lag_seconds"))
+    return below.select("poll_ts", "group_id", *part, lag.alias("lag"), lag_s.alias("lag_seconds"))
 
 
 def group_health(lags: DataFrame) -> DataFrame:
