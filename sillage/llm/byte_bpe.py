@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import gc
 import re
 from array import array
 from collections.abc import Iterator
@@ -25,7 +24,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sillage.llm.storage import no_cycle_search
+from sillage.llm.storage import give_back_memory, no_cycle_search
 
 # Pieces that are encoded separately: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -246,6 +245,7 @@ class ByteBPEColumns:
 
         @F.arrow_udf("binary")
         def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            give_back_memory()
             try:
                 for texts in batches:
                     with no_cycle_search():
@@ -254,7 +254,7 @@ class ByteBPEColumns:
             finally:
                 # The worker lives on for other work, which needs the memory of what was learned here.
                 _coder.cache_clear()
-                gc.collect()
+                give_back_memory()
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:

@@ -143,6 +143,8 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     hits = (found.select("row", F.inline("windows")).drop("fingerprint").join(by_window, "digest")
             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "length"))).alias("spans"),
                                 F.sort_array(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids")))
+    # Few documents have any: written first, they are known to be few and go to the texts, not the texts to them.
+    hits = saved(hits, "overlaps")
     none = F.array().cast("array<struct<start: int, length: int>>")
     return found.join(hits, "row", "left").select(
         "document", "n_words", F.coalesce(_covered(F.col("spans")), F.lit(0).cast("long")).alias("n_hit"),

@@ -171,14 +171,8 @@ def _labels(by_form: np.ndarray, by_neighbour: np.ndarray):
     return labels
 
 
-def find_personal_data(documents: DataFrame, text: str = "text", leave_out: tuple[str, ...] = ()) -> DataFrame:
-    """Adds ``spans`` to each row (``document``): what is personal data in the whole text.
-
-    A span has ``start``, ``kind`` (a number into ``KINDS``), ``end`` (in
-    characters, exclusive) and ``by_rule``; spans are sorted and those of
-    different kinds may overlap. Spans found by rule are always kept; the
-    random field adds others. Null and empty texts have none.
-    """
+def _judged(documents: DataFrame, text: str, leave_out: tuple[str, ...]):
+    """The rows (``document``) with their ``mentions``, and the function that labels these."""
     found = saved(documents.select(as_document(documents, leave_out),
                                    F.arrow_udf(_mentions, MENTIONS)(F.col(text)).alias("mentions")), "mentions")
     by_form, by_neighbour = np.zeros((FORMS, NONE + 1)), np.zeros((NONE + 1, NONE + 1))
@@ -188,24 +182,54 @@ def find_personal_data(documents: DataFrame, text: str = "text", leave_out: tupl
         by_form[form, kind] += n
         if before is not None:
             by_neighbour[before, kind] += n
-    together = _log_shares(by_neighbour) - _log_shares(by_neighbour.sum(0))
-    label = F.arrow_udf(_labels(_log_shares(by_form), together), "array<int>")(F.col("mentions"))
+    return found, _labels(_log_shares(by_form), _log_shares(by_neighbour) - _log_shares(by_neighbour.sum(0)))
+
+
+def find_personal_data(documents: DataFrame, text: str = "text", leave_out: tuple[str, ...] = ()) -> DataFrame:
+    """Adds ``spans`` to each row (``document``): what is personal data in the whole text.
+
+    A span has ``start``, ``kind`` (a number into ``KINDS``), ``end`` (in
+    characters, exclusive) and ``by_rule``; spans are sorted and those of
+    different kinds may overlap. Spans found by rule are always kept; the
+    random field adds others. Null and empty texts have none; repeated rows
+    are judged like any others.
+    """
+    found, labels = _judged(documents, text, leave_out)
     spans = F.zip_with("mentions", "labels", lambda m, k: F.struct(
         m["start"].alias("start"), k.alias("kind"), m["end"].alias("end"), (m["kind"] == k).alias("by_rule")))
-    return found.withColumn("labels", label).select(
+    return found.withColumn("labels", F.arrow_udf(labels, "array<int>")("mentions")).select(
         "document", F.sort_array(F.filter(spans, lambda s: s["kind"] != NONE)).alias("spans"))
 
 
+def _masked(text: str | None, spans: list[tuple[int, int, int]]) -> str | None:
+    if text is None or not spans:
+        return text
+    parts, done = [], 0
+    for start, kind, end in spans:
+        if start >= done:
+            parts += [text[done:start], f"<{KINDS[kind].upper()}>"]
+        done = max(done, end)
+    return "".join([*parts, text[done:]])
+
+
 def masked(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
     def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
-        out = []
-        for value, own in zip(texts, found):
-            value, parts, done = value.as_py(), [], 0
-            for span in own.as_py() or () if value is not None else ():
-                if span["start"] >= done:
-                    parts += [value[done:span["start"]], f"<{KINDS[span['kind']].upper()}>"]
-                done = max(done, span["end"])
-            out.append("".join([*parts, value[done:]]) if parts else value)
-        return pa.array(out, pa.string())
+        return pa.array([_masked(t.as_py(), [(s["start"], s["kind"], s["end"]) for s in own.as_py() or ()])
+                         for t, own in zip(texts, found)], pa.string())
     return F.arrow_udf(mask, "string")(text, spans)
+
+
+def mask_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
+    """The input rows with the personal data in ``text`` replaced by its kind, as :func:`masked` does.
+
+    Mentions are judged and replaced in one step, so each task needs one Python worker.
+    """
+    found, labels = _judged(documents, text, ())
+
+    def mask(texts: pa.Array, mentioned: pa.Array) -> pa.Array:
+        kinds = labels(mentioned)
+        return pa.array([_masked(t.as_py(), sorted((m["start"], k, m["end"]) for m, k in zip(own.as_py() or (), of.as_py()) if k != NONE))
+                         for t, own, of in zip(texts, mentioned, kinds)], pa.string())
+    new = F.arrow_udf(mask, "string")(F.col(f"document.`{text}`"), F.col("mentions"))
+    return found.select(*[new.alias(c) if c == text else F.col(f"document.`{c}`") for c in documents.columns])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 from collections.abc import Iterable
 from contextlib import contextmanager
@@ -9,6 +10,7 @@ from shutil import copyfileobj
 from tempfile import TemporaryFile
 
 import numpy as np
+import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +39,15 @@ def no_cycle_search():
         gc.enable()
 
 
+def give_back_memory() -> None:
+    """Returns freed memory to the system: a Python worker lives on after its task, beside others that need it."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
+
+
 def as_document(df: DataFrame, leave_out: tuple[str, ...] = ()):
     """The input row as one struct column named ``document``, without the named columns."""
     kept = [df[f"`{name}`"] for name in df.columns if name not in leave_out]

@@ -16,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sillage.llm.storage import as_document
+from sillage.llm.storage import as_document, give_back_memory
 from sillage.llm.words import FACTOR, PUNCTUATION, Words, mixed, words
 
 FEATURE_BITS = 22
@@ -104,8 +104,7 @@ def score(documents: DataFrame, model: Broadcast, text: str = "text", leave_out:
 
     Whole texts are scored; null and empty texts get the score of the bias alone.
     """
-    @F.arrow_udf("double")
-    def scores(texts: pa.Array) -> pa.Array:
+    def scored(texts: pa.Array) -> pa.Array:
         weights, out = model.value, []
         for found in words(texts, PUNCTUATION, STEM_BYTES):
             numbers, owners = _features(found)
@@ -116,4 +115,9 @@ def score(documents: DataFrame, model: Broadcast, text: str = "text", leave_out:
             out.append(1 / (1 + np.exp(-np.clip(sums + weights[BIAS], -30, 30))))
         return pa.array(np.concatenate(out) if out else np.zeros(0), pa.float64())
 
+    @F.arrow_udf("double")
+    def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(scored, batches)
+        give_back_memory()
+
     return documents.select(as_document(documents, leave_out), scores(F.col(text)).alias("score"))

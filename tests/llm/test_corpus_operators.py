@@ -136,6 +136,9 @@ def test_rules_equal_plain_patterns_and_repeats_are_added(spark, odd):
     masked = personal_data.find_personal_data(documents).select(
         "document.doc_id", personal_data.masked(F.col("document.text"), F.col("spans")).alias("m"))
     assert {r.doc_id: r.m for r in masked.collect()}[100].startswith("call <PHONE> or <PHONE>; id 12345678; <EMAIL>")
+    whole = personal_data.mask_personal_data(documents)
+    assert whole.columns == documents.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in whole.collect()) == sorted((str(r.doc_id), str(r.m)) for r in masked.collect())
 
 
 def test_addresses_of_any_length_are_read():
