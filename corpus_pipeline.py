@@ -37,11 +37,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces personal data in the texts by its kind."""
-    found = personal_data.find_personal_data(docs)
-    text = personal_data.masked(F.col("document.text"), F.col("spans"))
-    masked = found.select("document", text.alias("masked"))
-    changed = {"text": F.col("masked"), "n_chars": F.char_length("masked").cast("long")}
-    return masked.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
+    return personal_data.mask_personal_data(docs).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
