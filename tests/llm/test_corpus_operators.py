@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -258,6 +259,24 @@ def test_main_text_leaves_out_what_surrounds_the_article(spark):
     assert texts[1] == texts[2] == texts[4] == ""
 
 
+def test_neighbours_place_blocks_that_no_name_tells(spark):
+    long = prose(5, 80)
+    learn = f"<nav><p>Home<p>News<p>Help</nav><article><p>{long}<p>{long}<p>{long}</article>"
+    pages = [(i, learn) for i in range(20)] + [(20, f"<p>{long}<p>Yes.<p>{long}"), (21, "<p>Yes.")]
+    found = main_text.extract(spark.createDataFrame(pages, "page_id long, html string"))
+    texts = {r.page_id: r.text for r in found.select("document.page_id", "text").collect()}
+    assert texts[0] == "\n".join([long] * 3)
+    assert texts[20] == f"{long}\nYes.\n{long}" and texts[21] == ""
+
+
+@pytest.mark.parametrize("page", ["<a " * 100_000, "<b>" * 100_000 + "</i>" * 100_000, "<div>x" * 50_000, "<!-- " * 100_000])
+def test_broken_pages_take_time_in_proportion(page):
+    started = time.monotonic()
+    found = main_text.blocks(page)
+    main_text.content([1.0] * len(found), [b["parent"] for b in found])
+    assert time.monotonic() - started < 20
+
+
 def test_cut_is_the_cheapest_labelling():
     pick = random.Random(2)
     for _ in range(50):
