@@ -12,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sillage.functions import json as J
@@ -113,6 +113,30 @@ def current_documents(latest: DataFrame) -> DataFrame:
     return parsed.select("key", "offset", *document_fields(F.col("_obj")), F.col("value").alias("source"))
 
 
+def document_history(messages: DataFrame, chunk: int = 1 << 20) -> DataFrame:
+    """Every version of each document of a keyed change topic, and the offsets between which it stood.
+
+    Versions are numbered inside chunks of ``chunk`` offsets; counts and first
+    changes of the chunks then join them up, so a document that takes most of
+    the messages is spread over many tasks. Unreadable messages change nothing.
+    """
+    document, change = ["topic", "partition", "key"], F.struct("offset", F.col("value").isNull().alias("deletes"))
+    changes = with_object(distinct_positions(messages).where(F.col("key").isNotNull())).where(F.col("_kind") != "bad").select(
+        *document, "offset", "timestamp", "value", F.floor(F.col("offset") / chunk).alias("chunk"))
+    inside = Window.partitionBy(*document, "chunk").orderBy("offset")
+    rows = changes.withColumns({"following": F.lead(change).over(inside), "number": F.count("value").over(inside)})
+    along = Window.partitionBy(*document).orderBy("chunk")
+    chunks = changes.groupBy(*document, "chunk").agg(F.count("value").alias("versions"), F.min(change).alias("first")).select(
+        F.struct(*document, "chunk").alias("of"), F.lead("first").over(along).alias("next_chunk"),
+        (F.sum("versions").over(along) - F.col("versions")).alias("earlier"))
+    same = [F.col(c).eqNullSafe(F.col(f"of.{c}")) for c in (*document, "chunk")]
+    ending = F.coalesce("following", "next_chunk")
+    return rows.where(F.col("value").isNotNull()).join(chunks, same).select(
+        *document, (F.col("earlier") + F.col("number")).alias("version"), F.col("offset").alias("from_offset"),
+        ending["offset"].alias("to_offset"), F.col("timestamp").alias("changed_at"),
+        F.when(ending["deletes"], "delete").when(~ending["deletes"], "update").alias("ended_by"), F.col("value").alias("source"))
+
+
 def encode(messages: DataFrame) -> DataFrame:
     """Decoded id, msg and agent_timestamp written back as JSON text, nulls included."""
     docs = with_object(messages).where(F.col("_kind") == "document")

@@ -7,6 +7,7 @@ single projections (no shuffle); reports are one hash aggregation each.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,6 +52,26 @@ def revenue_by_centre(scored: DataFrame) -> DataFrame:
     )
 
 
+def map_tiles(sales: DataFrame, deepest: int = 14) -> DataFrame:
+    """Sales and revenue per Web Mercator tile, from the whole world (zoom 0) to zoom ``deepest``.
+
+    ``sales`` has ``lon``, ``lat`` (in range) and ``prix``. Sales are added up
+    per tile of the deepest zoom first; only those sums are passed on to the
+    zooms above, where a tile's number is its child's without the last bit.
+    """
+    size, lat = 1 << deepest, F.radians(F.greatest(F.lit(-89.0), F.least(F.lit(89.0), F.col("lat"))))  # the map ends at 85.05 degrees
+
+    def number(share: Column) -> Column:
+        return F.greatest(F.lit(0), F.least(F.lit(size - 1), F.floor(share))).cast("int")
+    x = number(size * (F.col("lon") + 180) / 360)
+    y = number(size * (1 - F.log(F.tan(lat) + 1 / F.cos(lat)) / math.pi) / 2)
+    finest = sales.groupBy(x.alias("x"), y.alias("y")).agg(F.count(F.lit(1)).alias("sales"), F.sum("prix").alias("revenue"))
+    up = F.lit(deepest) - F.col("zoom")
+    return finest.withColumn("zoom", F.explode(F.sequence(F.lit(0), F.lit(deepest)))).groupBy(
+        "zoom", F.call_function("shiftright", "x", up).alias("x"), F.call_function("shiftright", "y", up).alias("y")).agg(
+        F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"))
+
+
 def revenue_by_town(scored: DataFrame, towns: DataFrame) -> DataFrame:
     """Sales and revenue of each cluster's towns, a sale counting for the town nearest to it.
 

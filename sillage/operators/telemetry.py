@@ -309,6 +309,19 @@ def lag_episodes(lag: DataFrame, threshold: int = 1000, min_polls: int = 6,
                            F.col("rows").alias("polls"), F.col("max_measure").alias("max_lag"))
 
 
+def lag_breaches(lag: DataFrame, threshold: int = 1000) -> DataFrame:
+    """Runs of polls with lag above ``threshold``, each with the poll that ended it (null while it lasts).
+
+    Where a poll has several lags of one group and topic partition, the
+    largest counts.
+    """
+    highest = lag.groupBy("poll_ts", *_SERIES).agg(F.max("lag").alias("lag"))
+    runs = value_runs(highest, _SERIES, "poll_ts", F.col("lag") > threshold, "lag")
+    ended = F.lead("start").over(Window.partitionBy(*_SERIES).orderBy("start"))
+    return runs.withColumn("ended_at", ended).where("value").select(
+        *_SERIES, F.col("start").alias("started_at"), "ended_at", F.col("max_measure").alias("max_lag"))
+
+
 def stalled_episodes(lag: DataFrame, min_polls: int = 30, chunk_seconds: int = RUN_CHUNK_SECONDS) -> DataFrame:
     """Maximal runs of polls with an unchanged committed offset, ending with lag above 0."""
     runs = value_runs(lag, _SERIES, "poll_ts", F.col("committed"), "lag", chunk_seconds)

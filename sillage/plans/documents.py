@@ -41,6 +41,27 @@ FROM m GROUP BY key
 """
 
 
+def document_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each document, to look up any earlier state of the index; unreadable messages are written apart."""
+    messages = read_table(spark, tables_dir, "connector_messages")
+    D.dead_letters(D.distinct_positions(messages)).write.parquet(f"{run_dir(spark, 'document_history')}/dead_letters")
+    return D.document_history(messages)
+
+
+DOCUMENT_HISTORY_SQL = """
+WITH m AS (
+  SELECT DISTINCT ON (topic, "partition", "offset") * FROM connector_messages
+  WHERE key IS NOT NULL AND (value IS NULL OR CASE WHEN json_valid(value) THEN json_type(value::JSON) = 'OBJECT' ELSE false END)
+), n AS (
+  SELECT *, COUNT(value) OVER w AS version, lead("offset") OVER w AS to_offset, lead(value IS NULL) OVER w AS deleted
+  FROM m WINDOW w AS (PARTITION BY topic, "partition", key ORDER BY "offset")
+)
+SELECT topic, "partition", key, version, "offset" AS from_offset, to_offset, "timestamp" AS changed_at,
+       CASE WHEN deleted THEN 'delete' WHEN NOT deleted THEN 'update' END AS ended_by, value AS source
+FROM n WHERE value IS NOT NULL
+"""
+
+
 def connector_message_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decoded document messages written back as JSON text with every field, nulls included."""
     return D.encode(_messages(spark, tables_dir))

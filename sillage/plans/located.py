@@ -88,6 +88,27 @@ _SQL_LAT = "TRY_CAST(trim(regexp_extract(location, '^[^,]*,(.*)$', 1)) AS DOUBLE
 PARSE_LOCATION_SQL = f"SELECT event_id, {_SQL_LON} AS lon, {_SQL_LAT} AS lat FROM ventes_geo"
 
 
+def sales_map_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and revenue per map tile at zooms 0 to 14, for the dashboard's map."""
+    sales = loc.with_coordinates(read_table(spark, tables_dir, "ventes_geo").select("event_id", "location", "prix"))
+    return loc.map_tiles(sales.where(in_range(F.col("lon"), F.col("lat"))).dropDuplicates(["event_id"]))
+
+
+SALES_MAP_TILES_SQL = f"""
+WITH s AS (
+  SELECT DISTINCT ON (event_id) event_id, prix, {_SQL_LON} AS lon, radians(least(89, greatest(-89, {_SQL_LAT}))) AS lat
+  FROM ventes_geo WHERE {_SQL_LON} BETWEEN -180 AND 180 AND {_SQL_LAT} BETWEEN -90 AND 90
+), t AS (
+  SELECT CAST(zoom AS INT) AS zoom, prix, pow(2, zoom) AS n, floor(n * (lon + 180) / 360) AS x,
+         floor(n * (1 - ln(tan(lat) + 1 / cos(lat)) / pi()) / 2) AS y
+  FROM s, range(15) z(zoom)
+)
+SELECT zoom, CAST(greatest(0, least(n - 1, x)) AS INT) AS x, CAST(greatest(0, least(n - 1, y)) AS INT) AS y,
+       COUNT(*) AS sales, SUM(prix) AS revenue
+FROM t GROUP BY 1, 2, 3
+"""
+
+
 def revenue_by_given_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per (nearest given centre, product type), sorted by centre then revenue."""
     df = loc.with_coordinates(read_table(spark, tables_dir, "ventes_geo"))

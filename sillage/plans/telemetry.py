@@ -3,14 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sillage.operators import telemetry as tm
 from sillage.operators.layout import rebalance_leaders
-from sillage.sources.tables import read_table
+from sillage.operators.templates import message_templates
+from sillage.session import run_dir
+from sillage.sources.tables import read_table, stream_table
+from sillage.streaming.jobs import watch_lag
 
 # Parameters the monitoring jobs run with.
 LAG_THRESHOLD = 1000
 LAG_MIN_POLLS = 6
+ALERT_DELAY_SECONDS = 60
+ALERT_LABELS = {"location": "ny", "zone": "us-east"}
 STALL_MIN_POLLS = 30
 LAG_HISTORY = 120
 MEMBER_BROKER = 1
@@ -122,6 +128,31 @@ GROUP BY group_id, topic, "partition", island HAVING COUNT(*) >= {LAG_MIN_POLLS}
 """
 
 
+def live_lag_alerts(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Alerts for consumer groups that have lagged for a minute, raised while the polls stream in."""
+    base = folder or run_dir(spark, "live_lag_alerts")
+    alerts = watch_lag(stream_table(spark, tables_dir, "offset_polls"), f"{base}/lag", f"{base}/checkpoint",
+                       LAG_THRESHOLD, ALERT_DELAY_SECONDS, ALERT_LABELS)
+    return alerts.select("group_id", "topic", "partition", "started_at", "raised_at", "ended_at", "max_lag", *ALERT_LABELS)
+
+
+LIVE_LAG_ALERTS_SQL = f"""
+WITH l AS (SELECT group_id, topic, "partition", poll_ts, MAX(lag) AS lag FROM ({_LAG_SQL}) GROUP BY ALL),
+m AS (SELECT *, COUNT(*) FILTER (WHERE lag <= {LAG_THRESHOLD})
+        OVER (PARTITION BY group_id, topic, "partition" ORDER BY poll_ts ROWS UNBOUNDED PRECEDING) AS island
+      FROM l),
+b AS (SELECT group_id, topic, "partition", island, MIN(poll_ts) AS started_at, MAX(lag) AS max_lag
+      FROM m WHERE lag > {LAG_THRESHOLD} GROUP BY ALL),
+e AS (SELECT b.*, started_at + INTERVAL {ALERT_DELAY_SECONDS} SECOND AS raised_at,
+             (SELECT MIN(poll_ts) FROM m WHERE m.group_id IS NOT DISTINCT FROM b.group_id AND m.topic = b.topic
+                AND m."partition" = b."partition" AND m.lag <= {LAG_THRESHOLD} AND m.poll_ts > b.started_at) AS ended_at
+      FROM b)
+SELECT group_id, topic, "partition", started_at, raised_at, ended_at, max_lag, 'ny' AS location, 'us-east' AS zone
+FROM e WHERE (ended_at IS NULL OR ended_at >= raised_at)
+  AND raised_at <= (SELECT make_timestamp(CAST(floor(epoch_us(MAX(ts)) / 10000000) * 10000000 AS BIGINT)) FROM offset_polls)
+"""
+
+
 def stalled_consumer_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Episodes of an unchanged committed offset for at least 30 polls while lag remained."""
     episodes = tm.stalled_episodes(tm.consumer_lag(_polls(spark, tables_dir)), STALL_MIN_POLLS)
@@ -250,6 +281,12 @@ FROM hot JOIN top USING (file, burst) GROUP BY file, burst
 """
 
 
+def log_message_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The message templates behind all log lines, so that new or rare kinds of message stand out."""
+    lines = _logs(spark, tables_dir).select("line").unionByName(read_table(spark, tables_dir, "incident_logs").select("line"))
+    return message_templates(tm.split_log_lines(lines).where(F.col("level").isNotNull()))
+
+
 def topic_offset_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offsets that never arrived, per topic partition, over trip and document messages."""
     columns = ["topic", "partition", "offset", "timestamp"]

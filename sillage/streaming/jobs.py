@@ -10,7 +10,7 @@ readers state the job's current result from what it wrote.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from sillage.functions.geo import in_range
 from sillage.functions.time import parse_timestamp_any
 from sillage.operators import documents as D
+from sillage.operators import telemetry as tm
 from sillage.operators import trips as T
 from sillage.operators.clustering import Clusters, Followed, follow, save_model, with_centres
 from sillage.operators.located import with_coordinates
@@ -309,3 +310,53 @@ def compact_changes(spark: SparkSession, changes: str) -> DataFrame:
     """The current table of a keyed change log: latest message per key by offset, tombstones removed."""
     latest = compact(spark, ChangeLog(changes), Snapshots(changes + "_current"), ["key"], "offset")
     return D.current_documents(latest)
+
+
+# ------------------------------------------------------------------ lag alerts
+
+
+def watch_lag(polls: DataFrame, out: str, checkpoint: str, threshold: int = 1000, delay_seconds: int = 60,
+              labels: Mapping[str, str] | None = None) -> DataFrame:
+    """Alerts for consumer groups whose lag stays above ``threshold`` for ``delay_seconds``.
+
+    The polls must arrive in the order of their time. The newest poll of any
+    group tells the time, so an alert is due even if the group's own polls
+    have stopped. Each batch hands two things on to the next: the breaches
+    still open, as one lag row each, and the rows of the newest poll, of which
+    more may follow. A batch that is run again replaces what it wrote.
+
+    ``alerts`` under ``out`` gets the alerts that are due in each batch, with
+    ``is_new`` where they were not before. Returns each alert's latest state.
+    """
+    spark = polls.sparkSession
+    alerts, breaches, newest = (ChangeLog(f"{out}/{name}") for name in ("alerts", "open_breaches", "newest_poll"))
+    raised = F.col("started_at") + F.make_dt_interval(secs=F.lit(delay_seconds))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        def handed_on(log: ChangeLog, schema) -> DataFrame:
+            return (spark.read.schema(schema).parquet(f"{log.folder}/batch_id={batch_id - 1}") if batch_id
+                    else spark.createDataFrame([], schema))
+
+        def clock(rows: DataFrame):
+            return F.timestamp_micros(F.lit(tm.with_poll(rows).agg(F.unix_micros(F.max("poll_ts"))).first()[0]).cast("long"))
+        earlier = handed_on(newest, batch.schema)
+        rows = earlier.unionByName(batch)
+        before, now = clock(earlier), clock(rows)
+        newest.write(tm.with_poll(rows).where(F.col("poll_ts") == now).drop("poll_ts"), batch_id)
+        lag = tm.consumer_lag(rows).select("poll_ts", "group_id", "topic", "partition", "lag").unionByName(
+            handed_on(breaches, "poll_ts timestamp, group_id string, topic string, partition int, lag long"))
+        found = tm.lag_breaches(lag, threshold).persist()
+        lasting = found.where((F.col("started_at") < now) & (F.col("ended_at").isNull() | (F.col("ended_at") == now)))
+        breaches.write(lasting.select(F.col("started_at").alias("poll_ts"), "group_id", "topic", "partition",
+                                      F.col("max_lag").alias("lag")), batch_id)
+        due = found.withColumn("raised_at", raised).where(
+            (F.col("raised_at") <= now) & (F.col("ended_at").isNull() | (F.col("ended_at") >= F.col("raised_at"))))
+        alerts.write(due.withColumns({name: F.lit(value) for name, value in (labels or {}).items()}).withColumn(
+            "is_new", before.isNull() | (F.col("raised_at") > before)), batch_id)
+        found.unpersist()
+
+    run_until_caught_up(polls.writeStream.foreachBatch(each_batch(handle)), checkpoint)
+    key = ["group_id", "topic", "partition", "started_at"]
+    log = alerts.read(spark)
+    rest = [c for c in log.columns if c not in (*key, "batch_id", "is_new")]
+    return log.groupBy(*key).agg(F.max_by(F.struct(*rest), "batch_id").alias("latest")).select(*key, "latest.*")

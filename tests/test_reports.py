@@ -11,7 +11,7 @@ from sillage.operators import documents as D
 from sillage.operators.layout import rebalance_leaders, spread_leaders
 from sillage.operators.mart import refresh_revenue
 from sillage.operators.telemetry import offset_gaps
-from sillage.plans import located, streams, telemetry
+from sillage.plans import documents, located, streams, telemetry
 from sql_check import assert_same_rows, duck
 
 
@@ -19,6 +19,8 @@ from sql_check import assert_same_rows, duck
     (telemetry.log_error_bursts, telemetry.LOG_ERROR_BURSTS_SQL, ["incident_logs"]),
     (telemetry.topic_offset_gaps, telemetry.TOPIC_OFFSET_GAPS_SQL, ["trip_messages", "connector_messages"]),
     (located.revenue_mart_refresh, located.REVENUE_MART_SQL, ["ventes_geo"]),
+    (located.sales_map_tiles, located.SALES_MAP_TILES_SQL, ["ventes_geo"]),
+    (documents.document_history, documents.DOCUMENT_HISTORY_SQL, ["connector_messages"]),
 ])
 def test_reports_match_sql(spark, tables, job, sql, table):
     assert_same_rows(job(spark, tables), duck(sql, tables, table))
@@ -109,3 +111,16 @@ def test_sale_template_reads_both_producers(spark):
     df = spark.createDataFrame([(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value string")
     got = [(r.route, r.location and tuple(r.location), r.prix, r.typeproduit) for r in D.apply_index_template(df, "ventes").orderBy("offset").collect()]
     assert got == [("success", (2.5, 47.0), 1, "jeux"), ("success", None, 3, "jeux"), ("failure", None, None, None), ("failure", None, None, None)]
+
+
+def test_document_history_does_not_depend_on_chunks(spark, odd_tables):
+    messages = spark.read.parquet(f"{odd_tables}/connector_messages.parquet")
+    want = duck(documents.DOCUMENT_HISTORY_SQL, odd_tables, ["connector_messages"])
+    for chunk in (1, 7, 1 << 20):
+        assert_same_rows(D.document_history(messages, chunk), want)
+
+
+def test_positions_beyond_the_map_belong_to_its_outermost_tiles(spark):
+    sales = spark.createDataFrame([(180.0, -90.0, 1.0), (-180.0, 90.0, None), (0.0, 0.0, 2.0)], "lon double, lat double, prix double")
+    found = {(r.zoom, r.x, r.y): (r.sales, r.revenue) for r in located.loc.map_tiles(sales, 1).collect()}
+    assert found == {(0, 0, 0): (3, 3.0), (1, 1, 1): (2, 3.0), (1, 0, 0): (1, None)}
