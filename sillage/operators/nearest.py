@@ -1,14 +1,16 @@
 """The nearest of many places to each of many points on the globe, without comparing all pairs.
 
 Points and places are filed into cubic cells of space, so neither the poles
-nor the date line need care. Each round looks into the cells around every
-point that is still open and settles it once the best place found is nearer
-than anything outside those cells can be; the others go on with wider cells.
-Most points are settled in the first round, so later rounds are small.
+nor the date line need care. Each round lists for every cell the places near
+it, looks every point that is still open up in its own cell, and settles it
+once the best place found is nearer than any unlisted one can be; the others go
+on with wider cells. Most points are settled in the first round, so later
+rounds are small. A point stays one row throughout, however many places are near.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,11 @@ def _cell(numbers: list[Column]) -> Column:
     return reduce(lambda so_far, n: so_far * (1 << 21) + n, [n.cast("long") + (1 << 20) for n in numbers])
 
 
+def _own_cell(axes: list[Column], km: float) -> Column:
+    """The cell, 2 ``km`` wide, that a point lies in."""
+    return _cell([F.floor(axis / (2 * km)) for axis in axes])
+
+
 def _cells_around(axes: list[Column], km: float) -> Column:
     """The eight cells, 2 ``km`` wide, that hold everything within ``km`` of a point."""
     both = []
@@ -42,14 +49,22 @@ def _cells_around(axes: list[Column], km: float) -> Column:
     return F.array(*[_cell([both[0][i], both[1][j], both[2][k]]) for i in (0, 1) for j in (0, 1) for k in (0, 1)])
 
 
+def few_within(places: DataFrame, most_km: float = 10.0, few: int = 3) -> float:
+    """A distance to search first, at most ``most_km``: cells of its size that hold places hold ``few`` on average."""
+    distances = [most_km / 2 ** i for i in range(12)]
+    cells = [F.approx_count_distinct(_own_cell(_in_space("place_lon", "place_lat"), km)) for km in distances]
+    count, *used = places.agg(F.count("*"), *cells).first()
+    return next((km for km, n in zip(distances, used) if count <= few * n), distances[-1])
+
+
 def nearest_place(points: DataFrame, places: DataFrame, key: list[str], first_km: float = 1.0, match: list[str] | None = None,
-                  valid: Column | None = None) -> DataFrame:
+                  valid: Callable[[Column], Column] | None = None) -> DataFrame:
     """Adds ``km`` and ``place``, distance and id of the nearest place, to each point.
 
-    ``points`` have ``lon``, ``lat`` and a unique ``key``; ``places`` have
+    ``points`` have ``lon``, ``lat`` and the columns ``key`` that tell them apart; ``places`` have
     ``place``, ``place_lon`` and ``place_lat``, none of them null. Only places
-    equal in the ``match`` columns (not null) and for which ``valid``
-    holds count; of equally near ones the smallest id is taken. A column ``km``
+    equal in the ``match`` columns (not null) and for which ``valid``, given the
+    place's row as a struct, holds count; of equally near ones the smallest id is taken. A column ``km``
     of the points is a distance at which a place is known to be; it shortens
     the search, and ``place`` stays null if none is nearer. Both are null when
     there is no place. ``first_km`` is the distance searched first, best such that
@@ -59,18 +74,17 @@ def nearest_place(points: DataFrame, places: DataFrame, key: list[str], first_km
     known = F.col("km") if "km" in points.columns else F.lit(None).cast("double")
     empty = F.lit(None).cast(places.schema["place"].dataType)
     pending = points.withColumn("km", known).withColumn("place", empty)
-    columns = [c for c in pending.columns if c not in ("km", "place")]
+    columns = [*key, *(c for c in points.columns if c not in (*key, "km"))]
     far, done = first_km, []
     while True:
-        axes = [F.floor(axis / (2 * far)) for axis in _in_space("place_lon", "place_lat")]
-        filed = places.withColumn("cell", _cell(axes))
-        seen = pending.select(*columns, F.explode(_cells_around(_in_space("lon", "lat"), far)).alias("cell"))
-        pairs = seen.join(filed, [*match, "cell"])
-        km = haversine_km(F.col("lat"), F.col("lon"), F.col("place_lat"), F.col("place_lon"))
-        best = ((pairs if valid is None else pairs.where(valid)).groupBy(*key)
-                .agg(F.min(F.struct(km.alias("km"), "place")).alias("found")))
+        around = places.withColumn("cell", F.explode(_cells_around(_in_space("place_lon", "place_lat"), far)))
+        filed = around.groupBy(*match, "cell").agg(F.collect_list(F.struct(*[c for c in places.columns if c not in match])).alias("near"))
+        near = F.col("near") if valid is None else F.filter("near", valid)
+        found = F.array_min(F.transform(near, lambda p: F.struct(
+            haversine_km(F.col("lat"), F.col("lon"), p["place_lat"], p["place_lon"]).alias("km"), p["place"].alias("place"))))
         nearer = F.col("found").isNotNull() & (F.col("km").isNull() | (F.col("found.km") <= F.col("km")))
-        looked = pending.join(best, key, "left").select(
+        own = pending.withColumn("cell", _own_cell(_in_space("lon", "lat"), far))
+        looked = own.join(filed, [*match, "cell"], "left").withColumn("found", found).select(
             *columns, F.when(nearer, F.col("found.km")).otherwise(F.col("km")).alias("km"),
             F.when(nearer, F.col("found.place")).otherwise(F.col("place")).alias("place"))
         # A straight line through the globe is shorter than the way over it.

@@ -9,7 +9,7 @@ from sillage.functions import json as J
 from sillage.operators import records as rec
 from sillage.operators import rules as R
 from sillage.session import run_dir
-from sillage.sinks.files import write_by_outcome
+from sillage.sinks.files import file_per_row, write_by_outcome
 from sillage.sinks.topics import as_messages, publish
 from sillage.sources.files import external_json_table
 from sillage.sources.tables import read_table
@@ -114,7 +114,7 @@ def order_routing(spark: SparkSession, tables_dir: str, topic: str = "commandes"
     routed = rec.route_orders(_records(spark, tables_dir))
     written = write_by_outcome(routed, f"{base}/routed", "route")
     local = written.where(F.col("route") == "local")
-    local.select("file_name", "body").write.option("maxRecordsPerFile", 1).partitionBy("file_name").text(f"{base}/local")
+    file_per_row(local, f"{base}/local", "file_name", "body")
     outgoing = written.where(F.col("route") == "publish")
     publish(as_messages(outgoing, topic, F.col("message")), {"path": f"{base}/topics"})
     return written.select("record_id", "route", "file_name", "nomclient", "ville")

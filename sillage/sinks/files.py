@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Row
 
 from sillage.sources.files import CSV_OPTIONS, TIMESTAMP_WRITE_FORMAT
 
@@ -65,3 +68,25 @@ def write_by_outcome(df: DataFrame, folder: str, outcome: str) -> DataFrame:
     """
     df.write.mode("overwrite").partitionBy(outcome).parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def file_per_row(df: DataFrame, folder: str, name: str, text: str) -> str:
+    """Writes each row's ``text`` as a file of its own in ``folder/<name>=<its value>``; returns the folder.
+
+    Tasks write their files in place, since a job that moves them there one by
+    one at its end takes longer than writing them. A file is named by its
+    row's place in ``df``, so a task that is run again replaces its own files;
+    ``df`` must give its rows in the same order then, as stored tables do.
+    """
+    def write(rows: Iterator[Row]) -> None:
+        system, base = FileSystem.from_uri(folder if "://" in folder or ":" not in folder else folder.replace(":", "://", 1))
+        task, made = TaskContext.get().partitionId(), set()
+        for number, row in enumerate(rows):
+            path = f"{base}/{name}={row[name]}"
+            if path not in made:
+                system.create_dir(path)
+                made.add(path)
+            with system.open_output_stream(f"{path}/{task:05d}-{number}.txt") as out:
+                out.write(f"{row[text]}\n".encode())
+    df.select(name, text).foreachPartition(write)
+    return folder

@@ -1,5 +1,6 @@
 """Sources and sinks: topics, named tables, whole documents, declared-table appends, stamped exports."""
 
+import gzip
 import json
 import re
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from sillage.sinks.files import bucket_export, write_by_outcome
 from sillage.sinks.tables import TableLoads
 from sillage.sinks.topics import as_messages, json_value, publish, publish_stream
-from sillage.sources.files import json_document_scan, ndjson_scan
+from sillage.sources.files import json_document_scan, json_documents, ndjson_scan
 from sillage.sources.tables import table_scan
 from sillage.sources.topics import read_topic, stream_topic
 from sillage.streaming.runner import run_until_caught_up
@@ -85,6 +86,15 @@ def test_json_document_scan_unnests_arrays(spark, tmp_path):
     assert json_document_scan(spark, str(folder)).count() == 3
 
 
+def test_documents_are_read_as_bytes_packed_or_not(spark, tmp_path):
+    (tmp_path / "a.json").write_text("{\n}\n")
+    (tmp_path / "b.json.gz").write_bytes(gzip.compress('{"é": 1}'.encode()))
+    (tmp_path / "c.json").write_text("")
+    documents = json_documents(spark, str(tmp_path))
+    assert sorted(map(tuple, documents.collect())) == [("a", "{\n}\n"), ("b.json", '{"é": 1}'), ("c", "")]
+    assert "binaryFile" in documents._jdf.queryExecution().toString()
+
+
 def test_bucket_export_names_folder_by_run_time(spark, tmp_path):
     folder = bucket_export(_sales(spark), str(tmp_path / "bucket"))
     assert re.search(r"/\d{8}_\d{6}$", folder)

@@ -10,7 +10,7 @@ from sillage.functions.time import parse_timestamp_any
 from sillage.operators.invoices import clean_invoices
 from sillage.plans import records
 from sillage.plans import sales as sales_plans
-from sillage.sinks.files import csv_sink
+from sillage.sinks.files import csv_sink, file_per_row
 from sillage.streaming import jobs
 
 
@@ -69,6 +69,14 @@ def test_each_local_order_is_a_file_of_its_own(spark, tmp_path, monkeypatch):
     assert sorted(f.read_text() for f in files) == [b + "\n" for b in bodies[:3]]
 
 
+def test_a_file_per_row_is_written_in_place(spark, tmp_path):
+    rows = spark.createDataFrame([(f"f{i % 2}", str(i)) for i in range(5)], "name string, body string").coalesce(1)
+    for _ in range(2):  # a task that runs again replaces its files
+        file_per_row(rows, str(tmp_path / "out"), "name", "body")
+    files = [f for f in (tmp_path / "out").rglob("*") if f.is_file()]
+    assert sorted((f.parent.name, f.read_text()) for f in files) == sorted((f"name=f{i % 2}", f"{i}\n") for i in range(5))
+
+
 def test_any_number_of_milliseconds(spark):
     texts = ["0001709251200000000"[3:], "00000001709251200000", "9" * 30]
     got = _each(spark, texts, lambda v: parse_timestamp_any(v).cast("double"))

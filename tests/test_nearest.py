@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sillage.operators import clustering, trips
-from sillage.operators.nearest import nearest_place
+from sillage.operators.nearest import few_within, nearest_place
 from sillage.plans import located, trips as trip_plans
 from sillage.sources.tables import read_table
 
@@ -36,6 +36,14 @@ def test_nearest_place_equals_all_pairs_at_poles_and_date_line(spark):
     assert [(r.km, r.place) for r in nowhere] == [(None, None)]
 
 
+def test_denser_places_are_searched_within_shorter_distances(spark):
+    places = [spark.range(n).select(F.col("id").alias("place"), (2 + F.rand(1)).alias("place_lon"), (47 + F.rand(2)).alias("place_lat"))
+              for n in (20, 2_000, 200_000)]
+    distances = [few_within(p) for p in places]
+    assert distances[0] == 10 and distances[0] > 3 * distances[1] > 9 * distances[2]
+    assert few_within(places[0].limit(0)) == 10
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_nearer_drivers_equal_all_pairs(spark, data_root, name):
     folder = f"{data_root}/{name}"
