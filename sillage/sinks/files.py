@@ -73,20 +73,24 @@ def write_by_outcome(df: DataFrame, folder: str, outcome: str) -> DataFrame:
 def file_per_row(df: DataFrame, folder: str, name: str, text: str) -> str:
     """Writes each row's ``text`` as a file of its own in ``folder/<name>=<its value>``; returns the folder.
 
-    Tasks write their files in place, since a job that moves them there one by
-    one at its end takes longer than writing them. A file is named by its
+    Each task makes its files in a hidden folder of its own and moves every
+    one to its place at once: a folder in which many tasks make files lets them
+    wait for one another, far longer than for a move. A file is named by its
     row's place in ``df``, so a task that is run again replaces its own files;
     ``df`` must give its rows in the same order then, as stored tables do.
     """
     def write(rows: Iterator[Row]) -> None:
         system, base = FileSystem.from_uri(folder if "://" in folder or ":" not in folder else folder.replace(":", "://", 1))
         task, made = TaskContext.get().partitionId(), set()
+        own = f"{base}/_making/{TaskContext.get().taskAttemptId()}"
+        system.create_dir(own)
         for number, row in enumerate(rows):
             path = f"{base}/{name}={row[name]}"
             if path not in made:
                 system.create_dir(path)
                 made.add(path)
-            with system.open_output_stream(f"{path}/{task:05d}-{number}.txt") as out:
+            with system.open_output_stream(f"{own}/{number}") as out:
                 out.write(f"{row[text]}\n".encode())
+            system.move(f"{own}/{number}", f"{path}/{task:05d}-{number}.txt")
     df.select(name, text).foreachPartition(write)
     return folder

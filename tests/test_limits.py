@@ -77,6 +77,13 @@ def test_a_file_per_row_is_written_in_place(spark, tmp_path):
     assert sorted((f.parent.name, f.read_text()) for f in files) == sorted((f"name=f{i % 2}", f"{i}\n") for i in range(5))
 
 
+def test_each_task_makes_its_files_in_a_folder_of_its_own(spark, tmp_path):
+    file_per_row(spark.range(8, numPartitions=4).selectExpr("'f' AS name", "CAST(id AS STRING) AS body"), str(tmp_path), "name", "body")
+    assert len(list((tmp_path / "name=f").iterdir())) >= 8
+    own = list((tmp_path / "_making").iterdir())
+    assert len(own) == 4 and not [f for folder in own for f in folder.iterdir() if f.suffix != ".crc"]
+
+
 def test_any_number_of_milliseconds(spark):
     texts = ["0001709251200000000"[3:], "00000001709251200000", "9" * 30]
     got = _each(spark, texts, lambda v: parse_timestamp_any(v).cast("double"))
