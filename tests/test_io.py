@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sillage.sinks.files import bucket_export, write_by_outcome
 from sillage.sinks.tables import TableLoads
 from sillage.sinks.topics import as_messages, json_value, publish, publish_stream
+from sillage.sources import files
 from sillage.sources.files import json_document_scan, json_documents, ndjson_scan
 from sillage.sources.tables import table_scan
 from sillage.sources.topics import read_topic, stream_topic
@@ -75,6 +76,14 @@ def test_a_load_that_stopped_halfway_is_finished(spark, tmp_path, monkeypatch):
     assert table_scan(spark, "halted_sales_test").count() == 2
 
 
+def test_many_documents_share_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "DOCUMENT_TASKS", 2)
+    for i in range(200):
+        (tmp_path / f"{i}.json").write_text(str(i))
+    docs = json_documents(spark, str(tmp_path))
+    assert docs.rdd.getNumPartitions() <= 2 and {(r.doc, r.text) for r in docs.collect()} == {(str(i), str(i)) for i in range(200)}
+
+
 def test_json_document_scan_unnests_arrays(spark, tmp_path):
     folder = tmp_path / "docs"
     folder.mkdir()
