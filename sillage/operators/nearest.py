@@ -96,3 +96,48 @@ def nearest_place(points: DataFrame, places: DataFrame, key: list[str], first_km
         if pending.isEmpty():
             return reduce(DataFrame.union, done)
         far *= WIDER
+
+
+def places_by_cell(cells: DataFrame, places: DataFrame, width: float, first_km: float) -> DataFrame:
+    """Lists for each cell (its number ``cell`` and its centre ``x``, ``y``, ``z``) all places that are nearest to some point in it.
+
+    Every point of a cell lies within half the cell's diagonal of its centre,
+    so only places at most a diagonal farther than the centre's nearest one count.
+    """
+    spark, diagonal = cells.sparkSession, width * 3 ** 0.5
+    x, y, z = _in_space("place_lon", "place_lat")
+    located = places.select("place", "place_lon", "place_lat", x.alias("px"), y.alias("py"), z.alias("pz"))
+    pending, far, done = cells, first_km, []
+    while True:
+        filed = located.withColumn("filed", F.explode(_cells_around([F.col("px"), F.col("py"), F.col("pz")], far))).groupBy("filed").agg(
+            F.collect_list(F.struct("place", "place_lon", "place_lat", "px", "py", "pz")).alias("near"))
+        away = F.transform("near", lambda p: F.sqrt((F.col("x") - p["px"]) ** 2 + (F.col("y") - p["py"]) ** 2 + (F.col("z") - p["pz"]) ** 2))
+        own = pending.withColumn("filed", _own_cell([F.col("x"), F.col("y"), F.col("z")], far)).join(filed, "filed", "left")
+        reach = own.withColumn("away", away).withColumn("reach", (F.array_min("away") + diagonal) / SLACK)
+        whole = F.coalesce(F.col("reach") <= far * SLACK, F.lit(False)) | F.lit(far > 2 * EARTH_RADIUS_KM + 2 * diagonal)
+        kept = F.transform(F.filter(F.arrays_zip("near", "away"), lambda p: p["away"] <= F.col("reach")),
+                           lambda p: F.struct(*[p["near"][c].alias(c) for c in ("place", "place_lon", "place_lat")]))
+        looked = reach.select("cell", "x", "y", "z", whole.alias("whole"), F.when(whole, kept).alias("near"))
+        looked = spark.read.schema(looked.schema).parquet(parquet_sink(looked, run_dir(spark, "places_by_cell")))
+        done.append(looked.where("whole").select("cell", "near"))
+        pending = looked.where("NOT whole").select("cell", "x", "y", "z")
+        if pending.isEmpty():
+            return reduce(DataFrame.union, done)
+        far *= WIDER
+
+
+def nearest_of_few(points: DataFrame, places: DataFrame, first_km: float) -> DataFrame:
+    """Adds ``place``, the id of the nearest place, to each of very many points (``lon``, ``lat``, not null).
+
+    ``places`` are as for :func:`nearest_place`; of equally near ones the smallest id is taken, and ``place`` is null when there is none.
+    The search goes through the small cells that hold points, not through the points, which are
+    never stored: each is only compared with the few places that its cell lists.
+    """
+    width = max(first_km / 2, 0.02)  # cells have fewer than 2^20 numbers on either side of the centre
+    numbers = [F.floor(axis / width) for axis in _in_space("lon", "lat")]
+    centres = [((n + 0.5) * width).alias(c) for n, c in zip(numbers, "xyz")]
+    cells = points.select(_cell(numbers).alias("cell"), *centres).distinct()
+    listed = places_by_cell(cells, places, width, first_km)
+    nearest = F.array_min(F.transform("near", lambda p: F.struct(
+        haversine_km(F.col("lat"), F.col("lon"), p["place_lat"], p["place_lon"]).alias("km"), p["place"].alias("place"))))
+    return points.withColumn("cell", _cell(numbers)).join(listed, "cell").select(*points.columns, nearest["place"].alias("place"))

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sillage.operators import clustering, trips
-from sillage.operators.nearest import few_within, nearest_place
+from sillage.operators import nearest
+from sillage.operators.located import revenue_by_town
+from sillage.operators.nearest import few_within, nearest_of_few, nearest_place
 from sillage.plans import located, trips as trip_plans
 from sillage.sources.tables import read_table
 
@@ -79,3 +81,20 @@ def test_town_revenue_equals_a_plain_search(spark, data_root):
         assert row.chiffre_affaire == pytest.approx(want[row.centroid, row.town_id][1], nan_ok=True)
     for _, own in got.sort_values("rank").groupby("centroid"):
         assert own["rank"].tolist() == list(range(1, len(own) + 1)) and (own.chiffre_affaire.diff().dropna() <= 0).all()
+
+
+def test_nearest_of_few_equals_all_pairs(spark):
+    spots = [(179.999, 10.0), (-179.999, 10.001), (0.0, 90.0), (77.0, -89.99), (2.0, 47.0), (2.01, 47.0), (2.3, 47.2), (-60.0, 5.0)]
+    towns = [(5, -179.99, 10.0), (4, 120.0, 89.9), (3, 2.005, 47.0), (2, 2.02, 47.01), (1, 2.005, 47.0), (9, -30.0, -80.0)]
+    got = nearest_of_few(spark.createDataFrame(spots, "lon double, lat double"),
+                         spark.createDataFrame(towns, "place int, place_lon double, place_lat double"), 1.0).collect()
+    assert {(r.lon, r.lat): r.place for r in got} == {s: min(towns, key=lambda t: (km(*s, *t[1:]), t[0]))[0] for s in spots}
+
+
+def test_sales_are_not_stored_to_find_their_towns(spark, monkeypatch):
+    stored, sink = [], nearest.parquet_sink
+    monkeypatch.setattr(nearest, "parquet_sink", lambda df, path: stored.append(df.count()) or sink(df, path))
+    sales = spark.range(3000).select(F.lit(1).alias("centroid"), (2 + F.col("id") / 1e7).alias("lon"), F.lit(47.0).alias("lat"), F.lit(1.0).alias("prix"))
+    towns = spark.createDataFrame([(1, "A", 2.1, 47.0), (2, "B", 3.0, 47.0)], "town_id long, name string, lon double, lat double")
+    assert [(r.town, r.sales) for r in revenue_by_town(sales, towns).collect()] == [("A", 3000)]
+    assert sum(stored) < 100
