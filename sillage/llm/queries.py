@@ -150,10 +150,10 @@ def merkle_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of each document a mix takes that weighs the sources 5, 2 and 1 in turn."""
+    """How many words of each document stand in the texts of a mix that weighs the sources 5, 2 and 1 in turn."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    mix = mixing.mix_sources(documents, (5, 2, 1), texts=False, leave_out=("source", "text"))
-    taken = mix.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    mix = mixing.mix_sources(documents, (5, 2, 1), leave_out=("source", "text"))
+    taken = mix.pieces.groupBy("row").agg(F.sum(F.regexp_count("text", F.lit("[^ ]+"))).alias("taken"))
     return mix.documents.join(taken, "row", "left").select(
         "document.doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from sillage.llm import mixing
+from sillage.llm import mixing, queries
 
 SCHEMA = "doc_id long, source string, text string, row int, size string"
 
@@ -67,3 +67,13 @@ def test_permutations_reach_every_place_once(size):
     at, sizes = np.arange(size), np.full(size, size)
     found = [mixing.permuted(at, sizes, np.full(size, key, np.uint64)).tolist() for key in (1, 2)]
     assert sorted(found[0]) == sorted(found[1]) == at.tolist() and (size < 16 or found[0] != found[1])
+
+
+def test_the_query_counts_words_of_the_texts_it_mixes(spark, tmp_path, monkeypatch):
+    rows = [(i, "a" if i % 3 else "b", " \t".join(f"w{i}-{n}" for n in range(40 + i))) for i in range(12)]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    mixes, mix_sources = [], mixing.mix_sources
+    monkeypatch.setattr(mixing, "mix_sources", lambda *a, **b: mixes.append(mix_sources(*a, **b)) or mixes[-1])
+    taken = sum(r.taken for r in queries.source_mix(spark, str(tmp_path)).collect())
+    assert "text" in mixes[0].pieces.columns
+    assert taken == sum(len(r.text.split(" ")) for r in mixes[0].texts().collect()) == sum(len(text.split()) for _, _, text in rows)
