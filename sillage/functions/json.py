@@ -11,6 +11,8 @@ enables this is set by :func:`sillage.session.prepare`.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -136,3 +138,12 @@ def with_parsed(df, **columns: Column):
     """
     fields = [expr.alias(name) for name, expr in columns.items()]
     return df.select("*", F.inline(F.array(F.struct(*fields))))
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, where ``value`` is computed once however often ``use`` names it.
+
+    Generator output (see :func:`with_parsed`) is computed term by term, so a
+    dear term that stands in ten places would otherwise be computed ten times.
+    """
+    return F.get(F.transform(F.array(value), use), F.lit(0))

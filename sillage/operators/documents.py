@@ -197,11 +197,12 @@ def _typed_field(value: Column, kind: str) -> tuple[Column, Column]:
     elif kind == "text":
         typed = F.when(J.kind(value).isin("string", "number", "boolean"), J.scalar_text(value))
     elif kind == "date":
-        typed = F.when(J.is_string(value), parse_timestamp_any(F.variant_get(value, "$", "string"))).when(
-            J.is_integer(value), parse_timestamp_any(J.bigint_value(value).cast("string")))
+        text = F.when(J.is_string(value), F.variant_get(value, "$", "string")).otherwise(J.bigint_value(value).cast("string"))
+        typed = J.computed_once(text, parse_timestamp_any)
     elif kind == "geo_point":
-        lon, lat = location_parts(J.string_value(value))
-        typed = F.when(in_range(lon, lat), F.struct(lon.alias("lon"), lat.alias("lat")))
+        point = J.computed_once(J.string_value(value), lambda text: F.struct(*[
+            part.alias(name) for name, part in zip(("lon", "lat"), location_parts(text))]))
+        typed = J.computed_once(point, lambda p: F.when(in_range(p["lon"], p["lat"]), p))
     else:
         raise ValueError(f"unsupported field type {kind!r}")
     return F.when(~missing, typed), missing
@@ -216,12 +217,13 @@ def apply_index_template(messages: DataFrame, index: str, templates=TEMPLATES) -
     """
     template = template_for(index, templates)
     docs = J.with_parsed(messages, _obj=J.parse_object(F.col("value"))).where(F.col("_obj").isNotNull())
-    found, typed, checks = {}, [], []
+    values, found, typed, checks = {}, {}, [], []
     for name, kind in template.fields.items():
         value = J.field(F.col("_obj"), name)
         if name in template.aliases:
             value = F.when(J.has_field(F.col("_obj"), name), value).otherwise(J.field(F.col("_obj"), template.aliases[name]))
-        found[f"_typed_{name}"], found[f"_missing_{name}"] = _typed_field(value, kind)
+        values[f"_value_{name}"] = value
+        found[f"_typed_{name}"], found[f"_missing_{name}"] = _typed_field(F.col(f"_value_{name}"), kind)
         column = F.col(f"_typed_{name}")
         typed.append((name, column))
         checks.append((name, F.col(f"_missing_{name}") | column.isNotNull()))
@@ -233,7 +235,7 @@ def apply_index_template(messages: DataFrame, index: str, templates=TEMPLATES) -
         reason = F.when(~fits, message) if reason is None else reason.when(~fits, message)
     reason = reason if reason is not None else F.lit(None).cast("string")
     ok = reason.isNull()
-    read = J.with_parsed(docs, **found) if found else docs
+    read = J.with_parsed(J.with_parsed(docs, **values), **found) if found else docs
     return read.select(
         "partition", "offset",
         F.when(ok, "success").otherwise("failure").alias("route"),
