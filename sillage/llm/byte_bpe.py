@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # A space with no other white space beside it.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
-STATE_LIMIT = 100_000  # states kept before the tables start anew
+STATE_LIMIT = 250_000  # states kept before the tables start anew; long runs of mixed text need more than 100,000
 WORD_LIMIT = 200_000  # encoded words remembered before the memory starts anew
 DECODE_BLOCK = 4096  # ids decoded at a time
 

@@ -96,6 +96,18 @@ def test_every_plan_keeps_the_pigeonhole_bound(total):
     assert len(bits) == len(set(bits)) and sum(t + 1 for _, t in plan) >= 5
 
 
+def test_byte_bpe_keeps_what_it_learned_from_mixed_text(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as file:
+        coder = byte_bpe.ByteBPE(file.read())
+    restarts = []
+    monkeypatch.setattr(coder.words.transducer, "restart", lambda: restarts.append(1))
+    draw = random.Random(1)
+    # Words made up for the test.
+    while len(coder.words.transducer.states) <= 110_000 and not restarts:
+        coder.encode(" ".join("".join(draw.choices("abcdefghilmnoprstuv", k=9)) for _ in range(1000)))
+    assert not restarts
+
+
 def test_byte_bpe_equals_the_library(spark, odd):
     folder = os.environ["TOKENIZER_DIR"]
     path = os.path.join(folder, "byte_bpe_50k.tiktoken")
