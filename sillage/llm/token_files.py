@@ -22,6 +22,7 @@ from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from sillage.session import run_dir
 
 BLOCK_IDS = 1 << 18
 NO_ID = np.iinfo(np.int64).min
-GROUP_CHARS = 1 << 20  # text whose new words are encoded together
+GROUP_BYTES = 1 << 22  # text whose words are encoded together
 WORD_LIMIT = 800_000  # encoded words remembered before the memory starts anew
 SIGNS = ",.;:!?#$%&*"  # may end a word without changing how its letters are encoded
 
@@ -67,7 +68,6 @@ class _Words:
         self.ends = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
-        self.cores: dict[str, bytes] = {"": b""}
 
     def learn_cores(self, cores: list[str]) -> None:
         """Encodes plain words in one text, told apart by the tokens that end a word, and all others one by one."""
@@ -76,24 +76,38 @@ class _Words:
         cuts = (np.flatnonzero(self.ends[ids]) + 1).tolist()
         if len(cuts) == len(plain):
             data, size = ids.tobytes(), ids.itemsize
-            self.cores.update((c, data[a * size:b * size]) for c, a, b in zip(plain, [0, *cuts], cuts))
+            self.words.update((c, data[a * size:b * size]) for c, a, b in zip(plain, [0, *cuts], cuts))
             cores = [c for c in cores if not c.isalpha()]
         for core, found in zip(cores, self.tokenizer.encode_batch_fast(cores, add_special_tokens=False)):
-            self.cores[core] = array(self.code, found.ids).tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text. Case makes no difference, and signs after a word's last letter are encoded apart from it."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
+            self.words[core] = array(self.code, found.ids).tobytes()
+
+    def learn(self, words: list[str]) -> None:
+        """Encodes new words; signs after a word's last letter are encoded apart from it."""
+        stems = [word.rstrip(SIGNS) for word in words]
+        apart = [(word, stem, word[len(stem):]) for word, stem in zip(words, stems) if stem != word and stem[-1:].lower().isalpha()]
+        cores = set(words).difference([word for word, _, _ in apart]).union(*[(stem, signs) for _, stem, signs in apart])
+        self.learn_cores([core for core in cores if core not in self.words])
+        self.words.update([(word, self.words[stem] + self.words[signs]) for word, stem, signs in apart])
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text. Case makes no difference, and each different word is looked up once."""
+        split = pc.split_pattern(pc.ascii_lower(pc.replace_substring(texts, "\n", " ")), " ")
+        numbered = split.flatten().dictionary_encode()
+        words, at = numbered.dictionary.to_numpy(zero_copy_only=False).tolist(), numbered.indices.to_numpy()
         if len(self.words) > WORD_LIMIT:
-            self.words, self.cores = {}, {"": b""}
-        parts = {}
-        for word in set().union(*split).difference(self.words):
-            core = word.lower() if word and max(word) < "\u0250" else word
-            stem = core.rstrip(SIGNS)
-            parts[word] = (stem, core[len(stem):]) if stem[-1:].isalpha() else (core, "")
-        self.learn_cores(list({x for both in parts.values() for x in both}.difference(self.cores)))
-        self.words.update((word, self.cores[a] + self.cores[b]) for word, (a, b) in parts.items())
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+            self.words = {}
+        found = [*map(self.words.get, words)]
+        if new := [i for i, ids in enumerate(found) if ids is None]:
+            self.learn([words[i] for i in new])
+            for i in new:
+                found[i] = self.words[words[i]]
+        ids, size = np.frombuffer(b"".join(found), self.code), np.dtype(self.code).itemsize
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // size
+        begins, lengths = (np.cumsum(lengths) - lengths)[at], lengths[at]
+        ends = np.concatenate([[0], np.cumsum(lengths)])
+        data = ids[np.repeat(begins - ends[:-1], lengths) + np.arange(ends[-1])].tobytes()
+        cuts = (ends[split.offsets.to_numpy()] * size).tolist()
+        return [data[a:b] for a, b in zip(cuts, cuts[1:])]
 
 
 def _kind(vocabulary: int) -> str:
@@ -119,17 +133,13 @@ def token_ids(documents: DataFrame, tokenizer_path: str, end_id: int, text: str
         definition = documents.sparkSession.sparkContext.broadcast(file.read())
 
     def encode(texts: pa.Array) -> pa.Array:
-        words, out, held, size = _words(definition.value), [], [], 0
+        words, out, texts = _words(definition.value), [], texts.fill_null("")
         end = array(words.code, [end_id]).tobytes()
-        for text in texts:
-            held.append(text.as_py() or "")
-            size += len(held[-1])
-            if size > GROUP_CHARS:
-                with no_cycle_search():
-                    out += words.encode(held)
-                held, size = [], 0
-        with no_cycle_search():
-            out += words.encode(held)
+        groups = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // GROUP_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(groups)) + 1).tolist(), len(texts)]
+        for a, b in zip(cuts, cuts[1:]):
+            with no_cycle_search():
+                out += words.encode(texts[a:b])
         return pa.array([ids + end for ids in out], pa.binary())
     return documents.select(F.col(doc_id).alias("doc_id"), F.arrow_udf(encode, "binary")(F.col(text)).alias("ids"))
 

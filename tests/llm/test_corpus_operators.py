@@ -261,6 +261,16 @@ def test_token_files_return_what_the_tokenizer_gave(spark, odd):
     assert token_files.unpack(*token_files.pack(values), len(values)).tolist() == values.tolist()
 
 
+def test_each_different_word_is_encoded_once():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        words = token_files._Words(Tokenizer.from_str(file.read()))
+    texts = ["River river\nRIVER stone", "", "stone İ! É! river!"]
+    want = [np.array(found.ids, words.code).tobytes() for found in words.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert words.encode(pa.array(texts)) == want == words.encode(pa.array(texts))
+    assert {word for word in words.words if word.isascii()} == {"", "!", "river", "river!", "stone"}
+    assert words.encode(pa.array([], pa.string())) == [] and words.encode(pa.array([""])) == [b""]
+
+
 def test_main_text_leaves_out_what_surrounds_the_article(spark):
     pages = ["""<html><head><title>T</title></head><body><div class="top-menu"><a href=/>Home</a></div><main><h1>A &amp; B</h1>
     <p>First <b>bold</b><br>line<p>Second<div class="ad">Buy</div><p>Third</main><aside>More</aside><section id="comments"><p>Nice!</p>
