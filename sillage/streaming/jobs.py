@@ -209,8 +209,8 @@ def enrich_trips(source: DataFrame, index: str, failures: str, checkpoint: str)
     index_log, failure_log = ChangeLog(index), ChangeLog(failures)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # Deduplicated and parsed once, then read by both outputs.
-        decoded = T.with_data(D.distinct_positions(batch)).persist()
+        # Deduplicated, parsed and judged once, then read by both outputs, which need the trips but not the whole message.
+        decoded = T.with_priceable(D.distinct_positions(batch)).drop("_parsed").persist()
         try:
             ok, failed = T.enrichable(decoded)
             failure_log.write(failed, batch_id)

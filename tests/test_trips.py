@@ -134,3 +134,17 @@ def test_distance_properties(spark, pairs):
         assert r.ab == r.ba
         assert r.aa == Decimal("0.000")
         assert Decimal("0") <= r.ab <= Decimal("20015.087")
+
+
+def test_locations_and_first_trips_are_read_once(spark, tables):
+    messages = T.with_priceable(T.distinct_positions(spark.read.parquet(f"{tables}/trip_messages.parquet")))
+    ok, failed = T.enrichable(messages)
+
+    def plan(df):
+        return df._jdf.queryExecution().optimizedPlan().toString()
+    indexed = T.index_trips(T.enrich(ok))
+    assert 0 < plan(indexed).count("regexp_replace") <= 8  # both parts of two locations, each tested and then read
+    assert plan(failed).count("inline") == plan(messages).count("inline")  # nothing is judged anew
+    assert T.with_priceable(messages) is messages
+    points = [r for r in indexed.limit(40).collect() if r.client_point]
+    assert points and all([float(part) for part in r.locationClient.split(",")] == list(r.client_point) for r in points)
